@@ -14,6 +14,7 @@ from trailmark.functions.dates import DEFAULT_AS_OF
 from trailmark.operators import activation as ac
 from trailmark.operators import clean as cl
 from trailmark.operators import marts as dm
+from trailmark.operators import metrics as kp
 from trailmark.sources.tables import Tables
 
 DEFAULT_RATE_UPDATES = (("GBP", "1.171000", dt.date(2026, 7, 1)), ("USD", "0.921000", dt.date(2026, 7, 1)))
@@ -229,3 +230,137 @@ def fact_account_activation_job(spark: SparkSession, tables_dir: str, as_of: dt.
 def two_signal_activation_job(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ac.two_signal_activation(t.accounts, t.product_events, t.deals, days)
+
+
+# Business KPIs.
+
+
+def trial_activation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return kp.trial_activation_rate(x.accounts, x.timing)
+
+
+def time_to_first_core_action_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return kp.time_to_first_core_action(x.accounts, x.timing)
+
+
+def activation_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return kp.activation_funnel(x.accounts, x.milestones)
+
+
+def weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kp.weekly_active_users(Tables(spark, tables_dir).product_events)
+
+
+def feature_adoption_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    x = AccountInputs(spark, tables_dir, as_of)
+    return kp.feature_adoption(x.accounts, x.events, as_of)
+
+
+def health_distribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return kp.health_distribution(AccountInputs(spark, tables_dir, as_of).health)
+
+
+def days_since_core_activity_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    x = AccountInputs(spark, tables_dir, as_of)
+    return kp.days_since_core_activity(x.accounts, x.events, as_of)
+
+
+def trial_conversion_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return kp.trial_conversion(AccountInputs(spark, tables_dir, as_of).accounts, as_of)
+
+
+def account_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kp.account_growth(AccountInputs(spark, tables_dir).accounts)
+
+
+def monthly_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return kp.monthly_churn(x.accounts, x.t.product_events)
+
+
+def win_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kp.win_rate(kp.current_deals(Tables(spark, tables_dir).deals))
+
+
+def average_deal_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.average_deal_value(kp.current_deals(t.deals, t.currency_rates))
+
+
+def deal_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kp.deal_velocity(kp.current_deals(Tables(spark, tables_dir).deals))
+
+
+def open_deal_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.open_deal_value(kp.current_deals(t.deals, t.currency_rates))
+
+
+def seat_utilisation_rate_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    x = AccountInputs(spark, tables_dir, as_of)
+    return kp.seat_utilisation_rate(x.accounts, x.seats)
+
+
+def invite_acceptance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return kp.invite_acceptance(kp.current_users(x.t.crm_users), x.accounts)
+
+
+def multi_feature_adoption_job(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return kp.multi_feature_adoption(x.accounts, x.milestones, n)
+
+
+def stage_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kp.stage_conversion(kp.current_deals(Tables(spark, tables_dir).deals))
+
+
+def platform_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kp.platform_split(Tables(spark, tables_dir).product_events)
+
+
+def admin_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.admin_engagement(kp.current_users(t.crm_users), t.product_events, t.event_aliases)
+
+
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return kp.cohort_retention(x.accounts, x.t.product_events)
+
+
+def revenue_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.revenue_by_region(kp.current_deals(t.deals, t.currency_rates), t.geography)
+
+
+def deal_source_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.deal_source_attribution(kp.current_deals(t.deals, t.currency_rates))
+
+
+def recency_distribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return kp.recency_distribution(kp.current_users(Tables(spark, tables_dir).crm_users), as_of)
+
+
+def daily_user_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.daily_user_usage(kp.usage_events(t.product_events, t.event_aliases))
+
+
+def weekly_account_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.weekly_account_usage(kp.usage_events(t.product_events, t.event_aliases))
+
+
+def churn_risk_ranking_job(spark: SparkSession, tables_dir: str, k: int = 20, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    x = AccountInputs(spark, tables_dir, as_of)
+    return kp.churn_risk_ranking(x.health, x.milestones, k, as_of)
+
+
+def account_summary_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return kp.account_summary(dm.dim_account(t.accounts, t.geography, as_of), kp.current_users(t.crm_users))
