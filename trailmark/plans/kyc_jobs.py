@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmark.operators import distributions as ds
 from trailmark.operators import features as fe
+from trailmark.operators import friction as rc
 from trailmark.operators import funnel as fn
+from trailmark.operators import quality as dq
+from trailmark.operators import segments as sg
 from trailmark.sources.kyc_times import parse_kyc_times
+from trailmark.sources.schemas import DDL, KYC_TABLES
 from trailmark.sources.tables import Tables
 
 
@@ -130,3 +135,162 @@ def verification_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retry_rate_by_step_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fn.retry_rate_by_step(Tables(spark, tables_dir).kyc_events)
+
+
+def document_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.document_errors(Tables(spark, tables_dir).kyc_events)
+
+
+def document_friction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.document_friction(Tables(spark, tables_dir).kyc_events)
+
+
+def technical_friction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.technical_friction(enrich_kyc_events_job(spark, tables_dir))
+
+
+def process_friction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.process_friction(Tables(spark, tables_dir).kyc_events)
+
+
+def session_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rc.session_durations(t.kyc_sessions, t.kyc_events)
+
+
+def duration_by_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rc.duration_by_outcome(fn.last_event(t.kyc_events), rc.session_durations(t.kyc_sessions, t.kyc_events))
+
+
+def success_by_time_of_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rc.success_by_time_of_day(t.kyc_events, t.kyc_sessions)
+
+
+def friction_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.friction_summary(Tables(spark, tables_dir).kyc_events)
+
+
+def completion_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sg.completion_by_segment(t.kyc_users, fn.last_event(t.kyc_events))
+
+
+def completion_by_device_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sg.completion_by_device(t.kyc_devices, fn.last_event(t.kyc_events))
+
+
+def completion_by_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sg.completion_by_network(t.kyc_network, fn.last_event(t.kyc_events))
+
+
+def completion_by_fraud_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sg.completion_by_fraud_risk(t.kyc_users, fn.last_event(t.kyc_events))
+
+
+def worst_segments_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    last = fn.last_event(t.kyc_events)
+    return sg.worst_segments(
+        sg.completion_by_segment(t.kyc_users, last),
+        sg.completion_by_device(t.kyc_devices, last),
+        sg.completion_by_network(t.kyc_network, last),
+        sg.completion_by_fraud_risk(t.kyc_users, last),
+        k,
+    )
+
+
+def drop_rate_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sg.drop_rate_by_segment(fn.last_event(t.kyc_events), fn.user_step_flags(t.kyc_events), t.kyc_network)
+
+
+def approval_by_segment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sg.approval_by_segment(fn.last_event(t.kyc_events), t.kyc_users, t.kyc_devices, t.kyc_network)
+
+
+def segment_significance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sg.segment_significance(sg.completion_by_segment(t.kyc_users, fn.last_event(t.kyc_events)))
+
+
+def frequencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ds.frequencies(
+        {
+            "kyc_users": (t.kyc_users, ["country", "acquisition_source"]),
+            "kyc_devices": (t.kyc_devices, ["device_type", "os"]),
+            "kyc_network": (t.kyc_network, ["network_type"]),
+            "kyc_events": (t.kyc_events, ["status", "kyc_step", "error_code", "retry_count"]),
+        }
+    )
+
+
+def histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ds.histogram(t.kyc_events, "duration_seconds", 40).unionByName(ds.histogram(t.kyc_network, "latency_ms", 50))
+
+
+def grouped_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    ev = fe.unique_events(t.kyc_events).select("user_id")
+    rows = ev.join(t.kyc_network, "user_id")
+    return ds.grouped_distribution(rows, "network_type", ["latency_ms", "packet_loss", "upload_speed_mbps"])
+
+
+def status_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ds.status_mix(Tables(spark, tables_dir).kyc_events)
+
+
+def loss_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ds.loss_counts(Tables(spark, tables_dir).kyc_events)
+
+
+def errors_by_step_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ds.errors_by_step(Tables(spark, tables_dir).kyc_events)
+
+
+def audit_table_job(spark: SparkSession, tables_dir: str, table: str = "kyc_events") -> DataFrame:
+    return dq.audit_table(Tables(spark, tables_dir).get(table))
+
+
+def describe_numeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.describe_numeric(Tables(spark, tables_dir).kyc_network, ["latency_ms", "packet_loss", "upload_speed_mbps"], "network_type")
+
+
+def column_profile_job(spark: SparkSession, tables_dir: str, table: str = "product_events", k: int = 15) -> DataFrame:
+    return dq.column_profile(Tables(spark, tables_dir).get(table), k)
+
+
+def kyc_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return {name: t.get(name) for name in KYC_TABLES}
+
+
+def key_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dq.key_coverage(kyc_tables(spark, tables_dir))
+
+
+def orphan_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dq.orphan_keys(t.kyc_users, t.kyc_sessions, t.kyc_events)
+
+
+def restrict_to_core_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dq.restrict_to_keys(t.kyc_network, dq.core_users(t.kyc_users, t.kyc_events))
+
+
+def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dq.constraint_violations(t.accounts, t.crm_users, t.deals, t.product_events, t.kyc_users, t.kyc_sessions, t.kyc_events)
+
+
+def table_inventory_job(spark: SparkSession, tables_dir: str, pattern: str = "kyc_%") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dq.table_inventory({name: t.get(name) for name in DDL}, pattern)
