@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.dates import DEFAULT_AS_OF
 from trailmark.operators import activation as ac
+from trailmark.operators import approx as apx
 from trailmark.operators import clean as cl
 from trailmark.operators import marts as dm
 from trailmark.operators import metrics as kp
+from trailmark.operators import quality as dq
 from trailmark.sources.tables import Tables
 
 DEFAULT_RATE_UPDATES = (("GBP", "1.171000", dt.date(2026, 7, 1)), ("USD", "0.921000", dt.date(2026, 7, 1)))
@@ -364,3 +366,21 @@ def churn_risk_ranking_job(spark: SparkSession, tables_dir: str, k: int = 20, as
 def account_summary_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     return kp.account_summary(dm.dim_account(t.accounts, t.geography, as_of), kp.current_users(t.crm_users))
+
+
+def approx_weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apx.approx_weekly_active_users(Tables(spark, tables_dir).product_events)
+
+
+def approx_daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apx.approx_daily_active_users(Tables(spark, tables_dir).product_events)
+
+
+def approx_median_time_to_core_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = AccountInputs(spark, tables_dir)
+    return apx.approx_median_time_to_core(x.accounts, x.timing)
+
+
+def quality_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dq.quality_monitor(t.product_events, t.event_aliases)

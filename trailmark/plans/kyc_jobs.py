@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmark.operators import approx as apx
 from trailmark.operators import distributions as ds
 from trailmark.operators import features as fe
 from trailmark.operators import friction as rc
@@ -294,3 +295,7 @@ def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def table_inventory_job(spark: SparkSession, tables_dir: str, pattern: str = "kyc_%") -> DataFrame:
     t = Tables(spark, tables_dir)
     return dq.table_inventory({name: t.get(name) for name in DDL}, pattern)
+
+
+def approx_duration_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apx.approx_duration_quartiles(Tables(spark, tables_dir).kyc_events)
