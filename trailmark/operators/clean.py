@@ -274,8 +274,12 @@ def drop_test_events(events: DataFrame) -> DataFrame:
 
 
 def _content_key(df: DataFrame) -> Column:
-    """Text of a whole row with null markers, so nulls and empty strings differ."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("␀")) for c in df.columns]
+    """Text of a whole row with null markers, so nulls and empty strings differ.
+
+    Columns are taken in name order, so the key does not depend on how a
+    reader ordered them (a partitioned folder puts the partition column last).
+    """
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("␀")) for c in sorted(df.columns)]
     return F.concat_ws("␟", *parts)
 
 
