@@ -180,7 +180,9 @@ def load_fact_batches(events: DataFrame, aliases: DataFrame, target: str, batch_
 
 
 def read_fact_batches(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*INCREMENTAL_FACT_COLUMNS)
+    """The fact table; the partition column keeps its bigint type."""
+    df = spark.read.option("basePath", target).parquet(target)
+    return df.withColumn("batch_id", F.col("batch_id").cast("bigint")).select(*INCREMENTAL_FACT_COLUMNS)
 
 
 def incremental_fact_events_job(
