@@ -12,8 +12,7 @@ flags AS (SELECT user_id, step, step_order, 1 AS reached,
 fs AS (SELECT s.step, s.step_order, coalesce(sum(f.reached),0)::BIGINT AS users_reached, coalesce(sum(f.succeeded),0)::BIGINT AS users_succeeded,
               coalesce(sum(f.failed),0)::BIGINT AS users_failed, coalesce(sum(f.abandoned),0)::BIGINT AS users_abandoned
        FROM steps s LEFT JOIN flags f ON f.step = s.step GROUP BY s.step, s.step_order),
-le AS (SELECT user_id, arg_max(event_id, event_id) AS last_event_id, arg_max(step, event_id) AS last_step, arg_max(status, event_id) AS last_status,
-              arg_max(session_id, event_id) AS last_session_id,
-              CASE WHEN arg_max(step, event_id) = 'kyc_approved' THEN 1 ELSE 0 END AS approved
-       FROM fe GROUP BY user_id),
+le AS (SELECT user_id, event_id AS last_event_id, step AS last_step, status AS last_status, session_id AS last_session_id,
+              CASE WHEN step = 'kyc_approved' THEN 1 ELSE 0 END AS approved
+       FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_id DESC) AS rn FROM fe) WHERE rn = 1),
 total AS (SELECT count(DISTINCT user_id) AS n FROM kyc_users)
