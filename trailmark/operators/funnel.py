@@ -379,3 +379,17 @@ def retry_rate_by_step(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> D
         pct(zero_filled("_r"), zero_filled("_n")).alias("retry_rate_pct"),
         "mean_retries",
     )
+
+
+def user_step_matrix(flags: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+    """One row per user with reached and succeeded 0/1 columns per step, in step order.
+
+    The pivot values are given explicitly, so Spark needs no extra pass to
+    discover them, and the aggregate keyed by user has a partial phase.
+    """
+    cols = []
+    for s in steps:
+        cols.append(F.max(F.when(F.col("step") == s, F.col("reached"))).alias(f"reached_{s}"))
+        cols.append(F.max(F.when(F.col("step") == s, F.col("succeeded"))).alias(f"succeeded_{s}"))
+    wide = flags.groupBy("user_id").agg(*cols)
+    return wide.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in wide.columns if c != "user_id"])

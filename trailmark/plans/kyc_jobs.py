@@ -299,3 +299,7 @@ def table_inventory_job(spark: SparkSession, tables_dir: str, pattern: str = "ky
 
 def approx_duration_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apx.approx_duration_quartiles(Tables(spark, tables_dir).kyc_events)
+
+
+def user_step_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fn.user_step_matrix(fn.user_step_flags(Tables(spark, tables_dir).kyc_events))
