@@ -168,10 +168,17 @@ def unique_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def funnel_events(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
-    """De-duplicated events at known steps with normalised step, status and step_order."""
+def funnel_events(events: DataFrame, steps: Sequence[str] = KYC_STEPS, unique: bool = True) -> DataFrame:
+    """Events at known steps with normalised step, status and step_order.
+
+    Rows sharing an event_id are copies. Counting needs one row per id;
+    aggregates that copies cannot change (max, min, distinct users) pass
+    ``unique=False`` and skip the de-duplication shuffle, leaving their own
+    partially aggregated shuffle as the only one.
+    """
+    base = unique_events(events) if unique else events
     return (
-        unique_events(events)
+        base
         .withColumn("step", norm("kyc_step"))
         .withColumn("status", norm("status"))
         .withColumn("step_order", step_order(F.col("step"), steps))

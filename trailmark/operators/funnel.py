@@ -30,7 +30,7 @@ def _steps(df: DataFrame, steps: Sequence[str]) -> DataFrame:
 
 def funnel_reach(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
     """Distinct users with any event at each step, all steps present."""
-    per_user = funnel_events(events, steps).select("step", "user_id").distinct()
+    per_user = funnel_events(events, steps, unique=False).select("step", "user_id").distinct()
     counts = per_user.groupBy("step").agg(F.count(F.lit(1)).alias("users_reached"))
     return (
         _steps(events, steps)
@@ -46,7 +46,7 @@ def funnel_reach(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFra
 
 def user_step_flags(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
     """Reached, succeeded, failed and abandoned flags per (user, step)."""
-    fe = funnel_events(events, steps)
+    fe = funnel_events(events, steps, unique=False)
     return fe.groupBy("user_id", "step", "step_order").agg(
         F.lit(1).alias("reached"),
         F.max(F.when(F.col("status") == "success", 1).otherwise(0)).cast("int").alias("succeeded"),
@@ -145,7 +145,7 @@ def step_conversion(funnel: DataFrame) -> DataFrame:
 
 def _user_masks(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Per user, bit masks of the steps reached and succeeded (bit i-1 for step_order i)."""
-    fe = funnel_events(events, steps)
+    fe = funnel_events(events, steps, unique=False)
     bit = F.expr("shiftleft(1L, step_order - 1)")
     return fe.groupBy("user_id").agg(
         F.bit_or(bit).alias("_reached"),
@@ -211,9 +211,10 @@ def last_event(events: DataFrame, sessions: DataFrame | None = None, steps: Sequ
 
     ``approved`` is 1 when the last step is the final step, whatever its status.
     The per-user maximum is an aggregate with a partial phase, so a user with a
-    huge history never has to be sorted.
+    huge history never has to be sorted. Copies of an event are identical, so
+    the maximum needs no de-duplication first.
     """
-    fe = funnel_events(events, steps)
+    fe = funnel_events(events, steps, unique=False)
     if sessions is not None:
         s = sessions.select(F.col("session_id").alias("_sid"), parse_time("session_start").alias("_start")).dropDuplicates(
             ["_sid"]
