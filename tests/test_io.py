@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.rows import aliases, frame, ts
 from trailmark.operators import clean as cl
 from trailmark.operators import marts as dm
-from trailmark.plans.publish import RefreshError, current_version, publish, read_published
+from trailmark.plans.publish import RefreshError, append_new_keys, current_version, publish, read_published, replace_table
 from trailmark.plans.refresh import load_fact_batches, read_fact_batches
 from trailmark.sources.staging import append_load_log, read_staged, stage_extract
 
@@ -83,3 +83,22 @@ def test_incremental_fact_reload_is_idempotent(spark):
     assert got.count() == 5
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
     assert got.schema["batch_id"].dataType.simpleString() == "bigint"
+
+
+def test_replace_table_keeps_order_and_types(spark):
+    root = scratch()
+    df = spark.createDataFrame([(202601, "a", 1.5), (202602, "b", None)], "m int, k string, v double")
+    back = replace_table(df, root, "t", ["m"])
+    assert back.schema == df.schema
+    assert sorted(back.collect()) == sorted(df.collect())
+    again = replace_table(df.where("m = 202601"), root, "t", ["m"])
+    assert again.count() == 1 and read_published(spark, root, "t").count() == 1
+
+
+def test_monitor_append_skips_known_batches(spark):
+    path = f"{scratch()}/monitor"
+    first = spark.createDataFrame([(1, 10), (2, 20)], "batch_id bigint, rows bigint")
+    append_new_keys(first, path, ["batch_id"])
+    both = spark.createDataFrame([(1, 99), (2, 20), (3, 30)], "batch_id bigint, rows bigint")
+    out = append_new_keys(both, path, ["batch_id"])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 10), (2, 20), (3, 30)]

@@ -2,7 +2,10 @@
 
 A lookup is broadcast only after counting that it holds at most ``max_rows``
 rows; beyond that bound the join falls back to Spark's shuffle strategies.
-The count reads only the lookup itself, never the large side of the join.
+When the lookup is derived from a small raw table (a projection, filter or
+de-duplication of it, never a join that could multiply rows), the raw table
+is counted instead: it bounds the derived rows and its count is a metadata
+read, so the derived plan is not run twice.
 """
 
 from __future__ import annotations
@@ -12,7 +15,15 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 200_000
 
+# Row counts already taken in this process, keyed by the counted plan's
+# semantic hash and the bound, so a job that joins the same lookup several
+# times counts it once.
+_counted: dict[tuple[int, int], int] = {}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
+    counted = bound_by if bound_by is not None else df
+    key = (counted.semanticHash(), max_rows)
+    if key not in _counted:
+        _counted[key] = counted.limit(max_rows + 1).count()
+    return F.broadcast(df) if _counted[key] <= max_rows else df

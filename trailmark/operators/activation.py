@@ -96,16 +96,52 @@ def active_users(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: in
     e = drop_test_events(events).select(
         clean("account_id").alias("account_id"),
         clean("user_id").alias("user_id"),
-        event_day(F.col("event_date"), F.col("event_timestamp")).alias("d"),
+        event_day(F.col("event_date"), F.col("event_timestamp")).alias("event_day"),
     )
+    return active_users_in(e, as_of, days)
+
+
+def active_users_in(e: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """As ``active_users`` over non-test events with trimmed account_id, user_id and event_day."""
     since = F.to_date(ts_lit(as_of) - F.expr(f"interval {days} days"))
     return (
-        e.where(F.col("account_id").isNotNull() & F.col("user_id").isNotNull() & (F.col("d") >= since))
+        e.where(F.col("account_id").isNotNull() & F.col("user_id").isNotNull() & (F.col("event_day") >= since))
         .groupBy("account_id")
         .agg(F.countDistinct("user_id").alias("active_users_30d"))
     )
 
 
+def account_events_from_clean(clean_evts: DataFrame) -> DataFrame:
+    """The account measures' view of the clean event table (non-test, canonical names)."""
+    return clean_evts.where(F.col("account_id").isNotNull()).select(
+        "account_id",
+        "user_id",
+        "event_timestamp",
+        F.col("event_date").alias("event_day"),
+        "event_name_canonical",
+        "feature_category",
+        "is_core_event",
+        "is_event_unmapped",
+    )
+
+
+def deal_activity_from_clean(clean_dls: DataFrame) -> DataFrame:
+    """Deal totals per account from clean deals (their EUR value and stage age are already computed)."""
+    return clean_dls.groupBy(F.coalesce("account_id", F.lit("UNKNOWN")).alias("account_id")).agg(
+        F.count(F.lit(1)).alias("total_deals"),
+        F.count_if(F.col("status") == "open").alias("open_deals"),
+        F.count_if(F.col("status") == "won").alias("won_deals"),
+        F.sum("amount_eur").cast("decimal(28,2)").alias("total_pipeline_eur"),
+        F.max("days_since_stage_change").alias("max_days_since_stage_change"),
+    )
+
+
+def current_accounts_from_clean(clean_accts: DataFrame) -> DataFrame:
+    return clean_accts.select(
+        "account_id", "created_at", "trial_start_date", "trial_end_date", "segment", "account_status", "acquisition_channel"
+    )
+
+
 def deal_activity(deals: DataFrame, rates: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Deal totals per account over the current deals, null accounts as 'UNKNOWN'."""
     d = latest_batch(deals).select(
@@ -130,6 +166,11 @@ def seat_utilisation(users: DataFrame, active: DataFrame) -> DataFrame:
     u = latest_batch(users).select(
         clean("account_id").alias("account_id"), lower_clean("user_status").alias("user_status"), "is_admin"
     )
+    return seat_utilisation_in(u, active)
+
+
+def seat_utilisation_in(u: DataFrame, active: DataFrame) -> DataFrame:
+    """As ``seat_utilisation`` over current users with trimmed account_id and lower-cased user_status."""
     seats = (
         u.where(F.col("account_id").isNotNull())
         .groupBy("account_id")

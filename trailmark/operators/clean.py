@@ -60,7 +60,7 @@ def clean_geography(geo: DataFrame) -> DataFrame:
 
 def clean_accounts(accounts: DataFrame, geo: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Current accounts with normalised text, defaults, quality flags, age and trial length."""
-    codes = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_geo_code")).distinct())
+    codes = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_geo_code")).distinct(), bound_by=geo)
     a = latest_batch(accounts).select(
         clean("account_id").alias("account_id"),
         clean("account_name").alias("account_name"),
@@ -157,7 +157,7 @@ def open_rates(rates: DataFrame) -> DataFrame:
 
 def with_eur_amount(deals: DataFrame, rates: DataFrame, currency: Column) -> DataFrame:
     """Adds rate_to_eur, amount_eur and is_currency_unmapped for the given currency expression."""
-    r = bounded_broadcast(open_rates(rates).select(F.col("currency_code").alias("_rate_code"), F.col("rate_to_eur")))
+    r = bounded_broadcast(open_rates(rates).select(F.col("currency_code").alias("_rate_code"), F.col("rate_to_eur")), bound_by=rates)
     d = deals.withColumn("_ccy", currency)
     return (
         d.join(r, F.col("_ccy") == F.col("_rate_code"), "left")
@@ -248,7 +248,8 @@ def canonical_names(events: DataFrame, aliases: DataFrame, name_col: str = "even
             F.col("canonical_name").alias("_canon"),
             F.col("feature_category").alias("_cat"),
             F.col("is_core_event").alias("_core"),
-        )
+        ),
+        bound_by=aliases,
     )
     e = events.withColumn("event_name_raw", clean(name_col))
     hit = F.col("_alias").isNotNull()
@@ -364,7 +365,7 @@ def roll_rates(rates: DataFrame, updates: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("notes"),
     )
     merged = hist.unionByName(new_rows)
-    keys = bounded_broadcast(upd.select("currency_code", F.col("effective_from").alias("_upd_from")))
+    keys = bounded_broadcast(upd.select("currency_code", F.col("effective_from").alias("_upd_from")), bound_by=updates)
     closing = (
         merged.where(F.col("effective_to").isNull())
         .join(keys, "currency_code")

@@ -184,8 +184,13 @@ def period_flags(events: DataFrame, as_of: dt.date = dt.date(2026, 6, 30)) -> Da
 
 
 def dim_geography(geo: DataFrame) -> DataFrame:
-    g = clean_geography(geo).select("country_code", *GEO_ATTRS)
-    unknown = geo.sparkSession.createDataFrame(
+    return dim_geography_from_clean(clean_geography(geo))
+
+
+def dim_geography_from_clean(clean_geo: DataFrame) -> DataFrame:
+    """Clean countries plus a 'ZZ' unknown-country row (kept once if already present)."""
+    g = clean_geo.select("country_code", *GEO_ATTRS)
+    unknown = clean_geo.sparkSession.createDataFrame(
         [("ZZ", "Unknown", "Unknown", "Unknown", "EUR", "Unknown")],
         "country_code string, country_name string, region string, market string, currency string, sales_region string",
     ).join(g.select("country_code"), "country_code", "left_anti")
@@ -197,8 +202,14 @@ def _unknown(c: str) -> Column:
 
 
 def dim_account(accounts: DataFrame, geo: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    a = clean_accounts(accounts, geo, as_of)
-    g = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_gc"), *GEO_ATTRS))
+    g = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_gc"), *GEO_ATTRS), bound_by=geo)
+    return dim_account_from_clean(clean_accounts(accounts, geo, as_of), g, as_of)
+
+
+def dim_account_from_clean(clean_accts: DataFrame, geo_lookup: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Account dimension from clean accounts and a (_gc, geography attributes) lookup."""
+    a = clean_accts
+    g = geo_lookup
     j = a.withColumn("country_code", F.coalesce("country_code", F.lit("ZZ"))).join(
         g, F.col("country_code") == F.col("_gc"), "left"
     )
@@ -229,13 +240,16 @@ def dim_account(accounts: DataFrame, geo: DataFrame, as_of: dt.datetime = DEFAUL
 
 
 def dim_user(users: DataFrame, accounts: DataFrame, geo: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    u = clean_users(users, accounts)
-    a = bounded_broadcast(
-        dim_account(accounts, geo, as_of).select(
-            F.col("account_id").alias("_aid"), "segment", "acquisition_channel", F.col("country_code").alias("_acc"), "region"
-        )
+    a = bounded_broadcast(dim_account(accounts, geo, as_of), bound_by=accounts)
+    return dim_user_from_clean(clean_users(users, accounts), a, as_of)
+
+
+def dim_user_from_clean(clean_usrs: DataFrame, dim_accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """User dimension from clean users and the account dimension (many-to-one on account_id)."""
+    a = dim_accounts.select(
+        F.col("account_id").alias("_aid"), "segment", "acquisition_channel", F.col("country_code").alias("_acc"), "region"
     )
-    return u.join(a, F.col("account_id") == F.col("_aid"), "left").select(
+    return clean_usrs.join(a, F.col("account_id") == F.col("_aid"), "left").select(
         "user_id",
         "account_id",
         "full_name",
@@ -273,7 +287,11 @@ def dim_event_type(aliases: DataFrame) -> DataFrame:
 
 
 def fact_deals(deals: DataFrame, rates: DataFrame, accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    d = clean_deals(deals, rates, accounts, as_of)
+    return fact_deals_from_clean(clean_deals(deals, rates, accounts, as_of))
+
+
+def fact_deals_from_clean(d: DataFrame) -> DataFrame:
+    """Deal fact rows from clean deals: conformed keys, date keys, flags and a unit count."""
     return d.select(
         "deal_id",
         F.coalesce("account_id", F.lit("UNKNOWN")).alias("account_id"),

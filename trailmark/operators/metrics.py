@@ -406,7 +406,7 @@ def cohort_retention(accts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def revenue_by_region(deals: DataFrame, geo: DataFrame) -> DataFrame:
-    g = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_gc"), "sales_region"))
+    g = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_gc"), "sales_region"), bound_by=geo)
     j = deals.join(g, F.col("country_code") == F.col("_gc"), "left").withColumn("sales_region", F.coalesce("sales_region", F.lit("Unknown")))
     return j.groupBy("sales_region", "status").agg(
         F.count(F.lit(1)).alias("deals"), F.sum("amount_eur").cast("decimal(28,2)").alias("value_eur")

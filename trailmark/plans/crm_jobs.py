@@ -17,6 +17,8 @@ from trailmark.operators import clean as cl
 from trailmark.operators import marts as dm
 from trailmark.operators import metrics as kp
 from trailmark.operators import quality as dq
+from trailmark.plans.publish import append_new_keys, replace_table
+from trailmark.session import new_work_dir
 from trailmark.sources.tables import Tables
 
 DEFAULT_RATE_UPDATES = (("GBP", "1.171000", dt.date(2026, 7, 1)), ("USD", "0.921000", dt.date(2026, 7, 1)))
@@ -69,9 +71,11 @@ def fill_event_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def clean_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_events_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the event log and replace the clean event table, partitioned by event month."""
     t = Tables(spark, tables_dir)
-    return cl.clean_events(t.product_events, t.event_aliases)
+    out = cl.clean_events(t.product_events, t.event_aliases)
+    return replace_table(out, target or new_work_dir(spark, "clean-events"), "clean_events", ["event_year_month"])
 
 
 def rate_updates_frame(spark: SparkSession, updates=DEFAULT_RATE_UPDATES) -> DataFrame:
@@ -80,8 +84,12 @@ def rate_updates_frame(spark: SparkSession, updates=DEFAULT_RATE_UPDATES) -> Dat
     ).select("currency_code", F.col("rate_to_eur").cast("decimal(12,6)").alias("rate_to_eur"), "effective_from")
 
 
-def roll_currency_rates_job(spark: SparkSession, tables_dir: str, updates=DEFAULT_RATE_UPDATES) -> DataFrame:
-    return cl.roll_rates(Tables(spark, tables_dir).currency_rates, rate_updates_frame(spark, updates))
+def roll_currency_rates_job(
+    spark: SparkSession, tables_dir: str, updates=DEFAULT_RATE_UPDATES, target: str | None = None
+) -> DataFrame:
+    """Merge rate updates into the history and replace the rate table atomically; reruns change nothing."""
+    out = cl.roll_rates(Tables(spark, tables_dir).currency_rates, rate_updates_frame(spark, updates))
+    return replace_table(out, target or new_work_dir(spark, "currency-rates"), "currency_rates")
 
 
 def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,14 +123,20 @@ def dim_event_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dm.dim_event_type(Tables(spark, tables_dir).event_aliases)
 
 
-def fact_deals_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def fact_deals_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Build the deal fact and replace the published table."""
     t = Tables(spark, tables_dir)
-    return dm.fact_deals(t.deals, t.currency_rates, t.accounts, as_of)
+    out = dm.fact_deals(t.deals, t.currency_rates, t.accounts, as_of)
+    return replace_table(out, target or new_work_dir(spark, "fact-deals"), "fact_deals")
 
 
-def fact_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_events_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Build the event fact and replace the published table, partitioned by event month."""
     t = Tables(spark, tables_dir)
-    return dm.fact_events(t.product_events, t.event_aliases)
+    out = dm.fact_events(t.product_events, t.event_aliases)
+    return replace_table(out, target or new_work_dir(spark, "fact-events"), "fact_events", ["event_year_month"])
 
 
 def events_by_dimensions_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -134,6 +148,12 @@ def events_by_dimensions_job(spark: SparkSession, tables_dir: str, as_of: dt.dat
     )
 
 
+def one_row_per_account(df: DataFrame) -> None:
+    """Fails when an account has more than one row."""
+    if df.groupBy("account_id").count().where("count > 1").limit(1).count():
+        raise ValueError("more than one row for an account")
+
+
 class AccountInputs:
     """The per-account summaries shared by the activation jobs, built lazily once."""
 
@@ -223,15 +243,21 @@ def activation_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ac.activation_stage(x.accounts, x.milestones)
 
 
-def fact_account_activation_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def fact_account_activation_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Assemble the activation fact, check one row per account, and replace the published table."""
     x = AccountInputs(spark, tables_dir, as_of)
     dims = dm.dim_account(x.t.accounts, x.t.geography, as_of)
-    return ac.fact_account_activation(dims, x.accounts, x.milestones, x.active, x.deals, x.seats, as_of)
+    out = ac.fact_account_activation(dims, x.accounts, x.milestones, x.active, x.deals, x.seats, as_of)
+    return replace_table(out, target or new_work_dir(spark, "account-activation"), "fact_account_activation", check=one_row_per_account)
 
 
-def two_signal_activation_job(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+def two_signal_activation_job(spark: SparkSession, tables_dir: str, days: int = 14, target: str | None = None) -> DataFrame:
+    """Two-signal activation per account, replacing the published output table."""
     t = Tables(spark, tables_dir)
-    return ac.two_signal_activation(t.accounts, t.product_events, t.deals, days)
+    out = ac.two_signal_activation(t.accounts, t.product_events, t.deals, days)
+    return replace_table(out, target or new_work_dir(spark, "two-signal-activation"), "two_signal_activation")
 
 
 # Business KPIs.
@@ -381,6 +407,8 @@ def approx_median_time_to_core_job(spark: SparkSession, tables_dir: str) -> Data
     return apx.approx_median_time_to_core(x.accounts, x.timing)
 
 
-def quality_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_monitor_job(spark: SparkSession, tables_dir: str, monitor_path: str | None = None) -> DataFrame:
+    """Append one monitor row per event batch not yet monitored; return the whole monitor table."""
     t = Tables(spark, tables_dir)
-    return dq.quality_monitor(t.product_events, t.event_aliases)
+    path = monitor_path or f"{new_work_dir(spark, 'quality-monitor')}/quality_monitor"
+    return append_new_keys(dq.quality_monitor(t.product_events, t.event_aliases), path, ["batch_id"])

@@ -12,6 +12,8 @@ from trailmark.operators import funnel as fn
 from trailmark.operators import quality as dq
 from trailmark.operators import segments as sg
 from trailmark.sources.kyc_times import parse_kyc_times
+from trailmark.plans.publish import replace_table
+from trailmark.session import new_work_dir
 from trailmark.sources.schemas import DDL, KYC_TABLES
 from trailmark.sources.tables import Tables
 
@@ -103,10 +105,15 @@ def last_step_distribution_job(spark: SparkSession, tables_dir: str) -> DataFram
     return fn.last_step_distribution(fn.last_event(t.kyc_events), t.kyc_users)
 
 
-def funnel_drop_steps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where users leave the funnel: users stopping at each step over users reaching it."""
+def funnel_drop_steps_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Where users leave the funnel: users stopping at each step over users reaching it.
+
+    The funnel export is read with its declared schema; the drop-step table is
+    written (replacing the published one) and returned as written.
+    """
     ev = Tables(spark, tables_dir).kyc_events
-    return fn.drop_steps(fn.last_event(ev), fn.funnel_steps(ev))
+    out = fn.drop_steps(fn.last_event(ev), fn.funnel_steps(ev))
+    return replace_table(out, target or new_work_dir(spark, "funnel-drop-steps"), "funnel_drop_steps")
 
 
 def outcome_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

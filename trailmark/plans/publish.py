@@ -25,6 +25,52 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_published"
 
 
+class Publication:
+    """One version being written under ``root``; visible to readers only after ``commit``.
+
+    Tables written earlier in the version can be read back with ``read``,
+    so later tables start their lineage at a written table instead of
+    recomputing it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        self.names: list[str] = []
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{self.version}/{name}"
+
+    def write(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        try:
+            w = build().write.mode("errorifexists")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(self.path(name))
+            if check is not None:
+                check(self.read(name))
+        except Exception as exc:
+            raise RefreshError(f"refresh step '{name}' failed: {exc}") from exc
+        self.names.append(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def commit(self) -> str:
+        self.spark.createDataFrame(
+            [(self.version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(self.names))],
+            "version string, published_at timestamp_ntz, tables string",
+        ).write.mode("append").parquet(_log_path(self.root))
+        return self.version
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -33,27 +79,12 @@ def publish(
     checks: Mapping[str, Callable[[DataFrame], None]] | None = None,
 ) -> str:
     """Build and write each named table in order, then publish them as one version."""
-    version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    pub = Publication(spark, root)
     partition_by = partition_by or {}
     checks = checks or {}
-    names = []
     for name, build in steps:
-        path = f"{root.rstrip('/')}/{version}/{name}"
-        try:
-            w = build().write.mode("errorifexists")
-            if name in partition_by:
-                w = w.partitionBy(*partition_by[name])
-            w.parquet(path)
-            if name in checks:
-                checks[name](spark.read.parquet(path))
-        except Exception as exc:
-            raise RefreshError(f"refresh step '{name}' failed: {exc}") from exc
-        names.append(name)
-    spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(names))],
-        "version string, published_at timestamp_ntz, tables string",
-    ).write.mode("append").parquet(_log_path(root))
-    return version
+        pub.write(name, build, partition_by.get(name), checks.get(name))
+    return pub.commit()
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -75,3 +106,46 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
 def published_tables(spark: SparkSession, root: str, version: str) -> list[str]:
     row = spark.read.parquet(_log_path(root)).where(F.col("version") == version).select("tables").first()
     return row[0].split(",") if row and row[0] else []
+
+
+def replace_table(
+    df: DataFrame,
+    root: str,
+    name: str,
+    partition_by: Sequence[str] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Atomically replace one published table and return it as written.
+
+    Columns keep their order and types: a partition column, which Parquet
+    discovery would move to the end and retype, is restored.
+    """
+    spark = df.sparkSession
+    fields = df.schema.fields
+    pub = Publication(spark, root)
+    pub.write(name, lambda: df, partition_by, check)
+    pub.commit()
+    back = pub.read(name)
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+
+
+def append_new_keys(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Append the rows whose keys are not yet in the table at ``path``; return the whole table.
+
+    Keys compare null-safely, so rerunning with the same input appends nothing.
+    """
+    spark = df.sparkSession
+    try:
+        existing = spark.read.parquet(path)
+        existing.schema
+    except Exception:
+        existing = None
+    new = df
+    if existing is not None:
+        cond = None
+        for k in keys:
+            c = df[k].eqNullSafe(existing[k])
+            cond = c if cond is None else cond & c
+        new = df.join(existing.select(*keys), cond, "left_anti")
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])

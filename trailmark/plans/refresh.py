@@ -9,7 +9,7 @@ also cut lineage: later steps read them back instead of recomputing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ from trailmark.operators import funnel as fn
 from trailmark.operators import marts as dm
 from trailmark.operators import quality as dq
 from trailmark.operators import segments as sg
-from trailmark.plans.publish import RefreshError, publish, published_tables, read_published
+from trailmark.functions.lookup import bounded_broadcast
+from trailmark.plans.crm_jobs import one_row_per_account
+from trailmark.plans.publish import Publication, current_version, publish, published_tables, read_published
 from trailmark.session import new_work_dir
 from trailmark.sources.schemas import CRM_SNAPSHOTS, KYC_TABLES, STAGED_TABLES
 from trailmark.sources.staging import append_load_log, read_staged, stage_extract
@@ -71,6 +73,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+CLEAN_TABLES = ("clean_geography", "clean_accounts", "clean_users", "clean_deals", "clean_events")
+
+
 def clean_layer_steps(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF):
     """The five clean tables in dependency order."""
     return [
@@ -92,28 +97,56 @@ def refresh_clean_layer_job(
     return _summary(spark, root, version)
 
 
-def _one_row_per_account(df: DataFrame) -> None:
-    bad = df.groupBy("account_id").count().where("count > 1").limit(1).count()
-    if bad:
-        raise RefreshError("fact_account_activation has more than one row for an account")
+def clean_inputs_from_raw(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, Callable[[], DataFrame]]:
+    """The clean layer as lazy builders over the staged loads."""
+    return dict(clean_layer_steps(t, as_of))
+
+
+def clean_inputs_from_published(spark: SparkSession, clean_root: str) -> dict[str, Callable[[], DataFrame]]:
+    """The clean layer as the tables of its current published version."""
+    version = current_version(spark, clean_root)
+
+    def reader(name: str) -> Callable[[], DataFrame]:
+        def read() -> DataFrame:
+            df = read_published(spark, clean_root, name, version)
+            if name == "clean_events":
+                df = df.withColumn("event_year_month", F.col("event_year_month").cast("int"))
+            return df
+
+        return read
+
+    return {name: reader(name) for name in CLEAN_TABLES}
+
 
+def mart_steps(clean: Mapping[str, Callable[[], DataFrame]], as_of: dt.datetime = DEFAULT_AS_OF):
+    """Dimensions and facts built from the clean layer."""
+
+    def geo_lookup() -> DataFrame:
+        g = clean["clean_geography"]()
+        return bounded_broadcast(g.select(F.col("country_code").alias("_gc"), *dm.GEO_ATTRS), bound_by=g)
+
+    def dims() -> DataFrame:
+        return dm.dim_account_from_clean(clean["clean_accounts"](), geo_lookup(), as_of)
+
+    def users() -> DataFrame:
+        a = bounded_broadcast(dims(), bound_by=clean["clean_accounts"]())
+        return dm.dim_user_from_clean(clean["clean_users"](), a, as_of)
 
-def mart_steps(spark: SparkSession, t: Tables, as_of: dt.datetime = DEFAULT_AS_OF):
     def activation() -> DataFrame:
-        events = ac.account_events(t.product_events, t.event_aliases)
-        milestones = ac.event_milestones(events)
-        active = ac.active_users(t.product_events, as_of)
-        deals = ac.deal_activity(t.deals, t.currency_rates, as_of)
-        seats = ac.seat_utilisation(t.crm_users, active)
-        dims = dm.dim_account(t.accounts, t.geography, as_of)
-        return ac.fact_account_activation(dims, ac.current_accounts(t.accounts), milestones, active, deals, seats, as_of)
+        ce = clean["clean_events"]()
+        milestones = ac.event_milestones(ac.account_events_from_clean(ce))
+        active = ac.active_users_in(ce.select("account_id", "user_id", F.col("event_date").alias("event_day")), as_of)
+        deals = ac.deal_activity_from_clean(clean["clean_deals"]())
+        seats = ac.seat_utilisation_in(clean["clean_users"]().select("account_id", "user_status", "is_admin"), active)
+        accts = ac.current_accounts_from_clean(clean["clean_accounts"]())
+        return ac.fact_account_activation(dims(), accts, milestones, active, deals, seats, as_of)
 
     return [
-        ("dim_geography", lambda: dm.dim_geography(t.geography)),
-        ("dim_account", lambda: dm.dim_account(t.accounts, t.geography, as_of)),
-        ("dim_user", lambda: dm.dim_user(t.crm_users, t.accounts, t.geography, as_of)),
-        ("fact_deals", lambda: dm.fact_deals(t.deals, t.currency_rates, t.accounts, as_of)),
-        ("fact_events", lambda: dm.fact_events(t.product_events, t.event_aliases)),
+        ("dim_geography", lambda: dm.dim_geography_from_clean(clean["clean_geography"]())),
+        ("dim_account", dims),
+        ("dim_user", users),
+        ("fact_deals", lambda: dm.fact_deals_from_clean(clean["clean_deals"]())),
+        ("fact_events", lambda: dm.facts_from_clean(clean["clean_events"]()).select(*dm.FACT_EVENT_COLUMNS)),
         ("fact_account_activation", activation),
     ]
 
@@ -131,26 +164,39 @@ def seed_once(spark: SparkSession, root: str, t: Tables) -> None:
 
 
 def refresh_marts_job(
-    spark: SparkSession, tables_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    clean_root: str | None = None,
 ) -> DataFrame:
+    """Rebuild and publish the dimensions and facts.
+
+    With ``clean_root`` the marts read the published clean layer, so nothing
+    is cleaned twice and each mart's lineage starts at a written table;
+    otherwise the clean layer is computed from the staged loads on the fly.
+    """
     root = root or new_work_dir(spark, "marts")
     t = Tables(spark, tables_dir)
     seed_once(spark, root, t)
+    clean = clean_inputs_from_published(spark, clean_root) if clean_root else clean_inputs_from_raw(t, as_of)
     version = publish(
         spark,
         root,
-        mart_steps(spark, t, as_of),
+        mart_steps(clean, as_of),
         partition_by={"fact_events": ["event_year_month"]},
-        checks={"fact_account_activation": _one_row_per_account},
+        checks={"fact_account_activation": one_row_per_account},
     )
     return _summary(spark, root, version)
 
 
 def nightly_refresh_job(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Clean-layer refresh, then the marts, in one application."""
+    """Clean-layer refresh, then the marts from the published clean layer, in one application."""
     root = root or new_work_dir(spark, "nightly")
     clean = refresh_clean_layer_job(spark, tables_dir, f"{root}/clean", as_of).withColumn("layer", F.lit("clean"))
-    marts = refresh_marts_job(spark, tables_dir, f"{root}/marts", as_of).withColumn("layer", F.lit("marts"))
+    marts = refresh_marts_job(spark, tables_dir, f"{root}/marts", as_of, clean_root=f"{root}/clean").withColumn(
+        "layer", F.lit("marts")
+    )
     return clean.unionByName(marts).select("layer", "table_name", "rows", "version")
 
 
@@ -194,42 +240,42 @@ def incremental_fact_events_job(
     return read_fact_batches(spark, target)
 
 
-def funnel_report_steps(spark: SparkSession, t: Tables):
-    ev, users, sessions, devices, network = t.kyc_events, t.kyc_users, t.kyc_sessions, t.kyc_devices, t.kyc_network
-
-    def last():
-        return fn.last_event(ev)
-
-    def steps():
-        return fn.funnel_steps(ev)
-
-    return [
-        ("audit_kyc_events", lambda: dq.audit_table(ev)),
-        ("key_coverage", lambda: dq.key_coverage({n: t.get(n) for n in KYC_TABLES})),
-        ("orphan_keys", lambda: dq.orphan_keys(users, sessions, ev)),
-        ("funnel_steps", steps),
-        ("funnel_rates", lambda: fn.funnel_rates(steps(), users)),
-        ("step_conversion", lambda: fn.step_conversion(steps())),
-        ("funnel_drop_steps", lambda: fn.drop_steps(last(), steps())),
-        ("outcome_summary", lambda: fn.outcome_summary(last(), users)),
-        ("status_mix", lambda: ds.status_mix(ev)),
-        ("friction_summary", lambda: rc.friction_summary(ev)),
-        ("technical_friction", lambda: rc.technical_friction(fe.enrich_events(ev, sessions, users, devices, network))),
-        ("completion_by_segment", lambda: sg.completion_by_segment(users, last())),
-        (
-            "worst_segments",
-            lambda: sg.worst_segments(
-                sg.completion_by_segment(users, last()),
-                sg.completion_by_device(devices, last()),
-                sg.completion_by_network(network, last()),
-                sg.completion_by_fraud_risk(users, last()),
-            ),
-        ),
-    ]
-
-
 def kyc_funnel_report_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The whole funnel analysis, written as one published set of report tables."""
+    """The whole funnel analysis, written as one published set of report tables.
+
+    The two per-user frames (step flags and last event) are written first;
+    the funnel, drop-off and segment tables are built from the written copies,
+    so the raw events are aggregated by user only once.
+    """
     root = root or new_work_dir(spark, "kyc-report")
-    version = publish(spark, root, funnel_report_steps(spark, Tables(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    ev, users, sessions, devices, network = t.kyc_events, t.kyc_users, t.kyc_sessions, t.kyc_devices, t.kyc_network
+    pub = Publication(spark, root)
+    pub.write("audit_kyc_events", lambda: dq.audit_table(ev))
+    pub.write("key_coverage", lambda: dq.key_coverage({n: t.get(n) for n in KYC_TABLES}))
+    pub.write("orphan_keys", lambda: dq.orphan_keys(users, sessions, ev))
+    pub.write("user_step_flags", lambda: fn.user_step_flags(ev))
+    pub.write("last_event", lambda: fn.last_event(ev, sessions))
+    flags, last = pub.read("user_step_flags"), pub.read("last_event")
+    pub.write("funnel_steps", lambda: fn.funnel_steps(ev, flags=flags))
+    steps = pub.read("funnel_steps")
+    pub.write("funnel_rates", lambda: fn.funnel_rates(steps, users))
+    pub.write("step_conversion", lambda: fn.step_conversion(steps))
+    pub.write("funnel_drop_steps", lambda: fn.drop_steps(last, steps))
+    pub.write("outcome_summary", lambda: fn.outcome_summary(last, users))
+    pub.write("status_mix", lambda: ds.status_mix(ev))
+    pub.write("friction_summary", lambda: rc.friction_summary(ev))
+    pub.write("technical_friction", lambda: rc.technical_friction(fe.enrich_events(ev, sessions, users, devices, network)))
+    pub.write("completion_by_segment", lambda: sg.completion_by_segment(users, last))
+    pub.write(
+        "worst_segments",
+        lambda: sg.worst_segments(
+            pub.read("completion_by_segment"),
+            sg.completion_by_device(devices, last),
+            sg.completion_by_network(network, last),
+            sg.completion_by_fraud_risk(users, last),
+        ),
+    )
+    pub.write("drop_rate_by_segment", lambda: sg.drop_rate_by_segment(last, flags, network))
+    version = pub.commit()
     return _summary(spark, root, version)
