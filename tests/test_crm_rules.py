@@ -262,3 +262,12 @@ def test_monthly_churn_running_base(spark):
     assert (out["2025-07"].active_at_start, out["2025-07"].churned_in_month) == (2, 0)
     assert (out["2025-08"].active_at_start, out["2025-08"].churned_in_month, out["2025-08"].churn_rate_pct) == (3, 1, pytest.approx(100 / 3))
     assert out["2025-09"].active_at_start == 2
+
+
+def test_hot_group_of_copies_is_regenerated_in_chunks(spark):
+    # 25 identical id-less rows regenerated in chunks of 4 ordinals.
+    events = frame(spark, "product_events", [ev(event_name="login", user_id="HOT")] * 25 + [ev(event_id="E1")])
+    out = cl.fill_event_ids(events, chunk=4)
+    ids = [r.event_id for r in out.collect()]
+    assert len(ids) == 26 and len(set(ids)) == 26
+    assert sorted(ids) == sorted(r.event_id for r in cl.fill_event_ids(events).collect())

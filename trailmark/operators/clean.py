@@ -284,22 +284,32 @@ def _content_key(df: DataFrame) -> Column:
     return F.concat_ws("␟", *parts)
 
 
-def fill_event_ids(events: DataFrame) -> DataFrame:
+COPY_CHUNK = 100_000
+
+
+def fill_event_ids(events: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Trimmed raw ids, or a stable 'SYS-' surrogate for rows without one.
 
     A surrogate is the md5 of the row's content and its ordinal among
-    identical rows. Identical id-less rows are collapsed to (content, copies)
-    with a partial aggregate and regenerated with ``sequence``, so a hot group
-    of copies never has to be sorted inside one task, and the ids do not
-    depend on partitioning or row order. Adds ``id_filled``.
+    identical rows, so ids do not depend on partitioning or row order.
+    Identical id-less rows are collapsed to (content, copies) by an aggregate
+    with a partial phase; the copies are regenerated in chunks of at most
+    ``chunk`` ordinals, and the chunks are spread over tasks before they are
+    expanded, so even a group holding a large share of all rows is neither
+    sorted nor emitted by a single task. Adds ``id_filled``.
     """
     cols = events.columns
     rid = clean("event_id")
     with_id = events.where(rid.isNotNull()).withColumn("event_id", rid).withColumn("id_filled", F.lit(0))
     missing = events.where(rid.isNull())
     groups = missing.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = groups.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / chunk).cast("int")))
+    ).repartition(F.xxhash64(_content_key(missing), F.col("_chunk")))
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(F.col("_chunk") * chunk + chunk, F.col("_copies")).cast("int")
     regenerated = (
-        groups.withColumn("_ordinal", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+        chunks.withColumn("_ordinal", F.explode(F.sequence(first.cast("int"), last)))
         .withColumn(
             "event_id",
             F.concat(F.lit("SYS-"), F.md5(F.concat_ws("#", _content_key(missing), F.col("_ordinal").cast("string")))),
