@@ -114,8 +114,8 @@ def quartile_band(x: Column, edges: Column, labels: Sequence[str]) -> Column:
 def quantile_buckets(network: DataFrame) -> DataFrame:
     """Quartile bands with data-driven edges.
 
-    Edges are exact percentiles over distinct (user, value) pairs; they form a
-    one-row frame broadcast to every network row. Right-closed comparisons keep
+    Edges are exact percentiles over distinct (user, value) pairs, attached to
+    every network row as scalar subqueries computed once. Right-closed comparisons keep
     equal values in one band and give the lowest band when edges repeat.
     """
     qs = [0.25, 0.5, 0.75]
@@ -127,26 +127,18 @@ def quantile_buckets(network: DataFrame) -> DataFrame:
         .where(F.col("_v").isNotNull())
         .distinct()
     )
-    edges = (
-        pairs.groupBy("_m")
-        .agg(F.percentile("_v", qs).alias("_q"))
-        .agg(
-            F.max(F.when(F.col("_m") == "lat", F.col("_q"))).alias("_lat_q"),
-            F.max(F.when(F.col("_m") == "up", F.col("_q"))).alias("_up_q"),
-        )
-        .withColumn("_k", F.lit(1))
-    )
+    edges = pairs.groupBy("_m").agg(F.percentile("_v", qs).alias("_q"))
+    lat_q = edges.where(F.col("_m") == "lat").select("_q").scalar()
+    up_q = edges.where(F.col("_m") == "up").select("_q").scalar()
     return (
-        network.withColumn("_k", F.lit(1))
-        .join(F.broadcast(edges), "_k")
-        .select(
+        network.select(
             "user_id",
             "latency_ms",
-            quartile_band(F.col("latency_ms"), F.col("_lat_q"), ("low", "mid_low", "mid_high", "high")).alias(
+            quartile_band(F.col("latency_ms"), lat_q, ("low", "mid_low", "mid_high", "high")).alias(
                 "latency_quartile"
             ),
             "upload_speed_mbps",
-            quartile_band(F.col("upload_speed_mbps"), F.col("_up_q"), ("slow", "mid_slow", "mid_fast", "fast")).alias(
+            quartile_band(F.col("upload_speed_mbps"), up_q, ("slow", "mid_slow", "mid_fast", "fast")).alias(
                 "upload_quartile"
             ),
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.numeric import pct, ratio, rint_1dp, zero_filled
@@ -97,8 +97,7 @@ def funnel_long(funnel: DataFrame) -> DataFrame:
 
 def funnel_rates(funnel: DataFrame, users: DataFrame) -> DataFrame:
     """Reach and success over all registered users, step drop-off and users lost."""
-    total = users.where(F.col("user_id").isNotNull()).agg(F.countDistinct("user_id").alias("_total"))
-    f = funnel.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
+    f = funnel.withColumn("_total", _total_users(users))
     prev_succ = F.lag("users_succeeded").over(_step_window())
     next_reach = F.lead("users_reached").over(_step_window())
     drop = F.when(prev_succ.isNull(), F.lit(0)).otherwise(F.col("users_reached") - prev_succ)
@@ -242,10 +241,9 @@ def last_event(events: DataFrame, sessions: DataFrame | None = None, steps: Sequ
     return g.select(*cols)
 
 
-def _total_users(users: DataFrame) -> DataFrame:
-    return users.where(F.col("user_id").isNotNull()).agg(F.countDistinct("user_id").alias("_total")).withColumn(
-        "_k", F.lit(1)
-    )
+def _total_users(users: DataFrame) -> Column:
+    """Distinct registered users, as a scalar subquery computed once."""
+    return users.where(F.col("user_id").isNotNull()).agg(F.countDistinct("user_id")).scalar()
 
 
 def last_step_distribution(last: DataFrame, users: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
@@ -253,8 +251,7 @@ def last_step_distribution(last: DataFrame, users: DataFrame, steps: Sequence[st
     st = steps_frame(last.sparkSession, steps).withColumnRenamed("step", "last_step")
     return (
         counts.join(st, "last_step")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(_total_users(users)), "_k")
+        .withColumn("_total", _total_users(users))
         .select(
             F.col("last_step").alias("step"),
             "step_order",
@@ -287,9 +284,8 @@ def outcome_summary(last: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(F.col("last_step") == FINAL_STEP).alias("completed_users"),
         F.count_if(F.col("last_status") == "fail").alias("failed_users"),
         F.count_if(F.col("last_status") == "abandon").alias("abandoned_users"),
-    ).withColumn("_k", F.lit(1))
-    t = _total_users(users)
-    j = t.join(agg, "_k", "left")
+    ).withColumn("_total", _total_users(users))
+    j = agg
     return j.select(
         F.col("_total").cast("bigint").alias("total_users"),
         zero_filled("completed_users").alias("completed_users"),

@@ -99,21 +99,25 @@ def rolling_calendar(spark: SparkSession, as_of: dt.date | None = None, events:
         ref = spark.range(1).select(date_lit(as_of).alias("_ref"))
     else:
         ref = events.agg(F.date_add(F.max(F.to_date("event_timestamp")), 1).alias("_ref"))
+    d0 = _shift_years(F.col("_ref"), -2)
     days = ref.select(
-        F.explode(F.sequence(_shift_years(F.col("_ref"), -2), _shift_years(F.col("_ref"), 1), F.expr("interval 1 day"))).alias(
-            "date"
-        )
+        F.explode(F.sequence(d0, _shift_years(F.col("_ref"), 1), F.expr("interval 1 day"))).alias("date"),
+        F.year(d0).alias("_y0"),
+        (F.year(d0) * 12 + F.month(d0)).alias("_m0"),
+        F.date_sub(d0, F.weekday(d0)).alias("_w0"),
     )
     d = F.col("date")
     week_start = F.date_sub(d, F.weekday(d))
-    cal = days.select(
+    return days.select(
         "date",
         F.year(d).cast("int").alias("year"),
+        (F.year(d) - F.col("_y0") + 1).cast("int").alias("year_index"),
         F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter"),
         F.month(d).cast("int").alias("month_number"),
         F.date_format(d, "MMM").alias("month_short"),
         F.date_format(d, "yyyy-MM").alias("year_month"),
         (F.year(d) * 100 + F.month(d)).cast("int").alias("year_month_key"),
+        (F.year(d) * 12 + F.month(d) - F.col("_m0") + 1).cast("int").alias("month_index"),
         F.dayofmonth(d).cast("int").alias("day_of_month"),
         iso_weekday(d).alias("weekday_number"),
         F.date_format(d, "EEE").alias("weekday_short"),
@@ -124,39 +128,7 @@ def rolling_calendar(spark: SparkSession, as_of: dt.date | None = None, events:
         iso_year(d).alias("iso_year"),
         iso_week_label(d, "-W").alias("iso_week_label"),
         (iso_year(d) * 100 + F.weekofyear(d)).cast("int").alias("iso_week_key"),
-    )
-    first = ref.select(
-        _shift_years(F.col("_ref"), -2).alias("_d0"),
-    ).select(
-        F.year("_d0").alias("_y0"),
-        (F.year("_d0") * 12 + F.month("_d0")).alias("_m0"),
-        F.date_sub("_d0", F.weekday("_d0")).alias("_w0"),
-    )
-    return (
-        cal.withColumn("_k", F.lit(1))
-        .join(F.broadcast(first.withColumn("_k", F.lit(1))), "_k")
-        .select(
-            "date",
-            "year",
-            (F.col("year") - F.col("_y0") + 1).cast("int").alias("year_index"),
-            "quarter",
-            "month_number",
-            "month_short",
-            "year_month",
-            "year_month_key",
-            (F.col("year") * 12 + F.col("month_number") - F.col("_m0") + 1).cast("int").alias("month_index"),
-            "day_of_month",
-            "weekday_number",
-            "weekday_short",
-            "is_weekend",
-            "week_start",
-            "week_end",
-            "iso_week",
-            "iso_year",
-            "iso_week_label",
-            "iso_week_key",
-            (F.datediff("week_start", "_w0") / 7 + 1).cast("int").alias("week_index"),
-        )
+        (F.datediff(week_start, F.col("_w0")) / 7 + 1).cast("int").alias("week_index"),
     )
 
 

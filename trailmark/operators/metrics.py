@@ -37,10 +37,6 @@ FEATURES = tuple(n for _, n in FEATURE_FLAGS)
 PIPELINE_STAGES = ("STG-01", "STG-02", "STG-03", "STG-04", "STG-05", "STG-06")
 
 
-def _unit(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
 def trial_activation_rate(accts: DataFrame, timing: DataFrame) -> DataFrame:
     """Trial accounts activated within 7 days over trial accounts, per segment."""
     j = accts.select("account_id", "segment").join(timing.select("account_id", "trial_start_date", "is_activated_7d"), "account_id", "left")
@@ -124,8 +120,7 @@ def feature_adoption(accts: DataFrame, acct_events: DataFrame, as_of: dt.datetim
         .groupBy("feature")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    total = _unit(active.agg(F.count(F.lit(1)).alias("active_accounts")))
-    f = _unit(_feature_frame(accts.sparkSession, FEATURES)).join(F.broadcast(total), "_k")
+    f = _feature_frame(accts.sparkSession, FEATURES).withColumn("active_accounts", active.agg(F.count(F.lit(1))).scalar())
     return f.join(used, "feature", "left").select(
         "feature",
         zero_filled("_n").alias("adopting_accounts"),
@@ -373,8 +368,7 @@ def admin_engagement(cur_users: DataFrame, events: DataFrame, aliases: DataFrame
         .groupBy("feature_category")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    total = _unit(admins.agg(F.count(F.lit(1)).alias("admins")))
-    f = _unit(_feature_frame(events.sparkSession, cats, "feature_category")).join(F.broadcast(total), "_k")
+    f = _feature_frame(events.sparkSession, cats, "feature_category").withColumn("admins", admins.agg(F.count(F.lit(1))).scalar())
     return f.join(used, "feature_category", "left").select(
         "feature_category", F.col("admins").cast("bigint"), zero_filled("_n").alias("engaged_admins"), pct(zero_filled("_n"), F.col("admins")).alias("engaged_pct")
     )
@@ -430,11 +424,10 @@ def deal_source_attribution(deals: DataFrame) -> DataFrame:
 def recency_distribution(cur_users: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     b = cur_users.select(recency_band(days_between(F.col("last_seen_at"), ts_lit(as_of))).alias("recency_band"))
     g = b.groupBy("recency_band").agg(F.count(F.lit(1)).alias("_n"))
-    total = _unit(cur_users.agg(F.count(F.lit(1)).alias("_total")))
+
     bands = cur_users.sparkSession.createDataFrame([(x, i) for i, x in enumerate(RECENCY_BANDS)], "recency_band string, _o int")
     return (
-        _unit(bands)
-        .join(F.broadcast(total), "_k")
+        bands.withColumn("_total", cur_users.agg(F.count(F.lit(1))).scalar())
         .join(g, "recency_band", "left")
         .select("recency_band", zero_filled("_n").alias("users"), pct(zero_filled("_n"), F.col("_total")).alias("share_pct"))
     )
