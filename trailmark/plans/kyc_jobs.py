@@ -300,8 +300,17 @@ def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def table_inventory_job(spark: SparkSession, tables_dir: str, pattern: str = "kyc_%") -> DataFrame:
+    """Row and column counts of the known tables present in the folder whose names match the pattern."""
     t = Tables(spark, tables_dir)
-    return dq.table_inventory({name: t.get(name) for name in DDL}, pattern)
+    present = {}
+    for name in DDL:
+        if not dq.like_match(name, pattern):
+            continue
+        try:
+            present[name] = t.get(name)
+        except Exception:
+            continue
+    return dq.table_inventory(present, pattern)
 
 
 def approx_duration_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
