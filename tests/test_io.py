@@ -102,3 +102,29 @@ def test_monitor_append_skips_known_batches(spark):
     both = spark.createDataFrame([(1, 99), (2, 20), (3, 30)], "batch_id bigint, rows bigint")
     out = append_new_keys(both, path, ["batch_id"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, 10), (2, 20), (3, 30)]
+
+
+def test_csv_export_reads_with_declared_types(spark):
+    import os
+
+    folder = scratch()
+    # A made-up two-row export with a quoted header, an empty field for null and CRLF line ends.
+    text = '"user_id","signup_time","age","country","acquisition_source","fraud_risk_score"\r\nu1,2026-01-02 03:04:05,31,IN,ads,0.25\r\nu2,,,NG,,\r\n'
+    with open(os.path.join(folder, "kyc_users.csv"), "w", newline="") as fh:
+        fh.write(text)
+    from trailmark.sources.tables import read_source
+
+    df = read_source(spark, os.path.join(folder, "kyc_users.csv"), "kyc_users", fmt="csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "string", "int", "string", "string", "double"]
+    rows = {r.user_id: r for r in df.collect()}
+    assert rows["u1"].age == 31 and rows["u1"].fraud_risk_score == 0.25
+    assert rows["u2"].signup_time is None and rows["u2"].age is None
+
+
+def test_lineage_stamp(spark):
+    from trailmark.sources.staging import stamp_lineage
+
+    df = stamp_lineage(spark.createDataFrame([("A",)], "account_id string"), 20260701, "crm/a.csv", dt.datetime(2026, 7, 1, 3))
+    row = df.first()
+    assert (row.batch_id, row.source_file, row.loaded_at) == (20260701, "crm/a.csv", dt.datetime(2026, 7, 1, 3))
+    assert df.schema["loaded_at"].dataType.simpleString() == "timestamp_ntz"
