@@ -214,15 +214,27 @@ def last_event(events: DataFrame, sessions: DataFrame | None = None, steps: Sequ
     the maximum needs no de-duplication first.
     """
     fe = funnel_events(events, steps, unique=False)
-    if sessions is not None:
+    last_row = F.struct("event_id", "step", "status", "session_id")
+    if sessions is None:
+        g = fe.groupBy("user_id").agg(F.max(last_row).alias("_by_id"))
+    else:
+        # Within one session every event has the same start, so the last event
+        # by (start, event id) is the session's last event by id: reduce to one
+        # row per (user, session) before joining the session starts.
         s = sessions.select(F.col("session_id").alias("_sid"), parse_time("session_start").alias("_start")).dropDuplicates(
             ["_sid"]
         )
-        fe = fe.join(s, F.col("session_id") == F.col("_sid"), "left")
-    aggs = [F.max(F.struct("event_id", "step", "status", "session_id")).alias("_by_id")]
-    if sessions is not None:
-        aggs.append(F.max(F.struct("_start", "event_id", "step")).alias("_by_session"))
-    g = fe.groupBy("user_id").agg(*aggs)
+        per_session = fe.groupBy("user_id", "session_id").agg(F.max(last_row).alias("_last"))
+        g = (
+            per_session.join(s, F.col("session_id") == F.col("_sid"), "left")
+            .groupBy("user_id")
+            .agg(
+                F.max("_last").alias("_by_id"),
+                F.max(F.struct("_start", F.col("_last.event_id").alias("event_id"), F.col("_last.step").alias("step"))).alias(
+                    "_by_session"
+                ),
+            )
+        )
     approved = (F.col("_by_id.step") == FINAL_STEP).cast("int")
     cols = [
         "user_id",

@@ -341,18 +341,16 @@ def fact_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
 def events_by_dimensions(facts: DataFrame, accounts_dim: DataFrame, event_types: DataFrame) -> DataFrame:
     """Event counts sliced by month, region, segment and feature category.
 
-    The calendar is many-to-one on date_key and contributes no column here, so
+    Fact rows are first counted per (month, account, user, event), so the
+    dimension joins see those counts rather than every event. The calendar is many-to-one on date_key and contributes no column here, so
     joining it would not change any count; the month comes from the fact.
     """
     a = bounded_broadcast(accounts_dim.select(F.col("account_id").alias("_aid"), "region", "segment"))
     t = bounded_broadcast(event_types.select(F.col("event_name").alias("_en"), F.col("feature_category").alias("_cat")))
-    j = (
-        facts.select("event_year_month", "account_id", "user_id", "event_name")
-        .join(a, F.col("account_id") == F.col("_aid"), "left")
-        .join(t, F.col("event_name") == F.col("_en"), "left")
-    )
+    pre = facts.groupBy("event_year_month", "account_id", "user_id", "event_name").agg(F.count(F.lit(1)).alias("_n"))
+    j = pre.join(a, F.col("account_id") == F.col("_aid"), "left").join(t, F.col("event_name") == F.col("_en"), "left")
     return j.groupBy("event_year_month", "region", "segment", F.col("_cat").alias("feature_category")).agg(
-        F.count(F.lit(1)).alias("events"),
+        F.sum("_n").cast("bigint").alias("events"),
         F.countDistinct("account_id").alias("active_accounts"),
         F.countDistinct("user_id").alias("active_users"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmark.operators import approx as apx
 from trailmark.operators import distributions as ds
@@ -154,7 +155,8 @@ def document_friction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def technical_friction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.technical_friction(enrich_kyc_events_job(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return rc.technical_friction(t.kyc_events, t.kyc_devices, t.kyc_network)
 
 
 def process_friction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,10 +247,11 @@ def histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grouped_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network measures weighted by funnel events: events are counted per user before the join."""
     t = Tables(spark, tables_dir)
-    ev = fe.unique_events(t.kyc_events).select("user_id")
-    rows = ev.join(t.kyc_network, "user_id")
-    return ds.grouped_distribution(rows, "network_type", ["latency_ms", "packet_loss", "upload_speed_mbps"])
+    per_user = fe.unique_events(t.kyc_events).groupBy("user_id").agg(F.count(F.lit(1)).alias("_events"))
+    rows = per_user.join(t.kyc_network, "user_id")
+    return ds.grouped_distribution(rows, "network_type", ["latency_ms", "packet_loss", "upload_speed_mbps"], weight="_events")
 
 
 def status_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from trailmark.functions.dates import DEFAULT_AS_OF
 from trailmark.operators import activation as ac
 from trailmark.operators import clean as cl
 from trailmark.operators import distributions as ds
-from trailmark.operators import features as fe
 from trailmark.operators import friction as rc
 from trailmark.operators import funnel as fn
 from trailmark.operators import marts as dm
@@ -265,7 +264,7 @@ def kyc_funnel_report_job(spark: SparkSession, tables_dir: str, root: str | None
     pub.write("outcome_summary", lambda: fn.outcome_summary(last, users))
     pub.write("status_mix", lambda: ds.status_mix(ev))
     pub.write("friction_summary", lambda: rc.friction_summary(ev))
-    pub.write("technical_friction", lambda: rc.technical_friction(fe.enrich_events(ev, sessions, users, devices, network)))
+    pub.write("technical_friction", lambda: rc.technical_friction(ev, devices, network))
     pub.write("completion_by_segment", lambda: sg.completion_by_segment(users, last))
     pub.write(
         "worst_segments",
