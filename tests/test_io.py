@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import aliases, frame, ts
 from trailmark.operators import clean as cl

@@ -258,8 +258,20 @@ def _total_users(users: DataFrame) -> Column:
     return users.where(F.col("user_id").isNotNull()).agg(F.countDistinct("user_id")).scalar()
 
 
-def last_step_distribution(last: DataFrame, users: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
-    counts = last.where(F.col("approved") == 0).groupBy("last_step").agg(F.count(F.lit(1)).alias("users"))
+def last_step_distribution(
+    last: DataFrame, users: DataFrame, steps: Sequence[str] = KYC_STEPS, step_col: str = "last_step"
+) -> DataFrame:
+    """Unapproved users per final step of their journey, as a rounded share of all registered users.
+
+    ``step_col`` picks the last-event rule: ``last_step`` (event order) or
+    ``session_last_step`` (session-start order); a journey ending at the final
+    step counts as approved either way.
+    """
+    counts = (
+        last.where(F.col(step_col) != steps[-1])
+        .groupBy(F.col(step_col).alias("last_step"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
     st = steps_frame(last.sparkSession, steps).withColumnRenamed("step", "last_step")
     return (
         counts.join(st, "last_step")

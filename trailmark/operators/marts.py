@@ -22,7 +22,6 @@ from trailmark.functions.dates import (
     iso_weekday,
     iso_year,
     ts_lit,
-    year_month_key,
 )
 from trailmark.functions.lookup import bounded_broadcast
 from trailmark.functions.text import flag

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmark.functions.dates import DEFAULT_AS_OF, date_lit, days_between, event_day, iso_week_label, ts_lit
+from trailmark.functions.dates import DEFAULT_AS_OF, days_between, event_day, iso_week_label, ts_lit
 from trailmark.functions.lookup import bounded_broadcast
 from trailmark.functions.numeric import pct, ratio, round_days, zero_filled
 from trailmark.functions.text import clean, lower_clean, upper_clean

@@ -322,3 +322,9 @@ def approx_duration_quartiles_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def user_step_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fn.user_step_matrix(fn.user_step_flags(Tables(spark, tables_dir).kyc_events))
+
+
+def last_step_distribution_by_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where unapproved journeys end when the last event is taken by session start, not event order."""
+    t = Tables(spark, tables_dir)
+    return fn.last_step_distribution(fn.last_event(t.kyc_events, t.kyc_sessions), t.kyc_users, step_col="session_last_step")
