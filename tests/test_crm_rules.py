@@ -271,3 +271,20 @@ def test_hot_group_of_copies_is_regenerated_in_chunks(spark):
     ids = [r.event_id for r in out.collect()]
     assert len(ids) == 26 and len(set(ids)) == 26
     assert sorted(ids) == sorted(r.event_id for r in cl.fill_event_ids(events).collect())
+
+
+def test_kpis_group_by_other_columns(spark):
+    deals = frame(
+        spark,
+        "deals",
+        [
+            {"deal_id": "1", "status": "won", "source_system": "HubSpot", "pipeline_id": "P1"},
+            {"deal_id": "2", "status": "lost", "source_system": "hubspot ", "pipeline_id": "P2"},
+            {"deal_id": "3", "status": "open", "source_system": "manual", "pipeline_id": "P1"},
+        ],
+    )
+    cur = kp.current_deals(deals)
+    by_source = {r.source_system: (r.won, r.lost, r.win_rate_pct) for r in kp.win_rate(cur, by=("source_system",)).collect()}
+    assert by_source == {"hubspot": (1, 1, 50.0), "manual": (0, 0, None)}
+    both = kp.win_rate(cur, by=("pipeline_id", "source_system")).collect()
+    assert len(both) == 3

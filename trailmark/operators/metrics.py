@@ -37,20 +37,23 @@ FEATURES = tuple(n for _, n in FEATURE_FLAGS)
 PIPELINE_STAGES = ("STG-01", "STG-02", "STG-03", "STG-04", "STG-05", "STG-06")
 
 
-def trial_activation_rate(accts: DataFrame, timing: DataFrame) -> DataFrame:
-    """Trial accounts activated within 7 days over trial accounts, per segment."""
-    j = accts.select("account_id", "segment").join(timing.select("account_id", "trial_start_date", "is_activated_7d"), "account_id", "left")
-    g = j.groupBy("segment").agg(
+def trial_activation_rate(accts: DataFrame, timing: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """Trial accounts activated within 7 days over trial accounts, per group of account columns."""
+    j = accts.select("account_id", *by).join(timing.select("account_id", "trial_start_date", "is_activated_7d"), "account_id", "left")
+    g = j.groupBy(*by).agg(
         F.count_if(F.col("trial_start_date").isNotNull()).alias("trial_accounts"),
         F.count_if((F.col("is_activated_7d") == 1) & F.col("trial_start_date").isNotNull()).alias("activated_7d"),
     )
-    return g.select("segment", "trial_accounts", "activated_7d", pct(F.col("activated_7d"), F.col("trial_accounts")).alias("activation_rate_pct"))
+    return g.select(*by, "trial_accounts", "activated_7d", pct(F.col("activated_7d"), F.col("trial_accounts")).alias("activation_rate_pct"))
 
 
-def time_to_first_core_action(accts: DataFrame, timing: DataFrame) -> DataFrame:
-    """Exact median hours to the first core event among 7-day activated accounts, per segment."""
-    j = accts.select("account_id", "segment").join(timing, "account_id").where(F.col("is_activated_7d") == 1)
-    return j.groupBy("segment").agg(
+def time_to_first_core_action(accts: DataFrame, timing: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """Exact median hours to the first core event among 7-day activated accounts, per group.
+
+    Choice: "activated" means the 7-day flag.
+    """
+    j = accts.select("account_id", *by).join(timing, "account_id").where(F.col("is_activated_7d") == 1)
+    return j.groupBy(*by).agg(
         F.count(F.lit(1)).alias("activated_accounts"),
         F.median("hours_to_first_core_event").cast("double").alias("median_hours"),
     )
@@ -129,10 +132,11 @@ def feature_adoption(accts: DataFrame, acct_events: DataFrame, as_of: dt.datetim
     )
 
 
-def health_distribution(health: DataFrame) -> DataFrame:
-    g = health.groupBy("health_band").agg(F.count(F.lit(1)).alias("accounts"), F.avg("engagement_score").alias("mean_engagement_score"))
-    total = F.sum("accounts").over(Window.partitionBy())
-    return g.select("health_band", "accounts", pct(F.col("accounts"), total).alias("share_pct"), "mean_engagement_score")
+def health_distribution(health: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Accounts, share and mean score per health band (within each group of ``by`` columns)."""
+    g = health.groupBy(*by, "health_band").agg(F.count(F.lit(1)).alias("accounts"), F.avg("engagement_score").alias("mean_engagement_score"))
+    total = F.sum("accounts").over(Window.partitionBy(*by))
+    return g.select(*by, "health_band", "accounts", pct(F.col("accounts"), total).alias("share_pct"), "mean_engagement_score")
 
 
 def days_since_core_activity(accts: DataFrame, acct_events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -149,14 +153,14 @@ def days_since_core_activity(accts: DataFrame, acct_events: DataFrame, as_of: dt
     )
 
 
-def trial_conversion(accts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def trial_conversion(accts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, by: Sequence[str] = ("acquisition_channel",)) -> DataFrame:
     """Ended trials whose account is active over ended trials, per channel. Choice: ended means end < as_of."""
     ended = F.col("trial_start_date").isNotNull() & F.col("trial_end_date").isNotNull() & (F.col("trial_end_date") < ts_lit(as_of))
-    g = accts.groupBy("acquisition_channel").agg(
+    g = accts.groupBy(*by).agg(
         F.count_if(ended).alias("ended_trials"),
         F.count_if(ended & (F.col("account_status") == "active")).alias("converted"),
     )
-    return g.select("acquisition_channel", "ended_trials", "converted", pct(F.col("converted"), F.col("ended_trials")).alias("conversion_pct"))
+    return g.select(*by, "ended_trials", "converted", pct(F.col("converted"), F.col("ended_trials")).alias("conversion_pct"))
 
 
 def _month_spine(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -263,32 +267,34 @@ def current_deals(deals: DataFrame, rates: DataFrame | None = None) -> DataFrame
     return with_eur_amount(d, rates, F.col("currency")) if rates is not None else d
 
 
-def win_rate(deals: DataFrame) -> DataFrame:
-    g = deals.groupBy("pipeline_id").agg(F.count_if(F.col("status") == "won").alias("won"), F.count_if(F.col("status") == "lost").alias("lost"))
-    return g.select("pipeline_id", "won", "lost", pct(F.col("won"), F.col("won") + F.col("lost")).alias("win_rate_pct"))
+def win_rate(deals: DataFrame, by: Sequence[str] = ("pipeline_id",)) -> DataFrame:
+    """Won over won plus lost deals; open deals are ignored."""
+    g = deals.groupBy(*by).agg(F.count_if(F.col("status") == "won").alias("won"), F.count_if(F.col("status") == "lost").alias("lost"))
+    return g.select(*by, "won", "lost", pct(F.col("won"), F.col("won") + F.col("lost")).alias("win_rate_pct"))
 
 
-def average_deal_value(deals: DataFrame) -> DataFrame:
+def average_deal_value(deals: DataFrame, by: Sequence[str] = ("pipeline_id",)) -> DataFrame:
     """Mean EUR value of won deals; deals without a value leave both sum and count."""
     g = (
         deals.where((F.col("status") == "won") & F.col("amount_eur").isNotNull())
-        .groupBy("pipeline_id")
+        .groupBy(*by)
         .agg(F.count(F.lit(1)).alias("valued_won_deals"), F.sum("amount_eur").cast("decimal(28,2)").alias("won_value_eur"))
     )
-    return g.select("pipeline_id", "valued_won_deals", "won_value_eur", ratio(F.col("won_value_eur"), F.col("valued_won_deals")).alias("avg_deal_value_eur"))
+    return g.select(*by, "valued_won_deals", "won_value_eur", ratio(F.col("won_value_eur"), F.col("valued_won_deals")).alias("avg_deal_value_eur"))
 
 
-def deal_velocity(deals: DataFrame) -> DataFrame:
+def deal_velocity(deals: DataFrame, by: Sequence[str] = ("pipeline_id",)) -> DataFrame:
     """Mean rounded days from creation to close of won and lost deals. Choice: the fact's rounded days."""
     d = deals.where(F.col("status").isin("won", "lost") & F.col("closed_at").isNotNull() & F.col("created_at").isNotNull())
     days = round_days(days_between(F.col("created_at"), F.col("closed_at")))
-    return d.groupBy("pipeline_id").agg(F.count(F.lit(1)).alias("closed_deals"), F.avg(days).alias("avg_days_to_close"))
+    return d.groupBy(*by).agg(F.count(F.lit(1)).alias("closed_deals"), F.avg(days).alias("avg_days_to_close"))
 
 
-def open_deal_value(deals: DataFrame) -> DataFrame:
+def open_deal_value(deals: DataFrame, by: Sequence[str] = ("current_stage_id",)) -> DataFrame:
+    """EUR value of open deals; deals without a value are counted apart."""
     return (
         deals.where(F.col("status") == "open")
-        .groupBy("current_stage_id")
+        .groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("open_deals"),
             F.count_if(F.col("amount_eur").isNull()).alias("unvalued_deals"),
@@ -297,13 +303,13 @@ def open_deal_value(deals: DataFrame) -> DataFrame:
     )
 
 
-def seat_utilisation_rate(accts: DataFrame, seats: DataFrame) -> DataFrame:
-    """Ratio of summed 30-day users to summed seats per segment."""
-    j = seats.join(accts.select("account_id", "segment"), "account_id")
-    g = j.groupBy("segment").agg(
+def seat_utilisation_rate(accts: DataFrame, seats: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """Ratio of summed 30-day users to summed seats per group of account columns."""
+    j = seats.join(accts.select("account_id", *by), "account_id")
+    g = j.groupBy(*by).agg(
         F.sum("users_provisioned").cast("bigint").alias("users_provisioned"), F.sum("active_users_30d").cast("bigint").alias("active_users_30d")
     )
-    return g.select("segment", "users_provisioned", "active_users_30d", pct(F.col("active_users_30d"), F.col("users_provisioned")).alias("utilisation_pct"))
+    return g.select(*by, "users_provisioned", "active_users_30d", pct(F.col("active_users_30d"), F.col("users_provisioned")).alias("utilisation_pct"))
 
 
 def current_users(users: DataFrame) -> DataFrame:
@@ -316,22 +322,23 @@ def current_users(users: DataFrame) -> DataFrame:
     )
 
 
-def invite_acceptance(cur_users: DataFrame, accts: DataFrame) -> DataFrame:
-    """Active-status users over provisioned users per segment. Choice: every provisioned user was invited."""
-    j = cur_users.where(F.col("account_id").isNotNull()).join(accts.select("account_id", "segment"), "account_id")
-    g = j.groupBy("segment").agg(
+def invite_acceptance(cur_users: DataFrame, accts: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """Active-status users over provisioned users per group. Choice: every provisioned user was invited."""
+    j = cur_users.where(F.col("account_id").isNotNull()).join(accts.select("account_id", *by), "account_id")
+    g = j.groupBy(*by).agg(
         F.count(F.lit(1)).alias("invited_users"), F.count_if(F.col("user_status") == "active").alias("accepted_users")
     )
-    return g.select("segment", "invited_users", "accepted_users", pct(F.col("accepted_users"), F.col("invited_users")).alias("acceptance_pct"))
+    return g.select(*by, "invited_users", "accepted_users", pct(F.col("accepted_users"), F.col("invited_users")).alias("acceptance_pct"))
 
 
-def multi_feature_adoption(accts: DataFrame, milestones: DataFrame, n: int = 3) -> DataFrame:
-    j = accts.select("account_id", "segment").join(milestones.select("account_id", "distinct_features"), "account_id", "left")
-    g = j.groupBy("segment").agg(
+def multi_feature_adoption(accts: DataFrame, milestones: DataFrame, n: int = 3, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """Accounts using at least n distinct features (all time, non-login names), per group."""
+    j = accts.select("account_id", *by).join(milestones.select("account_id", "distinct_features"), "account_id", "left")
+    g = j.groupBy(*by).agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_if(F.coalesce(F.col("distinct_features"), F.lit(0)) >= n).alias("multi_feature_accounts"),
     )
-    return g.select("segment", "accounts", "multi_feature_accounts", pct(F.col("multi_feature_accounts"), F.col("accounts")).alias("multi_feature_pct"))
+    return g.select(*by, "accounts", "multi_feature_accounts", pct(F.col("multi_feature_accounts"), F.col("accounts")).alias("multi_feature_pct"))
 
 
 def stage_conversion(deals: DataFrame, stages: Sequence[str] = PIPELINE_STAGES) -> DataFrame:
@@ -349,10 +356,11 @@ def stage_conversion(deals: DataFrame, stages: Sequence[str] = PIPELINE_STAGES)
     return r.select("stage_id", "stage_order", "deals_at_stage", "reached", adv.alias("advanced"), pct(adv, F.col("reached")).alias("conversion_pct"))
 
 
-def platform_split(events: DataFrame) -> DataFrame:
-    e = drop_test_events(events).select(lower_clean("platform").alias("platform"), clean("user_id").alias("user_id"))
-    g = e.groupBy("platform").agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
-    return g.select("platform", "events", "users", pct(F.col("events"), F.sum("events").over(Window.partitionBy())).alias("event_share_pct"))
+def platform_split(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Events, distinct users and event share per platform (within each group of raw event columns)."""
+    e = drop_test_events(events).select(*by, lower_clean("platform").alias("platform"), clean("user_id").alias("user_id"))
+    g = e.groupBy(*by, "platform").agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
+    return g.select(*by, "platform", "events", "users", pct(F.col("events"), F.sum("events").over(Window.partitionBy(*by))).alias("event_share_pct"))
 
 
 def admin_engagement(cur_users: DataFrame, events: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -407,9 +415,10 @@ def revenue_by_region(deals: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def deal_source_attribution(deals: DataFrame) -> DataFrame:
+def deal_source_attribution(deals: DataFrame, by: Sequence[str] = ("source_system",)) -> DataFrame:
+    """Win rate and mean won-deal value per deal source (or other deal columns)."""
     won = F.col("status") == "won"
-    g = deals.groupBy("source_system").agg(
+    g = deals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("deals"),
         F.count_if(won).alias("won"),
         F.count_if(F.col("status") == "lost").alias("lost"),
@@ -417,7 +426,7 @@ def deal_source_attribution(deals: DataFrame) -> DataFrame:
         F.avg(F.when(won, F.col("amount_eur"))).cast("double").alias("avg_won_value_eur"),
     )
     return g.select(
-        "source_system", "deals", "won", "lost", pct(F.col("won"), F.col("won") + F.col("lost")).alias("win_rate_pct"), "valued_won_deals", "avg_won_value_eur"
+        *by, "deals", "won", "lost", pct(F.col("won"), F.col("won") + F.col("lost")).alias("win_rate_pct"), "valued_won_deals", "avg_won_value_eur"
     )
 
 
@@ -484,11 +493,11 @@ def churn_risk_ranking(health: DataFrame, milestones: DataFrame, k: int = 20, as
     return top.select(F.row_number().over(w).cast("int").alias("risk_rank"), "account_id", "engagement_score", "days_idle", "health_band")
 
 
-def account_summary(dims: DataFrame, cur_users: DataFrame) -> DataFrame:
+def account_summary(dims: DataFrame, cur_users: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
     """Accounts, active accounts and provisioned users per region; users are counted per account first."""
     per_acct = cur_users.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("_users"))
-    j = dims.select("account_id", "region", (F.col("account_status") == "active").alias("_active")).join(per_acct, "account_id", "left")
-    return j.groupBy("region").agg(
+    j = dims.select("account_id", *by, (F.col("account_status") == "active").alias("_active")).join(per_acct, "account_id", "left")
+    return j.groupBy(*by).agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_if(F.col("_active")).alias("active_accounts"),
         F.coalesce(F.sum("_users"), F.lit(0)).cast("bigint").alias("users"),
