@@ -127,3 +127,16 @@ def test_lineage_stamp(spark):
     row = df.first()
     assert (row.batch_id, row.source_file, row.loaded_at) == (20260701, "crm/a.csv", dt.datetime(2026, 7, 1, 3))
     assert df.schema["loaded_at"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_csv_export_round_trip(spark):
+    from trailmark.sources.sinks import write_table
+    from trailmark.sources.tables import read_source
+
+    users = frame(spark, "kyc_users", [{"user_id": "u1", "age": 30, "fraud_risk_score": 0.5}, {"user_id": "u2", "country": "IN"}])
+    path = f"{scratch()}/export"
+    write_table(users, path, fmt="csv")
+    back = read_source(spark, path, "kyc_users", fmt="csv")
+    assert sorted(back.collect()) == sorted(users.collect())
+    with pytest.raises(ValueError):
+        write_table(users, path, fmt="xml")
