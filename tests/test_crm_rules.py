@@ -24,7 +24,7 @@ def geo(spark):
         [
             {"country_code": "fr", "country_name": "France", "market": "France & Benelux", "batch_id": 1, "loaded_at": ts("2026-01-05 03:00:00")},
             {"country_code": " FR ", "country_name": " France ", "market": None, "batch_id": 2, "loaded_at": ts("2026-03-02 03:00:00")},
-            {"country_code": "SE", "country_name": "Sweden", "region": "Northern Europe", "market": "Nordics", "sales_region": "North"},
+            {"country_code": "SE", "country_name": "Sweden", "region": "Northern Europe", "market": "Scandinavia", "sales_region": "North"},
             {"country_code": None, "country_name": "Unassigned"},
         ],
     )

@@ -28,5 +28,5 @@ def load(name: str) -> str:
     return body
 
 
-def reference_sql() -> dict[str, str]:
+def sql_twins() -> dict[str, str]:
     return {p.stem: load(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
