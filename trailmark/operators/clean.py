@@ -113,7 +113,7 @@ def clean_users(users: DataFrame, accounts: DataFrame) -> DataFrame:
         raw_missing("job_role").alias("is_role_imputed"),
         flag(F.col("last_seen_at").isNull()).alias("is_never_seen"),
     )
-    ids = current_account_ids(accounts)
+    ids = bounded_broadcast(current_account_ids(accounts), bound_by=accounts)
     return u.join(ids, F.col("account_id") == F.col("_acct"), "left").select(
         *u.columns,
         flag(F.col("account_id").isNotNull() & F.col("_acct").isNull()).alias("is_account_unmapped"),
@@ -197,7 +197,7 @@ def clean_deals(
         raw_missing("current_stage_id").alias("is_stage_missing"),
     )
     d = with_eur_amount(d, rates, F.col("currency"))
-    ids = current_account_ids(accounts)
+    ids = bounded_broadcast(current_account_ids(accounts), bound_by=accounts)
     d = d.join(ids, F.col("account_id") == F.col("_acct"), "left")
     created = F.to_date("created_at")
     return d.select(
