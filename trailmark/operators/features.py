@@ -168,14 +168,15 @@ def funnel_events(events: DataFrame, steps: Sequence[str] = KYC_STEPS, unique: b
     ``unique=False`` and skip the de-duplication shuffle, leaving their own
     partially aggregated shuffle as the only one.
     """
-    base = unique_events(events) if unique else events
-    return (
-        base
-        .withColumn("step", norm("kyc_step"))
+    known = (
+        events.withColumn("step", norm("kyc_step"))
         .withColumn("status", norm("status"))
         .withColumn("step_order", step_order(F.col("step"), steps))
         .where(F.col("step_order").isNotNull())
     )
+    # Copies of an event are identical, so filtering before de-duplicating
+    # keeps the same rows and shuffles only events at known steps.
+    return unique_events(known) if unique else known
 
 
 def enrich_events(
