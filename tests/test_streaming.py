@@ -69,3 +69,16 @@ def test_weekly_active_users_stream_counts_late_and_redelivered_rows_once(spark)
     want = {(r.account_id, r.iso_week): r.weekly_active_users for r in kp.weekly_active_users(full).collect()}
     assert got == want
     assert got[("A", "2026-02")] == 3
+
+
+def test_append_reads_csv_landing_files(spark):
+    from trailmark.sources.sinks import write_table
+
+    root = tempfile.mkdtemp(prefix="trailmark-stream-csv-")
+    rows = [r for delivery in deliveries(spark) for r in delivery]
+    full = frame(spark, "product_events", rows)
+    for batch in (1, 2, 3):
+        write_table(full.where(f"batch_id = {batch}"), f"{root}/landing", fmt="csv", mode="append", partition_by=["batch_id"])
+        st.append_events(spark, f"{root}/landing", f"{root}/store", f"{root}/ckpt", fmt="csv")
+    store = st.read_event_store(spark, f"{root}/store")
+    assert store.exceptAll(full).count() == 0 and full.exceptAll(store).count() == 0

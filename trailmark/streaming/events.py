@@ -29,13 +29,25 @@ CLEAN_STREAM_COLUMNS = (
 )
 
 
-def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Product event files as a stream, read with the declared schema."""
+def event_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Product event files as a stream, read with the declared schema.
+
+    ``fmt`` is ``parquet`` or ``csv`` (headed extracts, empty fields as null,
+    timestamps as ``yyyy-MM-dd HH:mm:ss[.SSS]``).
+    """
     s = schema("product_events")
     r = spark.readStream.schema(s)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(landing_dir).select(*s.fieldNames())
+    if fmt == "csv":
+        src = r.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSS]").csv(landing_dir)
+    elif fmt == "parquet":
+        src = r.parquet(landing_dir)
+    else:
+        raise ValueError(f"unsupported landing format {fmt}")
+    return src.select(*s.fieldNames())
 
 
 def _run(writer, checkpoint_dir: str, path: str | None = None) -> None:
@@ -44,9 +56,16 @@ def _run(writer, checkpoint_dir: str, path: str | None = None) -> None:
     q.awaitTermination()
 
 
-def append_events(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+def append_events(
+    spark: SparkSession,
+    landing_dir: str,
+    store_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+) -> None:
     """Append every newly arrived event row, unchanged, to the event store partitioned by batch."""
-    s = event_stream(spark, landing_dir, max_files_per_trigger)
+    s = event_stream(spark, landing_dir, max_files_per_trigger, fmt)
     _run(s.writeStream.format("parquet").partitionBy("batch_id").outputMode("append"), checkpoint_dir, store_dir)
 
 
@@ -66,6 +85,7 @@ def stream_clean_events(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Clean each micro-batch with the batch cleaning rules and write it under its batch id.
 
@@ -77,7 +97,7 @@ def stream_clean_events(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         clean_events(batch, lookup).select(*CLEAN_STREAM_COLUMNS).write.mode("overwrite").parquet(_epoch_path(out_dir, epoch_id))
 
-    _run(event_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch), checkpoint_dir)
+    _run(event_stream(spark, landing_dir, max_files_per_trigger, fmt).writeStream.foreachBatch(write_batch), checkpoint_dir)
 
 
 def read_clean_stream(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -91,6 +111,7 @@ def stream_weekly_active_users(
     checkpoint_dir: str,
     lateness_days: int = 21,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Keep distinct non-login users per account and ISO week as batches arrive.
 
@@ -101,7 +122,7 @@ def stream_weekly_active_users(
     older state is dropped. Each micro-batch writes the new triples' counts
     per (account, week) under its batch id; the result sums them.
     """
-    e = non_login_user_events(event_stream(spark, landing_dir, max_files_per_trigger))
+    e = non_login_user_events(event_stream(spark, landing_dir, max_files_per_trigger, fmt))
     e = e.withColumn("week_start", F.to_timestamp(F.date_sub("event_day", F.weekday("event_day"))))
     triples = e.select("account_id", "iso_week", "user_id", "week_start").withWatermark(
         "week_start", f"{lateness_days + 7} days"
