@@ -20,6 +20,7 @@ def fixed_bins(
     right: bool = True,
     include_lowest: bool = False,
 ) -> Column:
+    """Label of the bin each value falls in; values outside every bin and nulls get null."""
     if len(edges) != len(labels) + 1:
         raise ValueError("need one more edge than labels")
     out = None
@@ -45,5 +46,6 @@ UPLOAD_BANDS = ((-1, 5, 15, 1000), ("slow", "moderate", "fast"), True)
 
 
 def preset(x: Column, spec: tuple) -> Column:
+    """Bin a column with one of the presets above: (edges, labels, right-closed)."""
     edges, labels, right = spec
     return fixed_bins(x, edges, labels, right=right)

@@ -25,6 +25,7 @@ def ts_lit(value: dt.datetime | str) -> Column:
 
 
 def date_lit(value: dt.date | str) -> Column:
+    """A date literal."""
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value).cast("date")
@@ -36,10 +37,12 @@ def days_between(start: Column, end: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
+    """(end - start) in fractional hours."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)
 
 
 def iso_year(d: Column) -> Column:
+    """ISO week-numbering year, which differs from the calendar year around 1 January."""
     return F.extract(F.lit("YEAROFWEEK"), d).cast("int")
 
 

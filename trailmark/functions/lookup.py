@@ -22,6 +22,7 @@ _counted: dict[tuple[int, int], int] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
+    """Broadcast ``df`` when the counted frame holds at most ``max_rows`` rows, else leave the join to Spark."""
     counted = bound_by if bound_by is not None else df
     key = (counted.semanticHash(), max_rows)
     if key not in _counted:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def round_away(x: Column, digits: int = 0) -> Column:
+    """Round half away from zero to ``digits`` decimals."""
     return F.round(x, digits)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -20,10 +21,12 @@ def clean(c: str | Column) -> Column:
 
 
 def lower_clean(c: str | Column) -> Column:
+    """Trimmed, lower-cased text; null when empty."""
     return F.lower(clean(c))
 
 
 def upper_clean(c: str | Column) -> Column:
+    """Trimmed, upper-cased text; null when empty."""
     return F.upper(clean(c))
 
 

@@ -137,6 +137,7 @@ def deal_activity_from_clean(clean_dls: DataFrame) -> DataFrame:
 
 
 def current_accounts_from_clean(clean_accts: DataFrame) -> DataFrame:
+    """The account columns the activation measures use, taken from clean accounts."""
     return clean_accts.select(
         "account_id", "created_at", "trial_start_date", "trial_end_date", "segment", "account_status", "acquisition_channel"
     )
@@ -244,6 +245,7 @@ def score_expr(active: Column, features: Column, open_deals: Column, last_event:
 def engagement_score(
     accts: DataFrame, milestones: DataFrame, active: DataFrame, deals_acc: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Engagement score of every current account with its inputs; missing inputs count as 0 in the score."""
     j = (
         accts.select("account_id")
         .join(active, "account_id", "left")
@@ -263,6 +265,7 @@ def engagement_score(
 
 
 def health_band(status: Column, score: Column) -> Column:
+    """'Churned' for churned or cancelled accounts, else Green (>= 70), Amber (>= 40) or Red by score."""
     return (
         F.when(status.isin("churned", "cancelled"), "Churned")
         .when(score >= 70, "Green")
@@ -272,6 +275,7 @@ def health_band(status: Column, score: Column) -> Column:
 
 
 def risk_band(days: Column) -> Column:
+    """Activity-risk band on whole days since the last core event."""
     return (
         F.when(days.isNull(), "No Activity")
         .when(days <= 13, "Active (<14d)")
@@ -281,6 +285,7 @@ def risk_band(days: Column) -> Column:
 
 
 def health_bands(accts: DataFrame, scores: DataFrame, milestones: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Health band from status and score, and activity-risk band from rounded days since the last core event."""
     j = (
         accts.select("account_id", "account_status")
         .join(scores.select("account_id", "engagement_score"), "account_id", "left")
@@ -314,6 +319,7 @@ def stage_expr() -> Column:
 
 
 def stage_label(stage: Column) -> Column:
+    """Display label of an adoption stage, such as '5 — Full Adoption'."""
     out = None
     for n, label in STAGE_LABELS:
         out = F.when(stage == n, label) if out is None else out.when(stage == n, label)
@@ -321,6 +327,7 @@ def stage_label(stage: Column) -> Column:
 
 
 def activation_stage(accts: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Highest product adoption stage of every current account."""
     j = accts.select("account_id").join(milestones, "account_id", "left")
     return j.select("account_id", stage_expr().alias("activation_stage")).withColumn(
         "stage_label", stage_label(F.col("activation_stage"))

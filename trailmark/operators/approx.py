@@ -24,14 +24,17 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated distinct count of a column from a mergeable HyperLogLog sketch."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
 
 
 def approx_weekly_active_users(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct non-login users per account and ISO week."""
     return non_login_user_events(events).groupBy("account_id", "iso_week").agg(approx_distinct("user_id", lg_k).alias("approx_users"))
 
 
 def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact event count and estimated distinct users and accounts per event date."""
     e = drop_test_events(events).select(
         clean("user_id").alias("user_id"),
         clean("account_id").alias("account_id"),
@@ -49,6 +52,7 @@ def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def approx_duration_quartiles(events: DataFrame, steps: Sequence[str] = KYC_STEPS, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact event count and approximate duration quartiles per funnel step."""
     fe = funnel_events(events, steps)
     g = fe.groupBy("step").agg(
         F.count(F.lit(1)).alias("n"),
@@ -58,6 +62,7 @@ def approx_duration_quartiles(events: DataFrame, steps: Sequence[str] = KYC_STEP
 
 
 def approx_median_time_to_core(accts: DataFrame, timing: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median hours to the first core event among 7-day activated accounts, per segment."""
     j = accts.select("account_id", "segment").join(timing, "account_id").where(F.col("is_activated_7d") == 1)
     return j.groupBy("segment").agg(
         F.count(F.lit(1)).alias("activated_accounts"),

@@ -264,6 +264,7 @@ def canonical_names(events: DataFrame, aliases: DataFrame, name_col: str = "even
 
 
 def canonicalize_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Raw, canonical name, category, core and unmapped flags of every event row."""
     return canonical_names(events, aliases).select(
         "event_id", "event_name_raw", "event_name_canonical", "feature_category", "is_core_event", "is_event_unmapped"
     )

@@ -42,6 +42,7 @@ PROCESS_STEPS = ("phone_verification", "personal_information", "address_verifica
 
 
 def norm(c: str) -> Column:
+    """Trimmed, lower-cased text of a column."""
     return F.lower(F.trim(F.col(c)))
 
 
@@ -57,6 +58,7 @@ def steps_frame(spark, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
 
 
 def time_of_day(hour: Column) -> Column:
+    """Morning [5,12), afternoon [12,17), evening [17,21) or night from an hour."""
     return (
         F.when(hour.isNull(), F.lit(None).cast("string"))
         .when((hour >= 5) & (hour < 12), "morning")
@@ -67,6 +69,7 @@ def time_of_day(hour: Column) -> Column:
 
 
 def time_features(sessions: DataFrame) -> DataFrame:
+    """Parsed start, weekday, hour and derived time of day of each session."""
     start = parse_time("session_start")
     return (
         sessions.select("session_id", start.alias("session_start"), "time_of_day")
@@ -78,6 +81,7 @@ def time_features(sessions: DataFrame) -> DataFrame:
 
 
 def user_buckets(users: DataFrame) -> DataFrame:
+    """Age bands (default and later preset) and fraud-risk band of each user."""
     return users.select(
         "user_id",
         "age",
@@ -89,6 +93,7 @@ def user_buckets(users: DataFrame) -> DataFrame:
 
 
 def connection_buckets(network: DataFrame, devices: DataFrame) -> DataFrame:
+    """Latency and upload bands of each network row, with the camera band of the user's devices."""
     cams = devices.distinct().select(F.col("user_id").alias("_duid"), "camera_quality_score")
     return network.join(cams, F.col("user_id") == F.col("_duid"), "left").select(
         "user_id",
@@ -102,6 +107,7 @@ def connection_buckets(network: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def quartile_band(x: Column, edges: Column, labels: Sequence[str]) -> Column:
+    """Right-closed band from three quartile edges; null values give null."""
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(x <= edges[0], labels[0])
@@ -146,6 +152,7 @@ def quantile_buckets(network: DataFrame) -> DataFrame:
 
 
 def order_steps(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+    """Normalised step, its position in the funnel (null when unknown) and normalised status of each event."""
     return events.select(
         "event_id",
         "user_id",

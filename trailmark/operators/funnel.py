@@ -115,6 +115,7 @@ def funnel_rates(funnel: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def funnel_conditional_rates(funnel: DataFrame) -> DataFrame:
+    """Reach relative to the first step and success relative to own reach, as fractions."""
     first = F.first("users_reached").over(_step_window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return funnel.select(
         "step",
@@ -181,6 +182,7 @@ def step_bypassers(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataF
 
 
 def bypasser_users(events: DataFrame, from_step: str, to_step: str, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+    """Users who reached ``to_step`` without ever succeeding at ``from_step``."""
     masks = _user_masks(events, steps)
     i, j = steps.index(from_step) + 1, steps.index(to_step) + 1
     return masks.where(
@@ -304,6 +306,7 @@ def drop_steps(last: DataFrame, funnel: DataFrame) -> DataFrame:
 
 
 def outcome_summary(last: DataFrame, users: DataFrame) -> DataFrame:
+    """Completed, failed and abandoned users by their last event, as shares of all registered users."""
     agg = last.agg(
         F.count_if(F.col("last_step") == FINAL_STEP).alias("completed_users"),
         F.count_if(F.col("last_status") == "fail").alias("failed_users"),
@@ -322,6 +325,7 @@ def outcome_summary(last: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def step_status_rates(flags: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+    """Distinct users per step and status over the sum of the three counts, and distinct users per step."""
     sums = flags.groupBy("step").agg(
         F.sum("succeeded").alias("s"), F.sum("failed").alias("f"), F.sum("abandoned").alias("a"), F.sum("reached").alias("d")
     )
@@ -342,6 +346,7 @@ def step_status_rates(flags: DataFrame, steps: Sequence[str] = KYC_STEPS) -> Dat
 
 
 def approval_summary(last: DataFrame) -> DataFrame:
+    """Users whose last step is the final step over users with funnel events."""
     return last.agg(
         F.count(F.lit(1)).alias("users_with_events"),
         F.count_if(F.col("approved") == 1).alias("approved_users"),
@@ -386,6 +391,7 @@ def verification_metrics(events: DataFrame, steps: Sequence[str] = KYC_STEPS) ->
 
 
 def retry_rate_by_step(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+    """Events, retried events and mean retries per step."""
     fe = funnel_events(events, steps)
     g = fe.groupBy("step").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -155,6 +155,7 @@ def period_flags(events: DataFrame, as_of: dt.date = dt.date(2026, 6, 30)) -> Da
 
 
 def dim_geography(geo: DataFrame) -> DataFrame:
+    """Geography dimension from the raw lookup: clean countries plus the 'ZZ' row."""
     return dim_geography_from_clean(clean_geography(geo))
 
 
@@ -173,6 +174,7 @@ def _unknown(c: str) -> Column:
 
 
 def dim_account(accounts: DataFrame, geo: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Account dimension from the raw extracts."""
     g = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_gc"), *GEO_ATTRS), bound_by=geo)
     return dim_account_from_clean(clean_accounts(accounts, geo, as_of), g, as_of)
 
@@ -211,6 +213,7 @@ def dim_account_from_clean(clean_accts: DataFrame, geo_lookup: DataFrame, as_of:
 
 
 def dim_user(users: DataFrame, accounts: DataFrame, geo: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """User dimension from the raw extracts."""
     a = bounded_broadcast(dim_account(accounts, geo, as_of), bound_by=accounts)
     return dim_user_from_clean(clean_users(users, accounts), a, as_of)
 
@@ -237,6 +240,7 @@ def dim_user_from_clean(clean_usrs: DataFrame, dim_accounts: DataFrame, as_of: d
 
 
 def dim_event_type(aliases: DataFrame) -> DataFrame:
+    """Canonical events of the alias lookup plus 'unmapped', with category, flags, label and sort order."""
     self_rows = aliases.where(F.col("raw_event_name") == F.col("canonical_name")).select(
         F.col("canonical_name").alias("event_name"), "feature_category", "is_core_event"
     )
@@ -258,6 +262,7 @@ def dim_event_type(aliases: DataFrame) -> DataFrame:
 
 
 def fact_deals(deals: DataFrame, rates: DataFrame, accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Deal fact from the raw extracts."""
     return fact_deals_from_clean(clean_deals(deals, rates, accounts, as_of))
 
 
@@ -334,6 +339,7 @@ FACT_EVENT_COLUMNS = (
 
 
 def fact_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Event fact from the raw event log."""
     return facts_from_clean(clean_events(events, aliases)).select(*FACT_EVENT_COLUMNS)
 
 

@@ -140,6 +140,7 @@ def health_distribution(health: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def days_since_core_activity(accts: DataFrame, acct_events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Calendar days from the last core event date to ``as_of`` with a traffic-light status."""
     last = acct_events.where(F.col("is_core_event") == 1).groupBy("account_id").agg(F.max("event_day").alias("last_core_event_date"))
     j = accts.select("account_id").join(last, "account_id", "left")
     days = F.datediff(F.to_date(ts_lit(as_of)), F.col("last_core_event_date")).cast("int")
@@ -313,6 +314,7 @@ def seat_utilisation_rate(accts: DataFrame, seats: DataFrame, by: Sequence[str]
 
 
 def current_users(users: DataFrame) -> DataFrame:
+    """Current CRM users with trimmed ids, cleaned status, admin flag and last-seen time."""
     return latest_batch(users).select(
         clean("user_id").alias("user_id"),
         clean("account_id").alias("account_id"),
@@ -408,6 +410,7 @@ def cohort_retention(accts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def revenue_by_region(deals: DataFrame, geo: DataFrame) -> DataFrame:
+    """Deals and EUR value by sales region (unknown codes as Unknown) and status."""
     g = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_gc"), "sales_region"), bound_by=geo)
     j = deals.join(g, F.col("country_code") == F.col("_gc"), "left").withColumn("sales_region", F.coalesce("sales_region", F.lit("Unknown")))
     return j.groupBy("sales_region", "status").agg(
@@ -431,6 +434,7 @@ def deal_source_attribution(deals: DataFrame, by: Sequence[str] = ("source_syste
 
 
 def recency_distribution(cur_users: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Users and share in each of the five recency bands, zero-filled."""
     b = cur_users.select(recency_band(days_between(F.col("last_seen_at"), ts_lit(as_of))).alias("recency_band"))
     g = b.groupBy("recency_band").agg(F.count(F.lit(1)).alias("_n"))
 
@@ -454,6 +458,7 @@ def usage_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def daily_user_usage(ue: DataFrame) -> DataFrame:
+    """Core, surface and total events per user and day."""
     core = F.col("is_core_event") == 1
     return (
         ue.where(F.col("user_id").isNotNull())

@@ -25,47 +25,57 @@ DEFAULT_RATE_UPDATES = (("GBP", "1.171000", dt.date(2026, 7, 1)), ("USD", "0.921
 
 
 def latest_snapshot_job(spark: SparkSession, tables_dir: str, table: str = "accounts") -> DataFrame:
+    """Rows of the highest batch of a full-reload snapshot (accounts by default)."""
     return cl.latest_batch(Tables(spark, tables_dir).get(table))
 
 
 def clean_geography_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed country lookup: one newest row per upper-cased code."""
     return cl.clean_geography(Tables(spark, tables_dir).geography)
 
 
 def clean_accounts_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Current accounts cleaned, with quality flags, age and trial length."""
     t = Tables(spark, tables_dir)
     return cl.clean_accounts(t.accounts, t.geography, as_of)
 
 
 def clean_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current CRM users cleaned, with role default and orphan, never-seen and unmapped flags."""
     t = Tables(spark, tables_dir)
     return cl.clean_users(t.crm_users, t.accounts)
 
 
 def user_recency_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Days since each current user was last seen and the recency band."""
     return cl.user_recency(Tables(spark, tables_dir).crm_users, as_of)
 
 
 def convert_deal_currency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current deal amounts in EUR at each currency's open rate."""
     t = Tables(spark, tables_dir)
     return cl.convert_currency(t.deals, t.currency_rates)
 
 
 def clean_deals_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Current deals cleaned, with EUR value, date parts, durations and flags."""
     t = Tables(spark, tables_dir)
     return cl.clean_deals(t.deals, t.currency_rates, t.accounts, as_of)
 
 
 def canonicalize_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical event names, categories and core flags by exact alias match."""
     t = Tables(spark, tables_dir)
     return cl.canonicalize_events(t.product_events, t.event_aliases)
 
 
 def drop_test_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log without test traffic."""
     return cl.drop_test_events(Tables(spark, tables_dir).product_events)
 
 
 def fill_event_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with stable surrogate ids where the raw id is missing."""
     return cl.fill_event_ids(Tables(spark, tables_dir).product_events).select(
         "event_id", "id_filled", "event_name", "user_id", "account_id", "event_timestamp", "batch_id"
     )
@@ -79,6 +89,7 @@ def clean_events_job(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 def rate_updates_frame(spark: SparkSession, updates=DEFAULT_RATE_UPDATES) -> DataFrame:
+    """Rate updates as a frame of (currency_code, rate_to_eur, effective_from)."""
     return spark.createDataFrame(
         [(c, r, d) for c, r, d in updates], "currency_code string, rate_to_eur string, effective_from date"
     ).select("currency_code", F.col("rate_to_eur").cast("decimal(12,6)").alias("rate_to_eur"), "effective_from")
@@ -93,33 +104,40 @@ def roll_currency_rates_job(
 
 
 def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed calendar, widened to whole years covering every fact date."""
     t = Tables(spark, tables_dir)
     return dm.dim_date(spark, cover=dm.fact_date_cover(t.product_events, t.deals))
 
 
 def rolling_calendar_job(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Report calendar from two years before to one year after the reference date."""
     return dm.rolling_calendar(spark, as_of, events=Tables(spark, tables_dir).product_events)
 
 
 def period_flags_job(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Rolling-period and to-date flags of each non-test event date."""
     return dm.period_flags(Tables(spark, tables_dir).product_events, as_of)
 
 
 def dim_geography_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geography dimension with the unknown-country row."""
     return dm.dim_geography(Tables(spark, tables_dir).geography)
 
 
 def dim_account_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Account dimension with geography, churn, trial and cohort attributes."""
     t = Tables(spark, tables_dir)
     return dm.dim_account(t.accounts, t.geography, as_of)
 
 
 def dim_user_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """User dimension with the account's segment, channel, country and region."""
     t = Tables(spark, tables_dir)
     return dm.dim_user(t.crm_users, t.accounts, t.geography, as_of)
 
 
 def dim_event_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-type dimension from the alias lookup."""
     return dm.dim_event_type(Tables(spark, tables_dir).event_aliases)
 
 
@@ -140,6 +158,7 @@ def fact_events_job(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 def events_by_dimensions_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Event counts by month, region, segment and feature category."""
     t = Tables(spark, tables_dir)
     return dm.events_by_dimensions(
         dm.fact_events(t.product_events, t.event_aliases),
@@ -207,38 +226,47 @@ class AccountInputs:
 
 
 def event_milestones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account event milestones, feature flags and breadth."""
     return AccountInputs(spark, tables_dir).milestones
 
 
 def first_core_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's first core event by both ranking rules."""
     return ac.first_core_event(AccountInputs(spark, tables_dir).events)
 
 
 def active_users_30d_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct users active in each account in the last 30 days."""
     return AccountInputs(spark, tables_dir, as_of).active
 
 
 def deal_activity_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per-account deal totals, pipeline value and stage age."""
     return AccountInputs(spark, tables_dir, as_of).deals
 
 
 def seat_utilisation_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per-account seats and the share active in 30 days."""
     return AccountInputs(spark, tables_dir, as_of).seats
 
 
 def activation_timing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours to first login and first core event and the activation flags."""
     return AccountInputs(spark, tables_dir).timing
 
 
 def engagement_score_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Engagement score of every current account."""
     return AccountInputs(spark, tables_dir, as_of).scores
 
 
 def health_bands_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Health and activity-risk bands of every current account."""
     return AccountInputs(spark, tables_dir, as_of).health
 
 
 def activation_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest adoption stage of every current account."""
     x = AccountInputs(spark, tables_dir)
     return ac.activation_stage(x.accounts, x.milestones)
 
@@ -264,145 +292,176 @@ def two_signal_activation_job(spark: SparkSession, tables_dir: str, days: int =
 
 
 def trial_activation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of trial accounts activated within 7 days, per segment."""
     x = AccountInputs(spark, tables_dir)
     return kp.trial_activation_rate(x.accounts, x.timing)
 
 
 def time_to_first_core_action_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median hours to the first core event of activated accounts, per segment."""
     x = AccountInputs(spark, tables_dir)
     return kp.time_to_first_core_action(x.accounts, x.timing)
 
 
 def activation_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of trial accounts that performed each activation step."""
     x = AccountInputs(spark, tables_dir)
     return kp.activation_funnel(x.accounts, x.milestones)
 
 
 def weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-login users per account and ISO week."""
     return kp.weekly_active_users(Tables(spark, tables_dir).product_events)
 
 
 def feature_adoption_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Share of active accounts using each feature in the last 30 days."""
     x = AccountInputs(spark, tables_dir, as_of)
     return kp.feature_adoption(x.accounts, x.events, as_of)
 
 
 def health_distribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts, share and mean score per health band."""
     return kp.health_distribution(AccountInputs(spark, tables_dir, as_of).health)
 
 
 def days_since_core_activity_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Days since the last core event date with a traffic-light status."""
     x = AccountInputs(spark, tables_dir, as_of)
     return kp.days_since_core_activity(x.accounts, x.events, as_of)
 
 
 def trial_conversion_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Share of ended trials whose account is active, per channel."""
     return kp.trial_conversion(AccountInputs(spark, tables_dir, as_of).accounts, as_of)
 
 
 def account_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New accounts per month over a gap-free month list, with change on the month before."""
     return kp.account_growth(AccountInputs(spark, tables_dir).accounts)
 
 
 def monthly_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly churn rate over the accounts active at each month start."""
     x = AccountInputs(spark, tables_dir)
     return kp.monthly_churn(x.accounts, x.t.product_events)
 
 
 def win_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Won over decided deals, per pipeline."""
     return kp.win_rate(kp.current_deals(Tables(spark, tables_dir).deals))
 
 
 def average_deal_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean EUR value of valued won deals, per pipeline."""
     t = Tables(spark, tables_dir)
     return kp.average_deal_value(kp.current_deals(t.deals, t.currency_rates))
 
 
 def deal_velocity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean days to close of decided deals, per pipeline."""
     return kp.deal_velocity(kp.current_deals(Tables(spark, tables_dir).deals))
 
 
 def open_deal_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EUR value of open deals by current stage."""
     t = Tables(spark, tables_dir)
     return kp.open_deal_value(kp.current_deals(t.deals, t.currency_rates))
 
 
 def seat_utilisation_rate_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Active users over provisioned seats, per segment."""
     x = AccountInputs(spark, tables_dir, as_of)
     return kp.seat_utilisation_rate(x.accounts, x.seats)
 
 
 def invite_acceptance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of provisioned users who are active, per segment."""
     x = AccountInputs(spark, tables_dir)
     return kp.invite_acceptance(kp.current_users(x.t.crm_users), x.accounts)
 
 
 def multi_feature_adoption_job(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Accounts using at least n features, per segment."""
     x = AccountInputs(spark, tables_dir)
     return kp.multi_feature_adoption(x.accounts, x.milestones, n)
 
 
 def stage_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of deals advancing from each pipeline stage to the next."""
     return kp.stage_conversion(kp.current_deals(Tables(spark, tables_dir).deals))
 
 
 def platform_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, users and event share per platform."""
     return kp.platform_split(Tables(spark, tables_dir).product_events)
 
 
 def admin_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of admins using pipeline and automation features."""
     t = Tables(spark, tables_dir)
     return kp.admin_engagement(kp.current_users(t.crm_users), t.product_events, t.event_aliases)
 
 
 def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each creation cohort active in each later week."""
     x = AccountInputs(spark, tables_dir)
     return kp.cohort_retention(x.accounts, x.t.product_events)
 
 
 def revenue_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EUR deal value by sales region and status."""
     t = Tables(spark, tables_dir)
     return kp.revenue_by_region(kp.current_deals(t.deals, t.currency_rates), t.geography)
 
 
 def deal_source_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate and mean won value per deal source."""
     t = Tables(spark, tables_dir)
     return kp.deal_source_attribution(kp.current_deals(t.deals, t.currency_rates))
 
 
 def recency_distribution_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Users and share per recency band."""
     return kp.recency_distribution(kp.current_users(Tables(spark, tables_dir).crm_users), as_of)
 
 
 def daily_user_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core and surface events per user and day."""
     t = Tables(spark, tables_dir)
     return kp.daily_user_usage(kp.usage_events(t.product_events, t.event_aliases))
 
 
 def weekly_account_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, active and value users per account and ISO week."""
     t = Tables(spark, tables_dir)
     return kp.weekly_account_usage(kp.usage_events(t.product_events, t.event_aliases))
 
 
 def churn_risk_ranking_job(spark: SparkSession, tables_dir: str, k: int = 20, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The k most at-risk accounts that have not churned."""
     x = AccountInputs(spark, tables_dir, as_of)
     return kp.churn_risk_ranking(x.health, x.milestones, k, as_of)
 
 
 def account_summary_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Accounts, active accounts and users per region."""
     t = Tables(spark, tables_dir)
     return kp.account_summary(dm.dim_account(t.accounts, t.geography, as_of), kp.current_users(t.crm_users))
 
 
 def approx_weekly_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated weekly active users per account, for very large logs."""
     return apx.approx_weekly_active_users(Tables(spark, tables_dir).product_events)
 
 
 def approx_daily_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and estimated daily active users and accounts."""
     return apx.approx_daily_active_users(Tables(spark, tables_dir).product_events)
 
 
 def approx_median_time_to_core_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median hours to the first core event, per segment."""
     x = AccountInputs(spark, tables_dir)
     return apx.approx_median_time_to_core(x.accounts, x.timing)
 

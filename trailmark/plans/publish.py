@@ -88,6 +88,7 @@ def publish(
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
+    """The latest published version under ``root``, or None before the first publish."""
     try:
         log = spark.read.parquet(_log_path(root))
     except Exception:
@@ -97,6 +98,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """One table of a published version (the current one by default)."""
     version = version or current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
@@ -104,6 +106,7 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
 
 
 def published_tables(spark: SparkSession, root: str, version: str) -> list[str]:
+    """Names of the tables a version published."""
     row = spark.read.parquet(_log_path(root)).where(F.col("version") == version).select("tables").first()
     return row[0].split(",") if row and row[0] else []
 

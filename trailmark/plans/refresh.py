@@ -89,6 +89,7 @@ def clean_layer_steps(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF):
 def refresh_clean_layer_job(
     spark: SparkSession, tables_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Rebuild the five clean tables in dependency order and publish them together."""
     root = root or new_work_dir(spark, "clean-layer")
     version = publish(
         spark, root, clean_layer_steps(Tables(spark, tables_dir), as_of), partition_by={"clean_events": ["event_year_month"]}
@@ -233,6 +234,7 @@ def read_fact_batches(spark: SparkSession, target: str) -> DataFrame:
 def incremental_fact_events_job(
     spark: SparkSession, tables_dir: str, batch_ids: Sequence[int] | None = None, target: str | None = None
 ) -> DataFrame:
+    """Load the named batches (default all) into the batch-partitioned event fact and return it."""
     t = Tables(spark, tables_dir)
     target = target or f"{new_work_dir(spark, 'fact-events')}/fact_events"
     load_fact_batches(t.product_events, t.event_aliases, target, batch_ids)

@@ -19,6 +19,7 @@ def _prefix(name: str) -> str:
 
 
 def load(name: str) -> str:
+    """The full SQL of one twin, with its shared prefixes."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- with:"):
@@ -29,4 +30,5 @@ def load(name: str) -> str:
 
 
 def sql_twins() -> dict[str, str]:
+    """Every twin, keyed by query name."""
     return {p.stem: load(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

@@ -27,6 +27,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "trailmark") -> SparkSession:
+    """A session with the recommended settings (the web UI off)."""
     b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
     b = b.config("spark.ui.showConsoleProgress", "false")
     b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

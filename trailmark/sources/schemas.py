@@ -47,4 +47,5 @@ KYC_TABLES = ("kyc_users", "kyc_devices", "kyc_network", "kyc_sessions", "kyc_ev
 
 
 def schema(name: str) -> StructType:
+    """The declared schema of a raw table."""
     return StructType.fromDDL(DDL[name])

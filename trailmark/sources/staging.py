@@ -29,6 +29,7 @@ def stamp_lineage(df: DataFrame, batch_id: int, source_file: str, loaded_at: dt.
 
 
 def quarantine_reason():
+    """Why a row cannot be staged, or null when it can."""
     return (
         F.when(F.col("batch_id").isNull() & F.col("loaded_at").isNull(), "missing batch_id and loaded_at")
         .when(F.col("batch_id").isNull(), "missing batch_id")

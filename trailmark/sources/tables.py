@@ -20,10 +20,12 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of one table in a data folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of a data folder with its declared schema."""
     return read_source(spark, table_path(tables_dir, name), name)
 
 

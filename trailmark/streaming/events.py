@@ -70,6 +70,7 @@ def append_events(
 
 
 def read_event_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The event store with its declared column order and types."""
     s = schema("product_events")
     return spark.read.schema(s).parquet(store_dir).select(*s.fieldNames())
 
@@ -101,6 +102,7 @@ def stream_clean_events(
 
 
 def read_clean_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean event table kept by the stream."""
     return spark.read.parquet(out_dir).select(*CLEAN_STREAM_COLUMNS)
 
 
@@ -137,6 +139,7 @@ def stream_weekly_active_users(
 
 
 def read_weekly_active_users(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Weekly active users per account, summed from the per-batch counts."""
     return (
         spark.read.parquet(out_dir)
         .groupBy("account_id", "iso_week")
