@@ -45,7 +45,8 @@ def account_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
     Only the columns the account measures use are kept, so the scan reads
     just those.
     """
-    e = drop_test_events(events).select(
+    # A null raw id stays null after trimming, so this pre-filter reaches the scan.
+    e = drop_test_events(events).where(F.col("account_id").isNotNull()).select(
         clean("account_id").alias("account_id"),
         clean("user_id").alias("user_id"),
         "event_name",
@@ -93,7 +94,7 @@ def first_core_event(acct_events: DataFrame) -> DataFrame:
 
 def active_users(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Distinct users per account with an event on or after date(as_of - days); no upper limit."""
-    e = drop_test_events(events).select(
+    e = drop_test_events(events).where(F.col("account_id").isNotNull() & F.col("user_id").isNotNull()).select(
         clean("account_id").alias("account_id"),
         clean("user_id").alias("user_id"),
         event_day(F.col("event_date"), F.col("event_timestamp")).alias("event_day"),
@@ -390,7 +391,7 @@ def two_signal_activation(
     a = latest_batch(accounts).select(clean("account_id").alias("account_id"), F.to_date("created_at").alias("created_date"))
     ev = (
         drop_test_events(events)
-        .where(clean("deal_id").isNotNull())
+        .where(F.col("deal_id").isNotNull() & F.col("account_id").isNotNull() & clean("deal_id").isNotNull())
         .select(clean("account_id").alias("account_id"), event_day(F.col("event_date"), F.col("event_timestamp")).alias("d"))
         .where(F.col("account_id").isNotNull() & F.col("d").isNotNull())
         .groupBy("account_id", "d")

@@ -271,8 +271,12 @@ def canonicalize_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def drop_test_events(events: DataFrame) -> DataFrame:
-    """Keep rows whose test flag is 0 or null."""
-    return events.where(F.coalesce(F.col("is_test_event"), F.lit(0)) == 0)
+    """Keep rows whose test flag is 0 or null.
+
+    Written as ``flag IS NULL OR flag = 0`` so the predicate is pushed into the
+    Parquet scan.
+    """
+    return events.where(F.col("is_test_event").isNull() | (F.col("is_test_event") == 0))
 
 
 def _content_key(df: DataFrame) -> Column:

@@ -85,7 +85,7 @@ def activation_funnel(accts: DataFrame, milestones: DataFrame) -> DataFrame:
 def non_login_user_events(events: DataFrame) -> DataFrame:
     """Non-test events with trimmed account, user, event day and ISO week; logins removed."""
     day = event_day(F.col("event_date"), F.col("event_timestamp"))
-    e = drop_test_events(events).select(
+    e = drop_test_events(events).where(F.col("account_id").isNotNull() & F.col("user_id").isNotNull()).select(
         clean("account_id").alias("account_id"),
         clean("user_id").alias("user_id"),
         day.alias("event_day"),
@@ -388,6 +388,7 @@ def cohort_retention(accts: DataFrame, events: DataFrame) -> DataFrame:
     """Share of each creation cohort active in each later week. Choice: week = floor(days since creation / 7)."""
     days = (
         drop_test_events(events)
+        .where(F.col("account_id").isNotNull())
         .select(clean("account_id").alias("account_id"), event_day(F.col("event_date"), F.col("event_timestamp")).alias("d"))
         .where(F.col("account_id").isNotNull() & F.col("d").isNotNull())
         .distinct()
