@@ -97,7 +97,7 @@ def test_replace_table_keeps_order_and_types(spark):
 def test_monitor_append_skips_known_batches(spark):
     path = f"{scratch()}/monitor"
     first = spark.createDataFrame([(1, 10), (2, 20)], "batch_id bigint, rows bigint")
-    append_new_keys(first, path, ["batch_id"])
+    append_new_keys(first, path, ["batch_id"], exists=False)
     both = spark.createDataFrame([(1, 99), (2, 20), (3, 30)], "batch_id bigint, rows bigint")
     out = append_new_keys(both, path, ["batch_id"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, 10), (2, 20), (3, 30)]

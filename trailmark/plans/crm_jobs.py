@@ -470,4 +470,4 @@ def quality_monitor_job(spark: SparkSession, tables_dir: str, monitor_path: str
     """Append one monitor row per event batch not yet monitored; return the whole monitor table."""
     t = Tables(spark, tables_dir)
     path = monitor_path or f"{new_work_dir(spark, 'quality-monitor')}/quality_monitor"
-    return append_new_keys(dq.quality_monitor(t.product_events, t.event_aliases), path, ["batch_id"])
+    return append_new_keys(dq.quality_monitor(t.product_events, t.event_aliases), path, ["batch_id"], exists=monitor_path is not None)

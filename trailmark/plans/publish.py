@@ -1,7 +1,7 @@
 """Publishing a set of tables together.
 
 Each run writes every table to a new version folder under the root. Only
-when all writes succeed is one row appended to the root's ``_published``
+when all writes succeed is one row appended to the root's ``publish_log``
 log, so readers either see the whole new version or the previous one; a
 failure names the step and leaves the published version unchanged. Nothing
 is deleted.
@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,7 @@ class RefreshError(RuntimeError):
 
 
 def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_published"
+    return f"{root.rstrip('/')}/publish_log"
 
 
 class Publication:
@@ -38,6 +38,7 @@ class Publication:
         self.root = root.rstrip("/")
         self.version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         self.names: list[str] = []
+        self.rows: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{self.version}/{name}"
@@ -50,7 +51,10 @@ class Publication:
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         try:
-            w = build().write.mode("errorifexists")
+            # The row count is observed while the table is written, so the
+            # summary needs no second scan.
+            obs = Observation(f"rows_{name}_{self.version}")
+            w = build().observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(self.path(name))
@@ -59,10 +63,17 @@ class Publication:
         except Exception as exc:
             raise RefreshError(f"refresh step '{name}' failed: {exc}") from exc
         self.names.append(name)
+        self.rows[name] = int(obs.get["rows"])
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def summary(self) -> DataFrame:
+        """(table_name, rows, version) of every table written in this version."""
+        return self.spark.createDataFrame(
+            [(n, self.rows[n], self.version) for n in self.names], "table_name string, rows bigint, version string"
+        )
+
     def commit(self) -> str:
         self.spark.createDataFrame(
             [(self.version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(self.names))],
@@ -79,12 +90,24 @@ def publish(
     checks: Mapping[str, Callable[[DataFrame], None]] | None = None,
 ) -> str:
     """Build and write each named table in order, then publish them as one version."""
+    return publish_tables(spark, root, steps, partition_by, checks).version
+
+
+def publish_tables(
+    spark: SparkSession,
+    root: str,
+    steps: Sequence[tuple[str, Callable[[], DataFrame]]],
+    partition_by: Mapping[str, Sequence[str]] | None = None,
+    checks: Mapping[str, Callable[[DataFrame], None]] | None = None,
+) -> Publication:
+    """As ``publish``, returning the committed publication (version and row counts)."""
     pub = Publication(spark, root)
     partition_by = partition_by or {}
     checks = checks or {}
     for name, build in steps:
         pub.write(name, build, partition_by.get(name), checks.get(name))
-    return pub.commit()
+    pub.commit()
+    return pub
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -132,17 +155,14 @@ def replace_table(
     return back.select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
 
-def append_new_keys(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def append_new_keys(df: DataFrame, path: str, keys: Sequence[str], exists: bool = True) -> DataFrame:
     """Append the rows whose keys are not yet in the table at ``path``; return the whole table.
 
     Keys compare null-safely, so rerunning with the same input appends nothing.
+    Pass ``exists=False`` for a path this run has just chosen.
     """
     spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path)
-        existing.schema
-    except Exception:
-        existing = None
+    existing = spark.read.parquet(path) if exists else None
     new = df
     if existing is not None:
         cond = None

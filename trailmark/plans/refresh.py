@@ -25,27 +25,13 @@ from trailmark.operators import quality as dq
 from trailmark.operators import segments as sg
 from trailmark.functions.lookup import bounded_broadcast
 from trailmark.plans.crm_jobs import one_row_per_account
-from trailmark.plans.publish import Publication, current_version, publish, published_tables, read_published
+from trailmark.plans.publish import Publication, current_version, publish_tables, read_published
 from trailmark.session import new_work_dir
 from trailmark.sources.schemas import CRM_SNAPSHOTS, KYC_TABLES, STAGED_TABLES
 from trailmark.sources.staging import append_load_log, read_staged, stage_extract
 from trailmark.sources.tables import Tables
 
 
-def _summary(spark: SparkSession, root: str, version: str) -> DataFrame:
-    """Rows of every table of a published version, counted from the written files."""
-    parts = [
-        read_published(spark, root, name, version).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows", F.lit(version).alias("version")
-        )
-        for name in published_tables(spark, root, version)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def stage_crm_extract_job(spark: SparkSession, tables_dir: str, table: str = "accounts", out_dir: str | None = None) -> DataFrame:
     """Stage a full-reload extract by batch; a rerun replaces only the batches it carries."""
     if table not in CRM_SNAPSHOTS:
@@ -91,10 +77,10 @@ def refresh_clean_layer_job(
 ) -> DataFrame:
     """Rebuild the five clean tables in dependency order and publish them together."""
     root = root or new_work_dir(spark, "clean-layer")
-    version = publish(
+    pub = publish_tables(
         spark, root, clean_layer_steps(Tables(spark, tables_dir), as_of), partition_by={"clean_events": ["event_year_month"]}
     )
-    return _summary(spark, root, version)
+    return pub.summary()
 
 
 def clean_inputs_from_raw(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, Callable[[], DataFrame]]:
@@ -158,9 +144,9 @@ def seed_once(spark: SparkSession, root: str, t: Tables) -> None:
         "dim_event_type": lambda: dm.dim_event_type(t.event_aliases),
     }
     for name, build in seeds.items():
-        path = f"{root.rstrip('/')}/seed/{name}"
-        if not _exists(spark, path):
-            build().write.mode("errorifexists").parquet(path)
+        # Save mode "ignore" skips the write, and the plan behind it, when the
+        # seed already exists, so no existence probe is needed.
+        build().write.mode("ignore").parquet(f"{root.rstrip('/')}/seed/{name}")
 
 
 def refresh_marts_job(
@@ -180,14 +166,14 @@ def refresh_marts_job(
     t = Tables(spark, tables_dir)
     seed_once(spark, root, t)
     clean = clean_inputs_from_published(spark, clean_root) if clean_root else clean_inputs_from_raw(t, as_of)
-    version = publish(
+    pub = publish_tables(
         spark,
         root,
         mart_steps(clean, as_of),
         partition_by={"fact_events": ["event_year_month"]},
         checks={"fact_account_activation": one_row_per_account},
     )
-    return _summary(spark, root, version)
+    return pub.summary()
 
 
 def nightly_refresh_job(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -278,5 +264,5 @@ def kyc_funnel_report_job(spark: SparkSession, tables_dir: str, root: str | None
         ),
     )
     pub.write("drop_rate_by_segment", lambda: sg.drop_rate_by_segment(last, flags, network))
-    version = pub.commit()
-    return _summary(spark, root, version)
+    pub.commit()
+    return pub.summary()
