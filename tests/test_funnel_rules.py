@@ -169,3 +169,19 @@ def test_bypassers(spark):
     assert (row.succeeded_from, row.reached_to, row.bypassers) == (1, 2, 1)
     j = fn.user_journeys(ev).collect()
     assert [(r.user_id, r.seq, r.event_id) for r in j] == [("a", 1, 1), ("a", 2, 2)]
+
+
+def test_journey_numbering_spans_partitions(spark):
+    # One bypasser with many events over several sessions, spread over many partitions.
+    rows = [(1, "hot", "s0", "start_kyc", "fail")]
+    eid = 1
+    for s in range(6):
+        for k in range(40):
+            eid += 1
+            rows.append((eid, "hot", f"s{s}", "phone_verification", "success"))
+    rows.append((eid + 1, "hot", None, "face_match", "success"))
+    ev = events(spark, rows).repartition(7)
+    got = sorted((r.seq, r.session_id or "~", r.event_id) for r in fn.user_journeys(ev).collect())
+    want = sorted(rows, key=lambda r: ((r[2] is None), r[2] or "", r[0]))
+    assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+    assert [g[2] for g in got] == [w[0] for w in want]
