@@ -10,13 +10,12 @@ the two share a key. Sharing a key makes a pair a candidate only: whether it is
 linked is decided on the full sets.
 
 Nodes with a common key form a bucket, which may be huge, so its pairs are never
-listed. All members are compared with one centre, and those linked to it need
-no links among themselves. What remains is a member x that the centre is not
-linked to. Let x differ from the centre in a set of shingles, and y likewise: if
-these two sets have nothing in common, y is at least as far from x as the centre
-is. So x can only be linked with members that share such a difference, and the
-differences become the keys of the next, much smaller buckets. Members too far
-from the centre to list their differences meet again in a bucket of their own.
+listed. All members are compared with one centre, the member with the most copies
+and companions, and those linked to it need no links among themselves. Links
+between members that are still apart are found by their prefixes: the shingles
+of every member are put in one order, first those that the centre lacks, and two
+sets as alike as asked must share one of their first few, early enough. Members
+of a group differ from its centre in shingles of their own, so few pairs do.
 
 Null, empty and blank texts have no shingles and are linked with nothing. A text
 shorter than a shingle is one shingle. Rows without doc_id take part, but never
@@ -27,7 +26,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -37,11 +35,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from trailmark.llm.components import connected_components
-from trailmark.llm.texts import read_table, spaced_words, text_struct, text_value
+from trailmark.llm.texts import read_table, spaced_words, text_struct
 from trailmark.session import shared_root
 
-LIST_PAIRS_UP_TO = 16  # members of a follow-up bucket whose pairs are all compared at once
-
 
 @dataclass(frozen=True)
 class Likeness:
@@ -102,87 +98,63 @@ def _masked_keys(like: Likeness) -> Column:
     return keys("signature")
 
 
-def _apart() -> Column:
-    """Number of bytes in which two signatures differ."""
-
-    @F.pandas_udf("int")
-    def apart(a: pd.Series, b: pd.Series) -> pd.Series:
-        if not len(a):
-            return pd.Series([], dtype="int32")
-        one, other = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (a, b))
-        return pd.Series((one != other).sum(axis=1).astype(np.int32))
-
-    return apart("signature", "centre_signature")
-
-
 def _compared(like: Likeness) -> Column:
-    """Whether two texts are linked, the percentage they share, and the shingles that only one of them has."""
+    """Whether a text is linked to a centre, the size of its set, and the first shingles in the centre's order.
 
-    @F.pandas_udf("linked boolean, shared double, differences array<long>")
+    A set that shares none of these with another one, in the same order, is not linked to it.
+    """
+
+    @F.pandas_udf("linked boolean, size long, prefix array<long>")
     def compare(texts: pd.Series, centres: pd.Series) -> pd.DataFrame:
         rows, of, centre = [], None, None
         for text, other in zip(texts, centres, strict=True):
             if other != of:
                 of, centre = other, like.shingles(other)
             mine = like.shingles(text)
-            apart = np.setxor1d(mine, centre, assume_unique=True)
-            every = (len(mine) + len(centre) + len(apart)) // 2
-            both = every - len(apart)
-            rows.append((100 * both >= like.percent * every, 100 * both / every, apart.view(np.int64)))
-        return pd.DataFrame(rows, columns=["linked", "shared", "differences"])
+            common = np.isin(mine, centre, assume_unique=True)
+            both, size = int(common.sum()), len(mine)
+            prefix = np.concatenate([mine[~common], mine[common]])[: size - -(-like.percent * size // 100) + 1]
+            rows.append((100 * both >= like.percent * (size + len(centre) - both), size, prefix.view(np.int64)))
+        return pd.DataFrame(rows, columns=["linked", "size", "prefix"])
 
     return compare("text", "centre_text")
 
 
+def _stars(nodes: DataFrame, like: Likeness) -> DataFrame:
+    """(node, centre) for the centre of every bucket that a node is in."""
+    # Smaller sets are linked only if they are equal.
+    keyed = nodes.filter(F.col("n_shingles") * (100 - like.percent) >= like.percent).select(F.explode(_masked_keys(like)).alias("key"), "node", "copies")
+    shared = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "key").checkpoint()
+    companions = shared.groupBy("node").agg(F.sum("members").alias("companions"))
+    ranked = shared.join(companions, "node").select("key", "node", F.struct("copies", "companions", (-F.col("node")).alias("minus")).alias("rank"))
+    centres = ranked.groupBy("key").agg((-F.max("rank")["minus"]).alias("centre"))
+    return ranked.join(centres, "key").filter("node <> centre").select("node", "centre").distinct().checkpoint()
+
+
 def _links(nodes: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
-    """Links (a, b) between nodes that connect every two nodes which a chain of linked texts connects."""
-    size = like.chunks * like.chunk_size
-    allowed = 100 - like.percent
-    # Pairs whose signatures differ this much share less than half; others are compared on their full sets.
-    far = size * 5 // 8
-    about = nodes.select("node", "copies", "signature", "doc_id", "text_key")
-    node_text = about.join(texts, ["doc_id", "text_key"]).select("node", "text")
-    buckets = nodes.filter(F.col("n_shingles") * allowed >= like.percent).select(
-        F.explode(_masked_keys(like)).alias("key"), "node", "copies", F.lit(True).alias("open")
-    )
-    found, first = [], True
-    while True:
-        # The centre: not yet linked here if there is such a node, with many copies, then the first.
-        rank = F.struct("open", "copies", (-F.col("node")).alias("minus"))
-        sizes = buckets.groupBy("key").agg(F.count("*").alias("members"), F.max(rank).alias("top")).filter("members > 1 and top.open")
-        members = buckets.join(sizes, "key").select("key", "node", "copies", "open", "members", (-F.col("top.minus")).alias("centre"))
-        if not first:
-            members = members.checkpoint()
-            if members.isEmpty():
-                break
-            listed = members.filter(F.col("members") <= LIST_PAIRS_UP_TO)
-            other = listed.select("key", F.col("node").alias("centre"), F.col("open").alias("other_open"))
-            pairs = listed.drop("centre").join(other, "key").filter("node > centre and (open or other_open)").select("node", "centre")
-            starred = members.filter(F.col("members") > LIST_PAIRS_UP_TO)
-        else:
-            starred = members = members.filter("node <> centre").select("key", "node", "copies", "centre").checkpoint()
-            pairs = None
-        stars = starred.filter("node <> centre")
-        met = stars.select("node", "centre")
-        met = (met if pairs is None else met.unionAll(pairs)).distinct()
-        centres = about.select(F.col("node").alias("centre"), F.col("signature").alias("centre_signature"))
-        met = met.join(about.select("node", "signature"), "node").join(centres, "centre").withColumn("apart", _apart())
-        close = met.filter(F.col("apart") <= far).select("node", "centre")
-        centre_text = node_text.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
-        compared = (
-            close.join(node_text, "node").join(centre_text, "centre").sortWithinPartitions("centre").select("node", "centre", _compared(like).alias("is")).select("node", "centre", "is.*").checkpoint()
-        )
-        found.append(compared.filter("linked").select(F.col("node").alias("a"), F.col("centre").alias("b")))
-        first = False
-        # What the comparisons with a centre leave open.
-        judged = stars.select("centre", "node").distinct().join(compared, ["centre", "node"], "left")
-        unlinked = compared.filter("not linked").join(stars.select("centre").distinct(), "centre", "left_semi").select("centre").distinct()
-        differing = judged.join(unlinked, "centre", "left_semi").select("centre", "node", (~F.col("linked")).alias("open"), F.explode("differences").alias("difference"))
-        differing = differing.select(F.xxhash64("centre", "difference").alias("key"), "node", "open")
-        apart = judged.filter(F.coalesce("shared", F.lit(0.0)) < 50 + allowed).select("centre", "node")
-        apart = stars.join(apart, ["centre", "node"]).select(F.xxhash64("centre", "key").alias("key"), "node", F.lit(True).alias("open"))
-        buckets = differing.unionAll(apart).distinct().join(about.select("node", "copies"), "node").select("key", "node", "copies", "open")
-    return reduce(DataFrame.unionAll, found)
+    """Links (a, b) that connect every two nodes which a chain of linked texts connects."""
+    stars = _stars(nodes, like)
+    needed = stars.select("node").unionAll(stars.select("centre")).distinct()
+    node_text = nodes.join(needed, "node").select("node", "doc_id", "text_key").join(texts, ["doc_id", "text_key"]).select("node", "text").checkpoint()
+    centre_text = node_text.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(node_text, "node").join(centre_text, "centre").sortWithinPartitions("centre")
+        return both.select("node", "centre", _compared(like).alias("is")).select("node", "centre", "is.*").checkpoint()
+
+    def linked(compared: DataFrame) -> DataFrame:
+        return compared.filter("linked").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+
+    compared = compare(stars)
+    roots = connected_components(linked(compared))
+    rooted = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parted = rooted.groupBy("centre").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("centre")
+    first = rooted.join(parted, "centre").select("centre", "node", "root", "size", F.posexplode("prefix").alias("at", "shingle"))
+    other = first.select("centre", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "at")))
+    # All that two sets can share once the first common shingle is known.
+    enough = f"{100 + like.percent} * least(size - at, other_size - other_at) >= {like.percent} * (size + other_size)"
+    rest = first.join(other, ["centre", "shingle"]).filter(f"root < other_root and {enough}").select("node", F.col("other_node").alias("centre")).distinct()
+    return linked(compared).unionAll(linked(compare(rest)))
 
 
 def near_copy_groups(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
