@@ -36,7 +36,7 @@ METRICS = (
 )
 
 
-def _metrics(text: str | None) -> tuple[int, ...]:
+def measure_text(text: str | None) -> tuple[int, ...]:
     words = spaced_words(text)
     if not words:
         return (0, 0, sum(map((text or "").count, SYMBOLS[1:-1])), 0, 0, 0, 0, 0)
@@ -64,7 +64,7 @@ def _metrics(text: str | None) -> tuple[int, ...]:
 
 def text_metrics() -> Column:
     """The measures that the rules look at, over whole texts."""
-    return text_struct(_metrics, METRICS)
+    return text_struct(measure_text, METRICS)
 
 
 @dataclass(frozen=True)
