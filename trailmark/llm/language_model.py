@@ -34,6 +34,7 @@ from trailmark.session import shared_root
 
 START, END = xxh3_64_intdigest(b" "), xxh3_64_intdigest(b"")  # no word is hashed to these
 PAIR_WEIGHT = 0.6
+LEAST_PAIRS = 3
 PIECE_ENTRIES = 500_000
 BLOCK_BYTES = 400 << 20
 TEXTS_AT_ONCE = 500
@@ -52,17 +53,20 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return hashed, before, np.array(begins, dtype=np.int64)
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """(word, before, n) over all texts. Tasks add up what they have before anything is shuffled."""
+def count_words(texts: DataFrame, with_before: bool = False) -> DataFrame:
+    """(word, n) over all texts, or (word, before, n). Tasks add up what they have before anything is shuffled."""
+    keys = ["word", "before"] if with_before else ["word"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 4 * TEXTS_AT_ONCE):
                 word, before, _ = tokens(list(batch["text"][i : i + 4 * TEXTS_AT_ONCE]))
-                _, at, n = np.unique(word * np.uint64(0x9E3779B97F4A7C15) + before, return_index=True, return_counts=True)
-                yield pd.DataFrame({"word": word[at].view(np.int64), "before": before[at].view(np.int64), "n": n})
+                same = word * np.uint64(0x9E3779B97F4A7C15) + before if with_before else word
+                _, at, n = np.unique(same, return_index=True, return_counts=True)
+                found = {"word": word[at].view(np.int64), "before": before[at].view(np.int64), "n": n}
+                yield pd.DataFrame({k: found[k] for k in (*keys, "n")})
 
-    return texts.select("text").mapInPandas(count, "word long, before long, n long").groupBy("word", "before").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInPandas(count, ", ".join(f"{k} long" for k in (*keys, "n"))).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def child_pointers(children: np.ndarray) -> bytes:
@@ -170,31 +174,31 @@ class Trie:
         found = successor(pair_low, begin, end, wanted)
         hit = found < end
         hit[hit] = pair_low[found[hit]] == wanted[hit]
-        after[places[hit]] = self.table[codes[found[hit]]]
+        at_pair = places[hit]
+        after[at_pair] = np.log10(PAIR_WEIGHT * 10 ** self.table[codes[found[hit]]] + 10 ** after[at_pair])
         return known, np.where(mine, alone, 0), np.where(mine, after, 0)
 
 
 def train(texts: DataFrame) -> Iterator[Trie]:
     """Tries of bounded size that together hold the model of all ``texts``."""
     shared_root(texts.sparkSession)
-    pairs = count_pairs(texts).checkpoint()
-    words = pairs.groupBy("word").agg(F.sum("n").alias("count")).checkpoint()
+    words = count_words(texts).withColumnRenamed("n", "count").checkpoint()
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    repeated = pairs.filter("n > 1")
+    # Most pairs are rare. They are dropped before anything is written.
+    repeated = count_words(texts, with_before=True).filter(F.col("n") >= LEAST_PAIRS).checkpoint()
     size = distinct + repeated.count()
     piece_bits = max(size // PIECE_ENTRIES, 1).bit_length()
     bits = min(max(distinct.bit_length(), piece_bits), 32)
     buckets = 1 << (bits - piece_bits)
-    # One byte holds the probability: 256 even steps of its logarithm, from the rarest possible to one.
-    floor = math.log10(0.5 / (total + 0.5 * (distinct + 1)))
+    # One byte holds the share of the word before that the pair makes up: 256 even steps of its logarithm.
+    floor = -math.log10(total + 1)
     table = np.linspace(floor, 0, 256)
     before = words.select(F.col("word").alias("before"), F.col("count").alias("before_count"))
-    n_texts = pairs.filter(F.col("before") == int(np.uint64(START).astype(np.int64))).agg(F.sum("n")).first()[0] or 0
-    begin = F.lit(n_texts)
-    found = repeated.join(words, "word").join(before, "before", "left")
-    chance = PAIR_WEIGHT * F.col("n") / F.coalesce("before_count", begin) + (1 - PAIR_WEIGHT) * (F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))
-    code = F.least(F.lit(255), F.round((F.log10(chance) - floor) / -floor * 255)).cast("int")
-    entries = found.select("word", "before", F.lit(0).cast("long").alias("count"), code.alias("code")).unionAll(
+    # Every text has one end mark, so this is how often a text begins.
+    begin = F.lit(words.filter(F.col("word") == int(np.uint64(END).astype(np.int64))).agg(F.sum("count")).first()[0] or 1)
+    share = F.col("n") / F.coalesce("before_count", begin)
+    code = F.least(F.lit(255), F.round((F.log10(share) - floor) / -floor * 255)).cast("int")
+    entries = repeated.join(before, "before", "left").select("word", "before", F.lit(0).cast("long").alias("count"), code.alias("code")).unionAll(
         words.select("word", F.lit(0).cast("long"), "count", F.lit(-1))
     )
     piece = F.shiftrightunsigned("word", 64 - piece_bits)
