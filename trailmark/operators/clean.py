@@ -362,8 +362,8 @@ def roll_rates(rates: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge new rates into the effective-dated history.
 
     ``updates`` has (currency_code, rate_to_eur, effective_from). Each update
-    adds an open row unless that (currency, effective_from) row already exists,
-    and closes the currency's open rows that began before it at the earliest
+    adds an open row, or corrects the rate of the row that its currency has for
+    that date, and closes the currency's open rows that began before it at the earliest
     later update. Applying the same updates again changes nothing.
     """
     hist = rates.select("currency_code", "rate_to_eur", "effective_from", "effective_to", "notes").distinct()
@@ -379,6 +379,12 @@ def roll_rates(rates: DataFrame, updates: DataFrame) -> DataFrame:
         F.lit(None).cast("date").alias("effective_to"),
         F.lit(None).cast("string").alias("notes"),
     )
+    fixed = upd.groupBy("currency_code", "effective_from").agg(F.max("rate_to_eur").alias("_rate"))
+    hist = (
+        hist.join(fixed, ["currency_code", "effective_from"], "left")
+        .withColumn("rate_to_eur", F.coalesce("_rate", "rate_to_eur"))
+        .select("currency_code", "rate_to_eur", "effective_from", "effective_to", "notes")
+    )
     merged = hist.unionByName(new_rows)
     keys = bounded_broadcast(upd.select("currency_code", F.col("effective_from").alias("_upd_from")), bound_by=updates)
     closing = (

@@ -200,33 +200,23 @@ def user_journeys(
 ) -> DataFrame:
     """Full ordered event history of the n smallest-id bypassers of a step pair.
 
-    ``seq`` numbers each user's events by (session_id, event_id) without a
-    window over the whole user: the events are range-partitioned on that
-    order, so a user with a huge history spans many tasks; rows are numbered
-    inside each partition and shifted by the user's row counts in earlier
-    partitions, taken from a small (partition, user) count table.
+    ``seq`` numbers each user's events by (session_id, event_id), events without
+    a session last: events are numbered within their session, after all events
+    of the user's earlier sessions.
     """
     sample = bypasser_users(events, from_step, to_step, steps).orderBy("user_id").limit(n)
     ev = unique_events(events).join(F.broadcast(sample), "user_id", "left_semi")
-    order = [F.col("user_id"), F.col("session_id").asc_nulls_last(), F.col("event_id")]
-    ranged = ev.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = F.row_number().over(
-        Window.partitionBy("_part", "user_id").orderBy(F.col("session_id").asc_nulls_last(), F.col("event_id"))
+    sessions = ev.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("user_id").orderBy(F.col("session_id").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = sessions.select(
+        F.col("user_id").alias("_user"), F.col("session_id").alias("_session"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    counts = ranged.groupBy("_part", "user_id").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("user_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "user_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("user_id", "session_id").orderBy("event_id"))
     return (
-        ranged.withColumn("_local", local)
-        .join(offsets, ["_part", "user_id"])
-        .select(
-            "user_id",
-            (F.col("_offset") + F.col("_local")).cast("int").alias("seq"),
-            "session_id",
-            "event_id",
-            "kyc_step",
-            "status",
-        )
+        ev.withColumn("_within", within)
+        .join(before, (F.col("user_id") == F.col("_user")) & F.col("session_id").eqNullSafe(F.col("_session")))
+        .select("user_id", (F.col("_before") + F.col("_within")).cast("int").alias("seq"), "session_id", "event_id", "kyc_step", "status")
+        .orderBy("user_id", "seq")
     )
 
 

@@ -17,8 +17,9 @@ from trailmark.operators import clean as cl
 from trailmark.operators import marts as dm
 from trailmark.operators import metrics as kp
 from trailmark.operators import quality as dq
-from trailmark.plans.publish import append_new_keys, replace_table
+from trailmark.plans.publish import append_new_keys, current_version, read_published, replace_table
 from trailmark.session import new_work_dir
+from trailmark.sources.folders import path_exists
 from trailmark.sources.tables import Tables
 
 DEFAULT_RATE_UPDATES = (("GBP", "1.171000", dt.date(2026, 7, 1)), ("USD", "0.921000", dt.date(2026, 7, 1)))
@@ -98,8 +99,13 @@ def rate_updates_frame(spark: SparkSession, updates=DEFAULT_RATE_UPDATES) -> Dat
 def roll_currency_rates_job(
     spark: SparkSession, tables_dir: str, updates=DEFAULT_RATE_UPDATES, target: str | None = None
 ) -> DataFrame:
-    """Merge rate updates into the history and replace the rate table atomically; reruns change nothing."""
-    out = cl.roll_rates(Tables(spark, tables_dir).currency_rates, rate_updates_frame(spark, updates))
+    """Merge rate updates into the history and replace the rate table atomically; reruns change nothing.
+
+    The history is the table last published under ``target``, or the raw one before the first run.
+    """
+    published = target is not None and current_version(spark, target) is not None
+    history = read_published(spark, target, "currency_rates") if published else Tables(spark, tables_dir).currency_rates
+    out = cl.roll_rates(history, rate_updates_frame(spark, updates))
     return replace_table(out, target or new_work_dir(spark, "currency-rates"), "currency_rates")
 
 
@@ -470,4 +476,4 @@ def quality_monitor_job(spark: SparkSession, tables_dir: str, monitor_path: str
     """Append one monitor row per event batch not yet monitored; return the whole monitor table."""
     t = Tables(spark, tables_dir)
     path = monitor_path or f"{new_work_dir(spark, 'quality-monitor')}/quality_monitor"
-    return append_new_keys(dq.quality_monitor(t.product_events, t.event_aliases), path, ["batch_id"], exists=monitor_path is not None)
+    return append_new_keys(dq.quality_monitor(t.product_events, t.event_aliases), path, ["batch_id"], exists=path_exists(spark, path))

@@ -15,7 +15,8 @@ from trailmark.operators import segments as sg
 from trailmark.sources.kyc_times import parse_kyc_times
 from trailmark.plans.publish import replace_table
 from trailmark.session import new_work_dir
-from trailmark.sources.schemas import DDL, KYC_TABLES
+from trailmark.sources.folders import table_names
+from trailmark.sources.schemas import KYC_TABLES
 from trailmark.sources.tables import Tables
 
 
@@ -356,17 +357,12 @@ def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def table_inventory_job(spark: SparkSession, tables_dir: str, pattern: str = "kyc_%") -> DataFrame:
-    """Row and column counts of the known tables present in the folder whose names match the pattern."""
+    """Row and column counts of all tables in the folder whose names match the pattern."""
     t = Tables(spark, tables_dir)
-    present = {}
-    for name in DDL:
-        if not dq.like_match(name, pattern):
-            continue
-        try:
-            present[name] = t.get(name)
-        except Exception:
-            continue
-    return dq.table_inventory(present, pattern)
+    names = [name for name in table_names(spark, tables_dir) if dq.like_match(name, pattern)]
+    if not names:
+        return spark.createDataFrame([], "table_name string, row_count bigint, column_count int")
+    return dq.table_inventory({name: t.get(name) for name in names}, pattern)
 
 
 def approx_duration_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

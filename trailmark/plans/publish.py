@@ -16,6 +16,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.sources.folders import path_exists
+
 
 class RefreshError(RuntimeError):
     """A refresh step failed; the message names it."""
@@ -112,11 +114,9 @@ def publish_tables(
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest published version under ``root``, or None before the first publish."""
-    try:
-        log = spark.read.parquet(_log_path(root))
-    except Exception:
+    if not path_exists(spark, _log_path(root)):
         return None
-    row = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
+    row = spark.read.parquet(_log_path(root)).orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
     return row[0] if row else None
 
 

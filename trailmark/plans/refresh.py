@@ -27,6 +27,7 @@ from trailmark.functions.lookup import bounded_broadcast
 from trailmark.plans.crm_jobs import one_row_per_account
 from trailmark.plans.publish import Publication, current_version, publish_tables, read_published
 from trailmark.session import new_work_dir
+from trailmark.sources.folders import path_exists
 from trailmark.sources.schemas import CRM_SNAPSHOTS, KYC_TABLES, STAGED_TABLES
 from trailmark.sources.staging import append_load_log, read_staged, stage_extract
 from trailmark.sources.tables import Tables
@@ -45,19 +46,11 @@ def load_audit_log_job(spark: SparkSession, tables_dir: str, log_path: str | Non
     """Append audit rows for every staged (table, batch, source file) not yet logged."""
     t = Tables(spark, tables_dir)
     path = log_path or f"{new_work_dir(spark, 'load-log')}/load_log"
-    exists = log_path is not None and _exists(spark, path)
+    exists = log_path is not None and path_exists(spark, path)
     append_load_log(spark, {name: t.get(name) for name in STAGED_TABLES}, path, exists)
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 CLEAN_TABLES = ("clean_geography", "clean_accounts", "clean_users", "clean_deals", "clean_events")
 
 
@@ -138,15 +131,14 @@ def mart_steps(clean: Mapping[str, Callable[[], DataFrame]], as_of: dt.datetime
 
 
 def seed_once(spark: SparkSession, root: str, t: Tables) -> None:
-    """Write the calendar and event types the first time only."""
-    seeds = {
-        "dim_date": lambda: dm.dim_date(spark, cover=dm.fact_date_cover(t.product_events, t.deals)),
-        "dim_event_type": lambda: dm.dim_event_type(t.event_aliases),
-    }
-    for name, build in seeds.items():
-        # Save mode "ignore" skips the write, and the plan behind it, when the
-        # seed already exists, so no existence probe is needed.
-        build().write.mode("ignore").parquet(f"{root.rstrip('/')}/seed/{name}")
+    """Publish the calendar and event types the first time only. A run that stopped halfway has published nothing."""
+    seeds = f"{root.rstrip('/')}/seed"
+    if current_version(spark, seeds) is None:
+        steps = [
+            ("dim_date", lambda: dm.dim_date(spark, cover=dm.fact_date_cover(t.product_events, t.deals))),
+            ("dim_event_type", lambda: dm.dim_event_type(t.event_aliases)),
+        ]
+        publish_tables(spark, seeds, steps)
 
 
 def refresh_marts_job(

@@ -7,15 +7,29 @@ or a directory). CSV exports with a header row are read the same way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailmark.sources.schemas import DDL, schema
 
+TEST_FLAG = "is_test_event"
+
 
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table at ``path`` with the declared schema of ``name``."""
+    """Read one table at ``path`` with the declared schema of ``name``.
+
+    CSV exports write the test flag as a number or as TRUE and FALSE; both are read.
+    """
     reader = spark.read.schema(schema(name)) if name in DDL else spark.read
     if fmt == "csv":
-        return reader.option("header", True).option("emptyValue", None).csv(path)
+        reader = reader.option("header", True).option("emptyValue", None)
+        if name not in DDL or TEST_FLAG not in schema(name).names:
+            return reader.csv(path)
+        declared = schema(name)
+        as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name == TEST_FLAG else f for f in declared])
+        said = F.lower(F.trim(TEST_FLAG))
+        flag = F.when(said == "true", 1).when(said == "false", 0).otherwise(said.try_cast("int"))
+        return reader.schema(as_text).csv(path).withColumn(TEST_FLAG, flag.cast(declared[TEST_FLAG].dataType))
     return reader.format(fmt).load(path)
 
 
