@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 200_000
 
-# Row counts already taken in this process, keyed by the counted plan's
-# semantic hash and the bound, so a job that joins the same lookup several
-# times counts it once.
-_counted: dict[tuple[int, int], int] = {}
-
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` when the counted frame holds at most ``max_rows`` rows, else leave the join to Spark."""
     counted = bound_by if bound_by is not None else df
-    key = (counted.semanticHash(), max_rows)
-    if key not in _counted:
-        _counted[key] = counted.limit(max_rows + 1).count()
-    return F.broadcast(df) if _counted[key] <= max_rows else df
+    # Only one number a task is gathered. The count is taken anew, as the table may have grown.
+    return F.broadcast(df) if counted.count() <= max_rows else df
