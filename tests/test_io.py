@@ -84,6 +84,28 @@ def test_incremental_fact_reload_is_idempotent(spark):
     assert got.schema["batch_id"].dataType.simpleString() == "bigint"
 
 
+def test_reloaded_batches_replace_their_rows_and_keep_ids(spark, monkeypatch):
+    target, lk = f"{scratch()}/fact", aliases(spark)
+
+    def load(rows, batches=None):
+        load_fact_batches(frame(spark, "product_events", rows), lk, target, batches)
+        return sorted((r.batch_id, r.event_id) for r in read_fact_batches(spark, target).collect())
+
+    before = load([ev(1), ev(1), ev(2)])
+    later = dt.datetime(2026, 5, 1)
+    assert load([ev(1, loaded_at=later, source_file="again"), ev(1)], [1]) == before
+    only_two = [row for row in before if row[0] == 2]
+    assert load([ev(1, is_test_event=1)], [1]) == only_two
+
+    # A load that stops before it is logged leaves the earlier rows in place.
+    with monkeypatch.context() as m:
+        m.setattr("pyspark.sql.DataFrame.coalesce", lambda *_: 1 / 0)
+        m.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load_fact_batches(frame(spark, "product_events", [ev(2, event_id="new")]), lk, target, [2])
+    assert sorted((r.batch_id, r.event_id) for r in read_fact_batches(spark, target).collect()) == only_two
+
+
 def test_replace_table_keeps_order_and_types(spark):
     root = scratch()
     df = spark.createDataFrame([(202601, "a", 1.5), (202602, "b", None)], "m int, k string, v double")

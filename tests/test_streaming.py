@@ -71,6 +71,27 @@ def test_weekly_active_users_stream_counts_late_and_redelivered_rows_once(spark)
     assert got[("A", "2026-02")] == 3
 
 
+def test_a_load_batch_in_several_files_and_runs(spark):
+    """Equal rows without ids that arrive apart get different ids; an event dated far ahead makes no later one late."""
+    def ev(year, user, file, loaded=1):
+        return {"event_name": "create_deal", "user_id": user, "account_id": "A", "event_timestamp": dt.datetime(year, 1, 5), "batch_id": 1, "source_file": file, "loaded_at": dt.datetime(2026, 2, loaded)}
+
+    runs = [[ev(2026, "u1", "a"), ev(2026, "u1", "a"), ev(2030, "u2", "a")], [ev(2026, "u1", "b", 2), ev(2026, "u3", "b")], [ev(2026, "u1", "a"), ev(2026, "u4", "b")]]
+    root = tempfile.mkdtemp(prefix="trailmark-stream-")
+    lk = aliases(spark)
+    for rows in runs:
+        frame(spark, "product_events", rows).repartition(2).write.mode("append").parquet(f"{root}/landing")
+        st.stream_clean_events(spark, f"{root}/landing", lk, f"{root}/clean", f"{root}/ckpt", max_files_per_trigger=1)
+        st.stream_weekly_active_users(spark, f"{root}/landing", f"{root}/wau", f"{root}/ckpt-wau", max_files_per_trigger=1)
+    full = frame(spark, "product_events", [row for rows in runs for row in rows])
+    got = st.read_clean_stream(spark, f"{root}/clean")
+    want = cl.clean_events(full, lk).select(*got.columns)
+    assert got.select("event_id").distinct().count() == 7
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    weeks = st.read_weekly_active_users(spark, f"{root}/wau")
+    assert sorted(weeks.collect()) == sorted(kp.weekly_active_users(full).select(*weeks.columns).collect())
+
+
 def test_append_reads_csv_landing_files(spark):
     from trailmark.sources.sinks import write_table
 

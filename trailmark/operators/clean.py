@@ -10,6 +10,7 @@ cleaning step is a single scan with no shuffle except where noted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,56 +280,76 @@ def drop_test_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("is_test_event").isNull() | (F.col("is_test_event") == 0))
 
 
-def _content_key(df: DataFrame) -> Column:
-    """Text of a whole row with null markers, so nulls and empty strings differ.
+LINEAGE = ("loaded_at", "source_file")
+COPY_CHUNK = 100_000
+
+
+def _content_key(columns: Sequence[str]) -> Column:
+    """Digest of a row's content, which a reload of its batch does not change.
 
-    Columns are taken in name order, so the key does not depend on how a
-    reader ordered them (a partitioned folder puts the partition column last).
+    Lineage columns are left out. Columns are taken in name order, so the key
+    does not depend on how a reader ordered them (a partitioned folder puts the
+    partition column last). JSON leaves nulls out, so no text looks like one.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("␀")) for c in sorted(df.columns)]
-    return F.concat_ws("␟", *parts)
+    parts = [F.col(c).cast("string").alias(c) for c in sorted(columns) if c not in LINEAGE]
+    return F.md5(F.to_json(F.struct(*parts), {"ignoreNullFields": "true"}))
 
 
-COPY_CHUNK = 100_000
+def copies_without_id(events: DataFrame) -> DataFrame:
+    """(content, batch_id, copies): how often each content occurs among the rows without an id."""
+    missing = events.where(clean("event_id").isNull())
+    return missing.groupBy(_content_key(events.columns).alias("content"), "batch_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def fill_event_ids(events: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+def fill_event_ids(events: DataFrame, chunk: int = COPY_CHUNK, seen: DataFrame | None = None) -> DataFrame:
     """Trimmed raw ids, or a stable 'SYS-' surrogate for rows without one.
 
-    A surrogate is the md5 of the row's content and its ordinal among
-    identical rows, so ids do not depend on partitioning or row order.
-    Identical id-less rows are collapsed to (content, copies) by an aggregate
-    with a partial phase; the copies are regenerated in chunks of at most
+    A surrogate is the md5 of the row's content and its ordinal among rows of
+    equal content, so ids do not depend on partitioning, row order or load time.
+    Identical id-less rows are collapsed to (row, copies) by an aggregate
+    with a partial phase; rows that differ only in lineage are counted on from
+    one another. The copies are regenerated in chunks of at most
     ``chunk`` ordinals, and the chunks are spread over tasks before they are
     expanded, so even a group holding a large share of all rows is neither
     sorted nor emitted by a single task. Adds ``id_filled``.
+
+    ``seen`` (content, copies) tells how many rows of a content have ids from
+    earlier calls, as ``copies_without_id`` counts them; the ordinals go on from there.
     """
     cols = events.columns
     rid = clean("event_id")
     with_id = events.where(rid.isNotNull()).withColumn("event_id", rid).withColumn("id_filled", F.lit(0))
-    missing = events.where(rid.isNull())
-    groups = missing.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = events.where(rid.isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_content", _content_key(cols))
+    earlier = Window.partitionBy("_content").orderBy(*[c for c in LINEAGE if c in cols], "_copies").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+    if seen is not None:
+        known = seen.groupBy(F.col("content").alias("_content")).agg(F.sum("copies").alias("_seen"))
+        groups = groups.join(known, "_content", "left").withColumn("_before", F.col("_before") + F.coalesce("_seen", F.lit(0)))
     chunks = groups.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / chunk).cast("int")))
-    ).repartition(F.xxhash64(_content_key(missing), F.col("_chunk")))
-    first = F.col("_chunk") * chunk + 1
-    last = F.least(F.col("_chunk") * chunk + chunk, F.col("_copies")).cast("int")
+    ).repartition("_content", "_chunk")
+    first = F.col("_before") + F.col("_chunk") * chunk + 1
+    last = F.col("_before") + F.least(F.col("_chunk") * chunk + chunk, F.col("_copies"))
     regenerated = (
-        chunks.withColumn("_ordinal", F.explode(F.sequence(first.cast("int"), last)))
-        .withColumn(
-            "event_id",
-            F.concat(F.lit("SYS-"), F.md5(F.concat_ws("#", _content_key(missing), F.col("_ordinal").cast("string")))),
-        )
+        chunks.withColumn("_ordinal", F.explode(F.sequence(first, last)))
+        .withColumn("event_id", F.concat(F.lit("SYS-"), F.md5(F.concat_ws("#", "_content", F.col("_ordinal").cast("string")))))
         .withColumn("id_filled", F.lit(1))
         .select(*cols, "id_filled")
     )
     return with_id.select(*cols, "id_filled").unionByName(regenerated)
 
 
-def clean_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Non-test events with stable ids, canonical names, event date, ISO week and flags."""
-    e = fill_event_ids(drop_test_events(events))
-    e = canonical_names(e, aliases)
+def clean_events(events: DataFrame, aliases: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Non-test events with stable ids, canonical names, event date, ISO week and flags.
+
+    ``seen`` is as for ``fill_event_ids``.
+    """
+    return conform_events(fill_event_ids(drop_test_events(events), seen=seen), aliases)
+
+
+def conform_events(events: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Canonical names, event date, ISO week and flags of events whose ids are settled or not needed."""
+    e = canonical_names(events, aliases)
     day = event_day(F.col("event_date"), F.col("event_timestamp"))
     return e.select(
         "event_id",

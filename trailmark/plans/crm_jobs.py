@@ -166,8 +166,9 @@ def fact_events_job(spark: SparkSession, tables_dir: str, target: str | None = N
 def events_by_dimensions_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Event counts by month, region, segment and feature category."""
     t = Tables(spark, tables_dir)
+    facts = dm.facts_from_clean(cl.conform_events(cl.drop_test_events(t.product_events), t.event_aliases))
     return dm.events_by_dimensions(
-        dm.fact_events(t.product_events, t.event_aliases),
+        facts,
         dm.dim_account(t.accounts, t.geography, as_of),
         dm.dim_event_type(t.event_aliases),
     )

@@ -9,6 +9,7 @@ also cut lineage: later steps read them back instead of recomputing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from trailmark.plans.crm_jobs import one_row_per_account
 from trailmark.plans.publish import Publication, current_version, publish_tables, read_published
 from trailmark.session import new_work_dir
 from trailmark.sources.folders import path_exists
-from trailmark.sources.schemas import CRM_SNAPSHOTS, KYC_TABLES, STAGED_TABLES
+from trailmark.sources.schemas import CRM_SNAPSHOTS, KYC_TABLES, STAGED_TABLES, schema
 from trailmark.sources.staging import append_load_log, read_staged, stage_extract
 from trailmark.sources.tables import Tables
 
@@ -192,21 +193,36 @@ INCREMENTAL_FACT_COLUMNS = (
 
 
 def load_fact_batches(events: DataFrame, aliases: DataFrame, target: str, batch_ids: Sequence[int] | None = None) -> None:
-    """(Re)load the named batches of the event fact, replacing exactly those batch partitions.
+    """(Re)load the named batches of the event fact (default all), replacing exactly those.
 
-    Surrogate ids depend only on row content, so reloading a batch gives the
-    same ids. Dynamic partition overwrite commits the new partitions at the
-    end of the job.
+    The rows go to a new folder. The load log then gets one file that names the
+    folder for each batch, also for a batch that has no rows any more. Readers
+    follow the log, so they see the whole load or nothing of it. Surrogate ids
+    depend only on row content, so reloading a batch gives the same ids.
     """
-    src = events if batch_ids is None else events.where(F.col("batch_id").isin(list(batch_ids)))
+    spark = events.sparkSession
+    load = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    log = f"{target}/loads"
+    if batch_ids is None:
+        src, named = events, events.select("batch_id")
+        if path_exists(spark, log):
+            named = named.unionAll(spark.read.parquet(log).select("batch_id"))
+    else:
+        src = events.where(F.col("batch_id").isin(list(batch_ids)))
+        named = spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint")
     facts = dm.facts_from_clean(cl.clean_events(src, aliases)).select(*INCREMENTAL_FACT_COLUMNS)
-    facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target)
+    facts.write.partitionBy("batch_id").parquet(f"{target}/facts/load={load}")
+    named.distinct().select("batch_id", F.lit(load).alias("load")).coalesce(1).write.mode("append").parquet(log)
 
 
 def read_fact_batches(spark: SparkSession, target: str) -> DataFrame:
-    """The fact table; the partition column keeps its bigint type."""
-    df = spark.read.option("basePath", target).parquet(target)
-    return df.withColumn("batch_id", F.col("batch_id").cast("bigint")).select(*INCREMENTAL_FACT_COLUMNS)
+    """The event fact: the rows that the latest load of each batch wrote."""
+    latest = spark.read.parquet(f"{target}/loads").groupBy(F.col("batch_id").alias("_batch")).agg(F.max("load").alias("_load"))
+    types = {f.name: f.dataType.simpleString() for f in schema("product_events")}
+    fields = ", ".join(f"{c} {types.get(c, 'int')}" for c in INCREMENTAL_FACT_COLUMNS)
+    facts = spark.read.schema(f"{fields}, load string").parquet(f"{target}/facts")
+    current = (F.col("load") == F.col("_load")) & F.col("batch_id").eqNullSafe(F.col("_batch"))
+    return facts.join(latest, current, "left_semi").select(*INCREMENTAL_FACT_COLUMNS)
 
 
 def incremental_fact_events_job(

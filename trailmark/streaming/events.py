@@ -1,9 +1,14 @@
 """Streaming ingest and cleaning of the product event log, and weekly active users.
 
 Sinks are exactly-once: the ingest uses the file sink (its commit log lists
-the files of finished batches), and the two ``foreachBatch`` jobs overwrite a
-folder named after the micro-batch id, so replaying a batch after a restart
+the files of finished batches), and the two ``foreachBatch`` jobs overwrite
+folders named after the micro-batch id, so replaying a batch after a restart
 rewrites the same rows instead of adding them again.
+
+What these two jobs must remember is kept in tables beside their results, not
+in state with a watermark: no event, however late or wrongly dated, closes a
+week or is dropped. Each micro-batch reads back only the load batches or weeks
+that it touches.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.operators.clean import clean_events
+from trailmark.operators.clean import clean_events, copies_without_id, drop_test_events
 from trailmark.operators.metrics import non_login_user_events
 from trailmark.sources.schemas import schema
 
@@ -75,8 +80,19 @@ def read_event_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(s).parquet(store_dir).select(*s.fieldNames())
 
 
-def _epoch_path(out_dir: str, epoch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/epoch={epoch_id}"
+def _epoch_path(table_dir: str, epoch_id: int) -> str:
+    return f"{table_dir}/epoch={epoch_id}"
+
+
+def _remembered(spark: SparkSession, table_dir: str, epoch_id: int, fields: str, part: str, touched: DataFrame) -> DataFrame:
+    """Rows that earlier micro-batches wrote to the partitions ``part`` that ``touched`` has too.
+
+    A micro-batch touches a few load batches or weeks, so their names are a short list.
+    """
+    if epoch_id == 0:
+        return spark.createDataFrame([], f"{fields}, epoch long")
+    parts = [row[0] for row in touched.select(part).distinct().collect()]
+    return spark.read.schema(f"{fields}, epoch long").parquet(table_dir).where((F.col("epoch") < epoch_id) & F.col(part).isin(parts))
 
 
 def stream_clean_events(
@@ -88,22 +104,31 @@ def stream_clean_events(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Clean each micro-batch with the batch cleaning rules and write it under its batch id.
+    """Clean each micro-batch with the batch cleaning rules and append it to the clean events.
 
-    Surrogate ids depend only on row content and the ordinal among identical
-    rows; identical rows share their load batch and so arrive together.
+    Surrogate ids depend only on row content and the ordinal among rows of equal
+    content. Such rows may arrive in several files of a load batch, so the number
+    seen of each is kept, and later ones are counted on from it.
     """
     lookup = aliases.cache()
+    counts_dir = f"{out_dir.rstrip('/')}/copies"
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        clean_events(batch, lookup).select(*CLEAN_STREAM_COLUMNS).write.mode("overwrite").parquet(_epoch_path(out_dir, epoch_id))
+        session = batch.sparkSession
+        counts = copies_without_id(drop_test_events(batch)).withColumn("load", F.coalesce("batch_id", F.lit(-1))).drop("batch_id")
+        counts.write.mode("overwrite").partitionBy("load").parquet(_epoch_path(counts_dir, epoch_id))
+        fields = "content string, copies long, load long"
+        now = session.read.schema(fields).parquet(_epoch_path(counts_dir, epoch_id))
+        seen = _remembered(session, counts_dir, epoch_id, fields, "load", now)
+        cleaned = clean_events(batch, lookup, seen).select(*CLEAN_STREAM_COLUMNS)
+        cleaned.write.mode("overwrite").parquet(_epoch_path(f"{out_dir.rstrip('/')}/events", epoch_id))
 
     _run(event_stream(spark, landing_dir, max_files_per_trigger, fmt).writeStream.foreachBatch(write_batch), checkpoint_dir)
 
 
 def read_clean_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean event table kept by the stream."""
-    return spark.read.parquet(out_dir).select(*CLEAN_STREAM_COLUMNS)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/events").select(*CLEAN_STREAM_COLUMNS)
 
 
 def stream_weekly_active_users(
@@ -111,37 +136,38 @@ def stream_weekly_active_users(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    lateness_days: int = 21,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Keep distinct non-login users per account and ISO week as batches arrive.
 
-    (account, week, user) triples are de-duplicated in state with a watermark
-    on the week's start, so re-delivered or repeated rows never count twice.
-    The watermark trails the latest week by the allowed lateness plus one
-    week, so an event up to ``lateness_days`` late still finds its week open;
-    older state is dropped. Each micro-batch writes the new triples' counts
-    per (account, week) under its batch id; the result sums them.
+    Each micro-batch writes the (account, week, user) triples that no earlier one
+    had, and their number per account and week; the result sums the numbers.
+    Re-delivered and repeated rows never count twice, and late ones count in their week.
     """
-    e = non_login_user_events(event_stream(spark, landing_dir, max_files_per_trigger, fmt))
-    e = e.withColumn("week_start", F.to_timestamp(F.date_sub("event_day", F.weekday("event_day"))))
-    triples = e.select("account_id", "iso_week", "user_id", "week_start").withWatermark(
-        "week_start", f"{lateness_days + 7} days"
-    ).dropDuplicates(["account_id", "iso_week", "user_id", "week_start"])
+    users_dir = f"{out_dir.rstrip('/')}/users"
+    triple = ["account_id", "iso_week", "user_id"]
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.groupBy("account_id", "iso_week").agg(F.count(F.lit(1)).alias("new_users")).write.mode("overwrite").parquet(
-            _epoch_path(out_dir, epoch_id)
+        session = batch.sparkSession
+        found = non_login_user_events(batch).select(*triple).distinct().persist()
+        fields = "account_id string, user_id string, iso_week string"
+        seen = _remembered(session, users_dir, epoch_id, fields, "iso_week", found)
+        new = found.join(seen, triple, "left_anti")
+        new.write.mode("overwrite").partitionBy("iso_week").parquet(_epoch_path(users_dir, epoch_id))
+        found.unpersist()
+        counted = session.read.schema(fields).parquet(_epoch_path(users_dir, epoch_id)).groupBy("account_id", "iso_week")
+        counted.agg(F.count(F.lit(1)).alias("new_users")).write.mode("overwrite").parquet(
+            _epoch_path(f"{out_dir.rstrip('/')}/counts", epoch_id)
         )
 
-    _run(triples.writeStream.foreachBatch(write_batch).outputMode("append"), checkpoint_dir)
+    _run(event_stream(spark, landing_dir, max_files_per_trigger, fmt).writeStream.foreachBatch(write_batch), checkpoint_dir)
 
 
 def read_weekly_active_users(spark: SparkSession, out_dir: str) -> DataFrame:
     """Weekly active users per account, summed from the per-batch counts."""
     return (
-        spark.read.parquet(out_dir)
+        spark.read.parquet(f"{out_dir.rstrip('/')}/counts")
         .groupBy("account_id", "iso_week")
         .agg(F.sum("new_users").cast("bigint").alias("weekly_active_users"))
     )
