@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailmark.functions.lookup import bounded_broadcast
 from trailmark.llm.texts import free_name, read_table
 from trailmark.session import shared_root
 
@@ -109,18 +110,19 @@ def mix(
 
     # Where the last epoch of a leaf ends: first the bin, by sums of all bins, then the place within it.
     place = F.xxhash64("identity", "whole")
-    placed = narrow.join(plan, levels).withColumn("place", place).withColumn("bin", F.shiftright("place", 64 - BINS.bit_length() + 1))
+    # A leaf may hold a third of all documents, so these are not dealt out by leaf while the plan is small.
+    placed = narrow.join(bounded_broadcast(plan), levels).withColumn("place", place).withColumn("bin", F.shiftright("place", 64 - BINS.bit_length() + 1))
     leaf = Window.partitionBy(*levels)
     so_far = F.sum("tokens").over(leaf.orderBy("bin"))
     bins = placed.groupBy(*levels, "bin").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest")).withColumn("so_far", so_far)
     last = bins.filter("so_far > rest").groupBy(*levels).agg(F.min_by(F.struct("bin", (F.col("so_far") - F.col("tokens")).alias("before")), "bin").alias("cut"))
-    in_last = placed.join(last, levels).filter("bin = cut.bin")
+    in_last = placed.join(bounded_broadcast(last, bound_by=plan), levels).filter("bin = cut.bin")
     upto = F.sum("tokens").over(leaf.orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow))
     beyond = in_last.withColumn("upto", upto).filter("cut.before + upto > rest").groupBy(*levels).agg(F.min("place").alias("end"))
 
     times, whole, end = (free_name(docs, name) for name in ("times", "whole", "end"))
-    plan = plan.join(beyond, levels, "left").select(*levels, F.col("whole").alias(whole), F.col("end").alias(end))
-    tagged = docs.withColumns(branches).join(plan, levels)
+    ends = plan.join(beyond, levels, "left").select(*levels, F.col("whole").alias(whole), F.col("end").alias(end))
+    tagged = docs.withColumns(branches).join(bounded_broadcast(ends, bound_by=plan), levels)
     # A leaf without an end uses its whole budget in whole epochs.
     more = F.coalesce((F.xxhash64(identity, whole) < F.col(end)).cast("int"), F.lit(0))
     return (
