@@ -12,8 +12,9 @@ empty texts are one empty window.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -77,7 +78,6 @@ class Network:
         for way in "fb":
             self.p |= {f"{way}_in": small(INPUT, 3 * HIDDEN), f"{way}_own": small(HIDDEN, 3 * HIDDEN), f"{way}_plus": np.zeros(3 * HIDDEN, np.float32)}
         self.p |= {"look": small(2 * HIDDEN), "out": small(2 * HIDDEN), "out_plus": np.zeros(1, np.float32)}
-        self.tables = None
 
     def _read(self, way: str, x: np.ndarray, there: np.ndarray, keep: list | None) -> np.ndarray:
         """States of one layer. ``x``: place, window, gates; ``there``: place, window: whether a word is there."""
@@ -101,16 +101,14 @@ class Network:
         pooled = np.einsum("tb,tbh->bh", weight, states)
         return pooled @ self.p["out"] * 4 + self.p["out_plus"], weight, pooled
 
-    def logits(self, ids: np.ndarray, there: np.ndarray) -> np.ndarray:
-        """``ids``: place, window, the word's numbers."""
-        if self.tables is None:  # what a word adds to the gates does not depend on its place
-            self.tables = {way: [self.p[k] @ self.p[f"{way}_in"] for k in INPUTS] for way in "fb"}
-        states = []
-        for way in "fb":
-            x = self.p[f"{way}_plus"] + self.tables[way][0][ids[..., 0]]
-            for k in range(1, len(INPUTS)):
-                x += self.tables[way][k][ids[..., k]]
-            states.append(self._read(way, x, there, None))
+    def gate_inputs(self, numbers: np.ndarray) -> dict[str, np.ndarray]:
+        """What each word, given by its numbers, adds to the gates of either layer, wherever it stands."""
+        inputs = sum(self.p[name][numbers[:, k]] for k, name in enumerate(INPUTS))
+        return {way: inputs @ self.p[f"{way}_in"] + self.p[f"{way}_plus"] for way in "fb"}
+
+    def logits(self, gates: dict[str, np.ndarray], ids: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """``gates``: ``gate_inputs`` of some words; ``ids``: place, window: which of them stands there."""
+        states = [self._read(way, gates[way][ids], there, None) for way in "fb"]
         return self._judge(np.concatenate(states, axis=2), there)[0]
 
     def slopes(self, ids: np.ndarray, there: np.ndarray, toxic: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -164,14 +162,13 @@ class Network:
                 first[name] += 0.1 * (slope - first[name])
                 second[name] += 0.01 * (slope**2 - second[name])
                 self.p[name] -= (0.003 * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
-        self.tables = None
 
 
 def framed(ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of a text as (window, place, numbers), and where they have words."""
+    """The windows of a text as (window, place, ...), and where they have words. ``ids`` has an entry for each word."""
     places = begins[:, None] + np.arange(WINDOW)
     there = places < len(ids)
-    return (ids[np.minimum(places, len(ids) - 1)] if len(ids) else np.zeros((*places.shape, len(INPUTS)), np.int32)), there
+    return (ids[np.minimum(places, len(ids) - 1)] if len(ids) else np.zeros((*places.shape, *ids.shape[1:]), np.int32)), there
 
 
 def train(texts: Sequence[tuple[str | None, int]]) -> tuple[Vocabulary, Network]:
@@ -202,15 +199,18 @@ def _scores(model) -> Column:
         vocabulary, network = model.value
         worst = []
         for i in range(0, len(texts), TEXTS_AT_ONCE):
+            # Each distinct word of these texts is looked up once. The empty word fills empty windows.
+            known = defaultdict(count(1).__next__, {b"": 0})
             begins, parts, so_far = [], [], 0
             for text in texts[i : i + TEXTS_AT_ONCE]:
                 words = plain_words(text)
-                frames = framed(vocabulary.numbers(words), windows(len(words)))
+                frames = framed(np.fromiter(map(known.__getitem__, words), np.int32, len(words)), windows(len(words)))
                 begins.append(so_far)
                 so_far += len(frames[0])
                 parts.append(frames)
+            gates = network.gate_inputs(vocabulary.numbers(list(known)))
             ids, there = (np.concatenate(p) for p in zip(*parts, strict=True))
-            logits = np.concatenate([network.logits(ids[j : j + 2048].transpose(1, 0, 2), there[j : j + 2048].T) for j in range(0, so_far, 2048)])
+            logits = np.concatenate([network.logits(gates, ids[j : j + 2048].T, there[j : j + 2048].T) for j in range(0, so_far, 2048)])
             worst.append(np.maximum.reduceat(logits, begins))
         return pd.Series(_sigmoid(np.concatenate(worst)).astype(float) if worst else [], dtype=float)
 
