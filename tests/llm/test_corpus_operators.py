@@ -146,6 +146,20 @@ def test_word_scores_equal_plain_counts(spark, docs, no_docs):
     assert language_model.score_texts(docs, no_docs).count() == docs.count()
 
 
+def test_every_pair_of_words_counts(spark):
+    texts = ["one two", "one two", "one three", "four one", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ends = [["", *(t or "").split(), ""] for t in texts]
+    pairs, words = Counter(p for t in ends for p in zip(t, t[1:])), Counter(w for t in ends for w in t[1:])
+    total, weight = sum(words.values()), language_model.PAIR_WEIGHT
+    for r in language_model.score_texts(rows, rows).collect():
+        want = 0
+        for before, word in zip(ends[r.doc_id], ends[r.doc_id][1:]):
+            alone = (words[word] + 0.5) / (total + 0.5 * (len(words) + 1))
+            want += math.log10(weight * pairs[before, word] / words[before] + (1 - weight) * alone)
+        assert r.score == pytest.approx(want, abs=0.01 * r.n_tokens)
+
+
 def test_slopes_of_the_network_equal_differences():
     rng = np.random.default_rng(0)
     net = toxicity.Network([np.zeros(9, np.float32)] + [np.zeros(toxicity.CHARS, np.float32)] * 3)

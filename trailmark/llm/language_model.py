@@ -1,8 +1,8 @@
 """Scoring texts with a two-word language model kept in a compact trie.
 
 The first level holds the words of the training texts, by their hashes, with
-their counts. The second level holds, below each word, the words that came
-before it at least twice, with the word's probability after them in one byte.
+their counts. The second level holds, below each word, all words that came
+before it, with the word's probability after them in one byte.
 Each level is an Elias-Fano sequence: the rising pointers from parents to
 children are a string of bits, one for each parent and child, and a child is
 stored only by 32 bits relative to its parent, in rising order. A look-up is a
@@ -34,7 +34,6 @@ from trailmark.session import shared_root
 
 START, END = xxh3_64_intdigest(b" "), xxh3_64_intdigest(b"")  # no word is hashed to these
 PAIR_WEIGHT = 0.6
-LEAST_PAIRS = 3
 PIECE_ENTRIES = 500_000
 BLOCK_BYTES = 400 << 20
 TEXTS_AT_ONCE = 500
@@ -98,28 +97,31 @@ def successor(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.
 PIECE = "piece long, words long, word_pointers binary, word_low binary, counts binary, pairs long, pair_pointers binary, pair_low binary, codes binary"
 
 
-def build_piece(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """One row with both levels for a range of words. ``rows``: piece, word, before, count, code; a row without code is the word itself.
+def build_piece(rows: pd.DataFrame, bits: int, buckets: int) -> pd.DataFrame:
+    """One row with both levels for a range of words. ``rows``: piece, word, entry.
 
-    The range is cut into ``buckets`` by the leading bits of the hash: the parents of the first level.
+    An entry below 0 is the word itself, with its count negated. Any other is a
+    pair: 32 bits of the word before and the byte of its probability. The range
+    is cut into ``buckets`` by the leading bits of the hash: the parents of the
+    first level.
     """
-    rows = rows.assign(word=rows["word"].to_numpy(np.int64).view(np.uint64), before=rows["before"].to_numpy(np.int64).view(np.uint64) >> np.uint64(32))
-    own = rows[rows["code"] < 0].sort_values("word")
-    pairs = rows[rows["code"] >= 0].sort_values(["word", "before"])
-    words = own["word"].to_numpy()
-    bits = np.uint64(int(rows["bits"].iloc[0]))
+    word, entry = rows["word"].to_numpy(np.int64).view(np.uint64), rows["entry"].to_numpy(np.int64)
+    order = np.lexsort((entry, word))
+    word, entry = word[order], entry[order]
+    own = entry < 0
+    words, pairs, bits = word[own], entry[~own], np.uint64(bits)
     bucket = (words >> (np.uint64(64) - bits)) & np.uint64(buckets - 1)
-    below = np.bincount(np.searchsorted(words, pairs["word"].to_numpy()), minlength=len(words))
+    below = np.bincount(np.searchsorted(words, word[~own]), minlength=len(words))
     return pd.DataFrame([{
         "piece": rows["piece"].iloc[0],
         "words": len(words),
         "word_pointers": child_pointers(np.bincount(bucket.astype(np.int64), minlength=buckets)),
         "word_low": (words >> (np.uint64(32) - bits)).astype(np.uint32).tobytes(),
-        "counts": own["count"].to_numpy(np.uint32).tobytes(),
+        "counts": (-entry[own]).astype(np.uint32).tobytes(),
         "pairs": len(pairs),
         "pair_pointers": child_pointers(below),
-        "pair_low": pairs["before"].to_numpy().astype(np.uint32).tobytes(),
-        "codes": pairs["code"].to_numpy(np.uint8).tobytes(),
+        "pair_low": (pairs >> 8).astype(np.uint32).tobytes(),
+        "codes": (pairs & 255).astype(np.uint8).tobytes(),
     }])
 
 
@@ -184,10 +186,8 @@ def train(texts: DataFrame) -> Iterator[Trie]:
     shared_root(texts.sparkSession)
     words = count_words(texts).withColumnRenamed("n", "count").checkpoint()
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    # Most pairs are rare. They are dropped before anything is written.
-    repeated = count_words(texts, with_before=True).filter(F.col("n") >= LEAST_PAIRS).checkpoint()
-    size = distinct + repeated.count()
-    piece_bits = max(size // PIECE_ENTRIES, 1).bit_length()
+    # There are no more pairs than tokens.
+    piece_bits = max((distinct + total) // PIECE_ENTRIES, 1).bit_length()
     bits = min(max(distinct.bit_length(), piece_bits), 32)
     buckets = 1 << (bits - piece_bits)
     # One byte holds the share of the word before that the pair makes up: 256 even steps of its logarithm.
@@ -198,11 +198,11 @@ def train(texts: DataFrame) -> Iterator[Trie]:
     begin = F.lit(words.filter(F.col("word") == int(np.uint64(END).astype(np.int64))).agg(F.sum("count")).first()[0] or 1)
     share = F.col("n") / F.coalesce("before_count", begin)
     code = F.least(F.lit(255), F.round((F.log10(share) - floor) / -floor * 255)).cast("int")
-    entries = repeated.join(before, "before", "left").select("word", "before", F.lit(0).cast("long").alias("count"), code.alias("code")).unionAll(
-        words.select("word", F.lit(0).cast("long"), "count", F.lit(-1))
-    )
+    pair = F.shiftleft(F.shiftrightunsigned("before", 32), 8).bitwiseOR(code.cast("long"))
+    # Pairs are by far the largest part: they go to their pieces without being written in between.
+    entries = count_words(texts, with_before=True).join(before, "before", "left").select("word", pair.alias("entry")).unionAll(words.select("word", -F.col("count")))
     piece = F.shiftrightunsigned("word", 64 - piece_bits)
-    pieces = entries.withColumns({"piece": piece, "bits": F.lit(bits)}).groupBy("piece").applyInPandas(lambda rows: build_piece(rows, buckets), PIECE).checkpoint()
+    pieces = entries.withColumn("piece", piece).groupBy("piece").applyInPandas(lambda rows: build_piece(rows, bits, buckets), PIECE).checkpoint()
     block, first, held = [], 0, 0
     empty = {"words": 0, "word_pointers": child_pointers(np.zeros(buckets, np.int64)), "pair_pointers": b"", **dict.fromkeys(("word_low", "counts", "pair_low", "codes"), b"")}
     for row in pieces.orderBy("piece").toLocalIterator():
