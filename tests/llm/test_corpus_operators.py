@@ -160,6 +160,18 @@ def test_every_pair_of_words_counts(spark):
         assert r.score == pytest.approx(want, abs=0.01 * r.n_tokens)
 
 
+def test_scores_do_not_depend_on_pieces_and_chunks(spark, docs, no_docs, monkeypatch):
+    twice = docs.unionAll(docs).coalesce(1)
+    whole = language_model.score_texts(twice, docs).collect()
+    monkeypatch.setattr(language_model, "PIECE_CHARS", 20_000)
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 500)
+    parted = language_model.score_texts(twice, docs).collect()
+    rows = [sorted(((r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in x)) for x in (whole, parted)]
+    assert len(rows[0]) == len(rows[1]) == 2 * docs.count()
+    assert language_model.score_texts(no_docs, docs).count() == 0
+    assert all(a[:4] == b[:4] and a[4:] == pytest.approx(b[4:], rel=0.005) for a, b in zip(*rows, strict=True))
+
+
 def test_slopes_of_the_network_equal_differences():
     rng = np.random.default_rng(0)
     net = toxicity.Network([np.zeros(9, np.float32)] + [np.zeros(toxicity.CHARS, np.float32)] * 3)

@@ -2,15 +2,16 @@
 
 The first level holds the words of the training texts, by their hashes, with
 their counts. The second level holds, below each word, all words that came
-before it, with the word's probability after them in one byte.
-Each level is an Elias-Fano sequence: the rising pointers from parents to
-children are a string of bits, one for each parent and child, and a child is
-stored only by 32 bits relative to its parent, in rising order. A look-up is a
-search for these bits among the parent's children.
+before it, with how often they did in one byte. Each level is an Elias-Fano
+sequence: the rising pointers from parents to children are a string of bits, one
+for each parent and child, and a child is stored only by 32 bits relative to its
+parent, in rising order. A look-up is a search for these bits among the parent's
+children.
 
-The trie is built in pieces by hash range, each in its own task, and used in
-blocks of bounded size. A token's score depends on the piece of its own word
-alone, so what the blocks give is added up.
+The trie is divided into pieces by word, and no process ever holds more than one.
+Texts are read in chunks. Each chunk asks every piece once for the words and
+pairs it holds, and its texts are scored where the answers meet. The pairs of
+very common words are spread over all pieces.
 
 The probability of a word after another is a weighted mean of how often it came
 there and how frequent it is at all; words that were never seen share a half
@@ -19,24 +20,24 @@ count. Null and empty texts consist of the end mark only.
 
 from __future__ import annotations
 
-import math
-import tempfile
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from trailmark.llm.texts import read_table
-from trailmark.session import shared_root
 
 START, END = xxh3_64_intdigest(b" "), xxh3_64_intdigest(b"")  # no word is hashed to these
 PAIR_WEIGHT = 0.6
-PIECE_ENTRIES = 500_000
-BLOCK_BYTES = 400 << 20
+PIECE_CHARS = 16 << 20
+CHUNK_TOKENS = 2_000_000
 TEXTS_AT_ONCE = 500
+SAMPLE = 1000  # texts in which very common words are looked for
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,22 +53,6 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return hashed, before, np.array(begins, dtype=np.int64)
 
 
-def count_words(texts: DataFrame, with_before: bool = False) -> DataFrame:
-    """(word, n) over all texts, or (word, before, n). Tasks add up what they have before anything is shuffled."""
-    keys = ["word", "before"] if with_before else ["word"]
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(0, len(batch), 4 * TEXTS_AT_ONCE):
-                word, before, _ = tokens(list(batch["text"][i : i + 4 * TEXTS_AT_ONCE]))
-                same = word * np.uint64(0x9E3779B97F4A7C15) + before if with_before else word
-                _, at, n = np.unique(same, return_index=True, return_counts=True)
-                found = {"word": word[at].view(np.int64), "before": before[at].view(np.int64), "n": n}
-                yield pd.DataFrame({k: found[k] for k in (*keys, "n")})
-
-    return texts.select("text").mapInPandas(count, ", ".join(f"{k} long" for k in (*keys, "n"))).groupBy(*keys).agg(F.sum("n").alias("n"))
-
-
 def child_pointers(children: np.ndarray) -> bytes:
     """The number of children of each parent in unary: a 0 for each child, then a 1."""
     bits = np.zeros(int(children.sum()) + len(children), np.uint8)
@@ -94,165 +79,185 @@ def successor(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.
     return low
 
 
-PIECE = "piece long, words long, word_pointers binary, word_low binary, counts binary, pairs long, pair_pointers binary, pair_low binary, codes binary"
-
-
-def build_piece(rows: pd.DataFrame, bits: int, buckets: int) -> pd.DataFrame:
-    """One row with both levels for a range of words. ``rows``: piece, word, entry.
-
-    An entry below 0 is the word itself, with its count negated. Any other is a
-    pair: 32 bits of the word before and the byte of its probability. The range
-    is cut into ``buckets`` by the leading bits of the hash: the parents of the
-    first level.
-    """
-    word, entry = rows["word"].to_numpy(np.int64).view(np.uint64), rows["entry"].to_numpy(np.int64)
-    order = np.lexsort((entry, word))
-    word, entry = word[order], entry[order]
-    own = entry < 0
-    words, pairs, bits = word[own], entry[~own], np.uint64(bits)
-    bucket = (words >> (np.uint64(64) - bits)) & np.uint64(buckets - 1)
-    below = np.bincount(np.searchsorted(words, word[~own]), minlength=len(words))
-    return pd.DataFrame([{
-        "piece": rows["piece"].iloc[0],
-        "words": len(words),
-        "word_pointers": child_pointers(np.bincount(bucket.astype(np.int64), minlength=buckets)),
-        "word_low": (words >> (np.uint64(32) - bits)).astype(np.uint32).tobytes(),
-        "counts": (-entry[own]).astype(np.uint32).tobytes(),
-        "pairs": len(pairs),
-        "pair_pointers": child_pointers(below),
-        "pair_low": (pairs >> 8).astype(np.uint32).tobytes(),
-        "codes": (pairs & 255).astype(np.uint8).tobytes(),
-    }])
+PARTS = "piece long, chunk long, doc_id string, tokens binary, words binary, counts binary, children binary, before binary, pairs binary, totals binary"
+
+
+def _packed(numbers: np.ndarray, kind: type) -> bytes:
+    """First the lowest byte of every number, then the next: the high bytes are nearly all 0 and shrink to nothing when shuffled."""
+    return numbers.astype(kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes() if len(numbers) else b""
+
+
+def _joined(column: pd.Series, kind: type) -> np.ndarray:
+    """The packed numbers of all rows."""
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(np.frombuffer(x, np.uint8).reshape(size, -1).T.tobytes() for x in column), kind)
+
+
+def _rows(rows: list[dict]) -> pd.DataFrame:
+    """``rows`` with all columns of PARTS."""
+    blank = {f.split()[0]: None if " string" in f else b"" for f in PARTS.split(", ")}
+    return pd.DataFrame([blank | r for r in rows], columns=list(blank))
+
+
+def deal(word: np.ndarray, before: np.ndarray, pieces: int, common: np.ndarray) -> tuple[list[dict], np.ndarray]:
+    """The distinct words and pairs of a chunk for each piece, with their counts; and each token's pair, numbered through all pieces."""
+    words, at, counts = np.unique(word, return_inverse=True, return_counts=True)
+    pair, number, n = np.unique(at.astype(np.uint64) << np.uint64(32) | before >> np.uint64(32), return_inverse=True, return_counts=True)
+    of, before = (pair >> np.uint64(32)).astype(np.int64), pair.astype(np.uint32)
+    home = (words & np.uint64(pieces - 1)).astype(np.int64)
+    place = np.where(np.isin(words, common)[of], (home[of] + before) % pieces, home[of])
+    order, own_order = np.argsort(place, kind="stable"), np.argsort(home, kind="stable")
+    cuts, own_cuts = (np.searchsorted(x, np.arange(pieces + 1)) for x in (place[order], home[own_order]))
+    parts = []
+    for piece in range(pieces):
+        mine = order[cuts[piece] : cuts[piece + 1]]
+        here = np.union1d(own_order[own_cuts[piece] : own_cuts[piece + 1]], of[mine])
+        parts.append({
+            "piece": piece,
+            "words": _packed(words[here], np.uint64),
+            "counts": _packed(np.where(home[here] == piece, counts[here], 0), np.uint32),
+            "children": _packed(np.bincount(np.searchsorted(here, of[mine]), minlength=len(here)), np.uint32),
+            "before": _packed(before[mine], np.uint32),
+            "pairs": _packed(n[mine], np.uint32),
+        })
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    return parts, rank[number]
+
+
+def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, words, words before and beginnings of so many texts that they have ``size`` tokens."""
+    ids, parts, held = [], [], 0
+    for batch in batches:
+        for i in range(0, len(batch), TEXTS_AT_ONCE):
+            some = batch[i : i + TEXTS_AT_ONCE]
+            word, before, begins = tokens(list(some["text"]))
+            ids += list(some["doc_id"])
+            parts.append((word, before, begins + held))
+            held += len(word)
+            if held >= size:
+                yield ids, *map(np.concatenate, zip(*parts, strict=True))
+                ids, parts, held = [], [], 0
+    if ids:
+        yield ids, *map(np.concatenate, zip(*parts, strict=True))
 
 
 class Trie:
-    """Consecutive pieces as one trie. Its arrays are mapped from a file without a name, which goes with the process."""
-
-    def __init__(self, first_piece: int, pieces: list[dict], bits: int, buckets: int, table: np.ndarray, total: int, distinct: int):
-        self.first_piece, self.pieces, self.bits, self.buckets = first_piece, pieces, bits, buckets
-        self.table, self.total, self.distinct = table, total, distinct
-        self.arrays = None
-
-    def open(self) -> None:
-        def mapped(name: str, kind: type) -> np.ndarray:
-            with tempfile.TemporaryFile() as file:
-                for piece in self.pieces:
-                    file.write(piece[name])
-                file.flush()
-                return np.memmap(file, kind, "r") if file.tell() else np.empty(0, kind)
-
-        def chained(pointers: str, parents: list[int]) -> np.ndarray:
-            parts, so_far = [], 0
-            for piece, n in zip(self.pieces, parents, strict=True):
-                part = first_children(piece[pointers], n)
-                parts.append(part[:-1] + np.uint32(so_far))
-                so_far += int(part[-1])
-            return np.concatenate([*parts, [so_far]]).astype(np.uint32)
-
-        starts = chained("word_pointers", [self.buckets] * len(self.pieces)), chained("pair_pointers", [p["words"] for p in self.pieces])
-        self.arrays = *starts, mapped("word_low", np.uint32), mapped("counts", np.uint32), mapped("pair_low", np.uint32), mapped("codes", np.uint8)
-        self.pieces = None
-
-    def score(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each token: whether its word is known, and log10 of its probability alone and after the word before it. 0 for other blocks' words."""
-        if self.arrays is None:
-            self.open()
-        word_starts, pair_starts, word_low, counts, pair_low, codes = self.arrays
-        bucket = (word >> np.uint64(64 - self.bits)).astype(np.int64) - self.first_piece * self.buckets
-        mine = (bucket >= 0) & (bucket < len(word_starts) - 1)
-        bucket = np.where(mine, bucket, 0)
-        low = (word >> np.uint64(32 - self.bits)).astype(np.uint32)
-        end = np.where(mine, word_starts[bucket + 1], word_starts[bucket])
-        at = successor(word_low, word_starts[bucket], end, low)
-        known = at < end
-        known[known] = word_low[at[known]] == low[known]
-        count = np.zeros(len(word))
-        count[known] = counts[at[known]]
-        alone = np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-        after = alone + math.log10(1 - PAIR_WEIGHT)
-        places = np.flatnonzero(known)
-        begin, end = pair_starts[at[places]], pair_starts[at[places] + 1]
-        wanted = (before[places] >> np.uint64(32)).astype(np.uint32)
-        found = successor(pair_low, begin, end, wanted)
-        hit = found < end
-        hit[hit] = pair_low[found[hit]] == wanted[hit]
-        at_pair = places[hit]
-        after[at_pair] = np.log10(PAIR_WEIGHT * 10 ** self.table[codes[found[hit]]] + 10 ** after[at_pair])
-        return known, np.where(mine, alone, 0), np.where(mine, after, 0)
-
-
-def train(texts: DataFrame) -> Iterator[Trie]:
-    """Tries of bounded size that together hold the model of all ``texts``."""
-    shared_root(texts.sparkSession)
-    words = count_words(texts).withColumnRenamed("n", "count").checkpoint()
-    distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    # There are no more pairs than tokens.
-    piece_bits = max((distinct + total) // PIECE_ENTRIES, 1).bit_length()
-    bits = min(max(distinct.bit_length(), piece_bits), 32)
-    buckets = 1 << (bits - piece_bits)
-    # One byte holds the share of the word before that the pair makes up: 256 even steps of its logarithm.
-    floor = -math.log10(total + 1)
-    table = np.linspace(floor, 0, 256)
-    before = words.select(F.col("word").alias("before"), F.col("count").alias("before_count"))
-    # Every text has one end mark, so this is how often a text begins.
-    begin = F.lit(words.filter(F.col("word") == int(np.uint64(END).astype(np.int64))).agg(F.sum("count")).first()[0] or 1)
-    share = F.col("n") / F.coalesce("before_count", begin)
-    code = F.least(F.lit(255), F.round((F.log10(share) - floor) / -floor * 255)).cast("int")
-    pair = F.shiftleft(F.shiftrightunsigned("before", 32), 8).bitwiseOR(code.cast("long"))
-    # Pairs are by far the largest part: they go to their pieces without being written in between.
-    entries = count_words(texts, with_before=True).join(before, "before", "left").select("word", pair.alias("entry")).unionAll(words.select("word", -F.col("count")))
-    piece = F.shiftrightunsigned("word", 64 - piece_bits)
-    pieces = entries.withColumn("piece", piece).groupBy("piece").applyInPandas(lambda rows: build_piece(rows, bits, buckets), PIECE).checkpoint()
-    block, first, held = [], 0, 0
-    empty = {"words": 0, "word_pointers": child_pointers(np.zeros(buckets, np.int64)), "pair_pointers": b"", **dict.fromkeys(("word_low", "counts", "pair_low", "codes"), b"")}
-    for row in pieces.orderBy("piece").toLocalIterator():
-        while first + len(block) < row["piece"]:
-            block.append(empty)
-        block.append({k: bytes(v) if isinstance(v, bytearray) else v for k, v in row.asDict().items()})
-        held += sum(len(v) for v in block[-1].values() if isinstance(v, bytes))
-        if held > BLOCK_BYTES:
-            yield Trie(first, block, bits, buckets, table, total, distinct)
-            block, first, held = [], first + len(block), 0
-    while first + len(block) < 1 << piece_bits:
-        block.append(empty)
-    if block:
-        yield Trie(first, block, bits, buckets, table, total, distinct)
-
-
-SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
-
-
-def _scores(trie) -> Column:
-    @F.pandas_udf(SCORES)
-    def score(texts: pd.Series) -> pd.DataFrame:
-        model, parts = trie.value, []
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            word, before, begins = tokens(list(texts[i : i + TEXTS_AT_ONCE]))
-            known, alone, after = model.score(word, before)
-            parts.append(pd.DataFrame({
-                "n_tokens": np.diff(begins, append=len(word)),
-                "n_known": np.add.reduceat(known.astype(np.int64), begins),
-                "train_tokens": model.total,
-                "base_score": np.add.reduceat(alone, begins),
-                "score": np.add.reduceat(after, begins),
-            }))
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=[f.split()[0] for f in SCORES.split(", ")])
-
-    return score("text")
+    """The words and pairs of one piece, from the counts of all chunks."""
+
+    def __init__(self, rows: pd.DataFrame):
+        words, at = np.unique(_joined(rows["words"], np.uint64), return_inverse=True)
+        self.counts = np.bincount(at, _joined(rows["counts"], np.uint32), len(words)).astype(np.int64)
+        of = np.repeat(at, _joined(rows["children"], np.uint32)).astype(np.uint64)
+        pairs, same = np.unique(of << np.uint64(32) | _joined(rows["before"], np.uint32), return_inverse=True)
+        n = np.bincount(same, _joined(rows["pairs"], np.uint32), len(pairs))
+        # One byte holds how often a pair occurs: 255 even steps of its logarithm. 0 is never.
+        self.largest = int(n.max(initial=2))
+        self.codes = (1 + np.round(np.log(n) / np.log(self.largest) * 254)).astype(np.uint8)
+        self.bits = min(len(words).bit_length(), 32)
+        self.word_low, self.pair_low = self.low(words), pairs.astype(np.uint32)
+        self.word_pointers = child_pointers(np.bincount(self.bucket(words), minlength=1 << self.bits))
+        self.pair_pointers = child_pointers(np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=len(words)))
+
+    def bucket(self, words: np.ndarray) -> np.ndarray:
+        """The parents of the first level: the leading bits of the hash."""
+        return (words >> np.uint64(32) >> np.uint64(32 - self.bits)).astype(np.int64)
+
+    def low(self, words: np.ndarray) -> np.ndarray:
+        return (words >> np.uint64(32 - self.bits)).astype(np.uint32)
+
+    def look_up(self, words: np.ndarray, children: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of ``words``, and the bytes of their pairs with ``before``, of which each word has as many as ``children`` says."""
+
+        def find(values: np.ndarray, starts: np.ndarray, parents: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            end = starts[parents + 1]
+            at = successor(values, starts[parents], end, wanted)
+            hit = at < end
+            hit[hit] = values[at[hit]] == wanted[hit]
+            return hit, at
+
+        known, at = find(self.word_low, first_children(self.word_pointers, 1 << self.bits), self.bucket(words), self.low(words))
+        counts, codes = np.zeros(len(words), np.int64), np.zeros(len(before), np.uint8)
+        counts[known] = self.counts[at[known]]
+        asked = np.flatnonzero(np.repeat(known, children))
+        hit, found = find(self.pair_low, first_children(self.pair_pointers, len(self.counts)), np.repeat(at, children)[asked], before[asked])
+        codes[asked[hit]] = self.codes[found[hit]]
+        return counts, codes
+
+
+def answer(rows: pd.DataFrame) -> pd.DataFrame:
+    """What a piece has for each chunk that asks. Texts, which are in no piece, go on to their chunk."""
+    if rows["piece"].iloc[0] < 0:
+        return rows
+    trie = Trie(rows[rows["chunk"] < 0])
+    asking = rows[rows["chunk"] >= 0]
+    # All chunks are looked up at once.
+    counts, codes = trie.look_up(*(_joined(asking[c], kind) for c, kind in (("words", np.uint64), ("children", np.uint32), ("before", np.uint32))))
+    totals = _packed(np.array([trie.largest, np.count_nonzero(trie.counts), trie.counts.sum()]), np.int64)
+    out, word, pair = [], 0, 0
+    for r in asking.itertuples():
+        next_word, next_pair = word + len(r.words) // 8, pair + len(r.before) // 4
+        out.append({"piece": r.piece, "chunk": r.chunk, "words": r.words, "children": r.children, "counts": _packed(counts[word:next_word], np.int64), "pairs": codes[pair:next_pair].tobytes(), "totals": totals})
+        word, pair = next_word, next_pair
+    return _rows(out)
+
+
+SCORES = "doc_id string, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def score_chunk(rows: pd.DataFrame) -> pd.DataFrame:
+    """Scores of a chunk's texts from the answers of all pieces."""
+    texts, answers = rows[rows["piece"] < 0], rows[rows["piece"] >= 0].sort_values("piece")
+    largest, distinct, total = _joined(answers["totals"], np.int64).reshape(-1, 3).T
+    # A common word is in many pieces, and its count in one of them.
+    words, at = np.unique(_joined(answers["words"], np.uint64), return_inverse=True)
+    counts = np.bincount(at, _joined(answers["counts"], np.int64))
+    codes = _joined(answers["pairs"], np.uint8)
+    n = np.where(codes > 0, np.repeat(largest.astype(float), answers["pairs"].map(len)) ** ((codes - 1.0) / 254), 0)
+    number = _joined(texts["tokens"], np.uint32)
+    lengths = texts["tokens"].map(len).to_numpy() // 4
+    begins = np.cumsum(lengths) - lengths
+    count = counts[np.repeat(at, _joined(answers["children"], np.uint32))][number]
+    before = np.roll(count, 1)
+    before[begins] = counts[np.searchsorted(words, np.uint64(END))]  # every text has one end mark, so this is how often a text begins
+    alone = (count + 0.5) / (total.sum() + 0.5 * (distinct.sum() + 1))
+    after = PAIR_WEIGHT * n[number] / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone
+    return pd.DataFrame({
+        "doc_id": texts["doc_id"].to_numpy(),
+        "n_tokens": lengths,
+        "n_known": np.add.reduceat((count > 0).astype(np.int64), begins),
+        "train_tokens": total.sum(),
+        "base_score": np.add.reduceat(np.log10(alone), begins),
+        "score": np.add.reduceat(np.log10(after), begins),
+    })
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """doc_id and scores of every text in ``docs``, by a model of the texts in ``training``."""
-    spark = docs.sparkSession
-    scored = [docs.select("doc_id", F.xxhash64("text").alias("text_key"), _scores(spark.sparkContext.broadcast(trie)).alias("s")) for trie in train(training)]
-    if len(scored) == 1:
-        return scored[0].select("doc_id", "s.*")
-    total = None
-    for number, part in enumerate(scored):
-        part = part.distinct().select("doc_id", "text_key", F.lit(number).alias("block"), "s.*")
-        total = part if total is None else total.unionAll(part)
-    same = [F.max(c).alias(c) for c in ("n_tokens", "train_tokens")]
-    return total.groupBy("doc_id", "text_key").agg(*same, *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score"))).drop("text_key")
+    """doc_id and scores of every row in ``docs``, by a model of the texts in ``training``."""
+    both = docs.select("text").unionAll(training.select("text"))
+    chars, texts = both.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("*")).first()
+    pieces = 1 << (chars // PIECE_CHARS).bit_length()
+    # The sample only says which words to spread; no count comes from it.
+    sample = both.sample(min(1.0, SAMPLE / max(texts, 1)), 1).select(F.substring("text", 1, 10_000).alias("text")).collect()
+    seen = tokens([r["text"] for r in sample])[0].tolist() if sample else []
+    common = np.array([w for w, n in Counter(seen).items() if 4 * n * pieces > len(seen)], np.uint64)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, word, before, _ in _chunks(batches, CHUNK_TOKENS):
+            yield _rows([part | {"chunk": -1} for part in deal(word, before, pieces, common)[0]])
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for i, (ids, word, before, begins) in enumerate(_chunks(batches, CHUNK_TOKENS)):
+            chunk = (TaskContext.get().partitionId() << 32) + i
+            parts, number = deal(word, before, pieces, common)
+            yield _rows([part | {"chunk": chunk, "counts": b"", "pairs": b""} for part in parts])
+            ends = [*begins[1:], len(word)]
+            yield _rows([{"piece": -1 - chunk, "chunk": chunk, "doc_id": d, "tokens": _packed(number[a:b], np.uint32)} for d, a, b in zip(ids, begins, ends, strict=True)])
+
+    named = [df.select(F.col("doc_id").cast("string"), "text") for df in (training, docs)]
+    parts = named[0].mapInPandas(count, PARTS).unionAll(named[1].mapInPandas(ask, PARTS))
+    scored = parts.groupBy("piece").applyInPandas(answer, PARTS).groupBy("chunk").applyInPandas(score_chunk, SCORES)
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def text_likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:
