@@ -160,6 +160,12 @@ def test_every_pair_of_words_counts(spark):
         assert r.score == pytest.approx(want, abs=0.01 * r.n_tokens)
 
 
+def test_repeated_rows_are_all_scored_by_a_large_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_CHARS", 5)
+    rows = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, None), (None, None), (1, "three")], "doc_id long, text string")
+    assert Counter((r.doc_id, r.n_tokens) for r in language_model.score_texts(rows, rows).collect()) == {(1, 3): 2, (None, 1): 2, (1, 2): 1}
+
+
 def test_scores_do_not_depend_on_pieces_and_chunks(spark, docs, no_docs, monkeypatch):
     twice = docs.unionAll(docs).coalesce(1)
     whole = language_model.score_texts(twice, docs).collect()

@@ -185,19 +185,24 @@ class Trie:
         return counts, codes
 
 
-def answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """What a piece has for each chunk that asks. Texts, which are in no piece, go on to their chunk."""
+def answer(rows: pd.DataFrame, common: np.ndarray) -> pd.DataFrame:
+    """What a piece has for each chunk that asks. Texts, which are in no piece, go on to their chunk.
+
+    Answers name only the ``common`` words, which have to be found again; the others are 0.
+    """
     if rows["piece"].iloc[0] < 0:
         return rows
     trie = Trie(rows[rows["chunk"] < 0])
     asking = rows[rows["chunk"] >= 0]
     # All chunks are looked up at once.
-    counts, codes = trie.look_up(*(_joined(asking[c], kind) for c, kind in (("words", np.uint64), ("children", np.uint32), ("before", np.uint32))))
+    words, children, before = (_joined(asking[c], kind) for c, kind in (("words", np.uint64), ("children", np.uint32), ("before", np.uint32)))
+    counts, codes = trie.look_up(words, children, before)
+    names = np.where(np.isin(words, common), words, np.uint64(0))
     totals = _packed(np.array([trie.largest, np.count_nonzero(trie.counts), trie.counts.sum()]), np.int64)
     out, word, pair = [], 0, 0
     for r in asking.itertuples():
         next_word, next_pair = word + len(r.words) // 8, pair + len(r.before) // 4
-        out.append({"piece": r.piece, "chunk": r.chunk, "words": r.words, "children": r.children, "counts": _packed(counts[word:next_word], np.int64), "pairs": codes[pair:next_pair].tobytes(), "totals": totals})
+        out.append({"piece": r.piece, "chunk": r.chunk, "words": _packed(names[word:next_word], np.uint64), "children": r.children, "counts": _packed(counts[word:next_word], np.int64), "pairs": codes[pair:next_pair].tobytes(), "totals": totals})
         word, pair = next_word, next_pair
     return _rows(out)
 
@@ -210,16 +215,18 @@ def score_chunk(rows: pd.DataFrame) -> pd.DataFrame:
     texts, answers = rows[rows["piece"] < 0], rows[rows["piece"] >= 0].sort_values("piece")
     largest, distinct, total = _joined(answers["totals"], np.int64).reshape(-1, 3).T
     # A common word is in many pieces, and its count in one of them.
-    words, at = np.unique(_joined(answers["words"], np.uint64), return_inverse=True)
-    counts = np.bincount(at, _joined(answers["counts"], np.int64))
+    names, counts = _joined(answers["words"], np.uint64), _joined(answers["counts"], np.int64).copy()
+    common, at = np.unique(names[names > 0], return_inverse=True)
+    sums = np.bincount(at, counts[names > 0]).astype(np.int64)
+    counts[names > 0] = sums[at]
     codes = _joined(answers["pairs"], np.uint8)
     n = np.where(codes > 0, np.repeat(largest.astype(float), answers["pairs"].map(len)) ** ((codes - 1.0) / 254), 0)
     number = _joined(texts["tokens"], np.uint32)
     lengths = texts["tokens"].map(len).to_numpy() // 4
     begins = np.cumsum(lengths) - lengths
-    count = counts[np.repeat(at, _joined(answers["children"], np.uint32))][number]
+    count = np.repeat(counts, _joined(answers["children"], np.uint32))[number]
     before = np.roll(count, 1)
-    before[begins] = counts[np.searchsorted(words, np.uint64(END))]  # every text has one end mark, so this is how often a text begins
+    before[begins] = sums[np.searchsorted(common, np.uint64(END))]  # every text has one end mark, so this is how often a text begins
     alone = (count + 0.5) / (total.sum() + 0.5 * (distinct.sum() + 1))
     after = PAIR_WEIGHT * n[number] / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone
     return pd.DataFrame({
@@ -240,7 +247,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     # The sample only says which words to spread; no count comes from it.
     sample = both.sample(min(1.0, SAMPLE / max(texts, 1)), 1).select(F.substring("text", 1, 10_000).alias("text")).collect()
     seen = tokens([r["text"] for r in sample])[0].tolist() if sample else []
-    common = np.array([w for w, n in Counter(seen).items() if 4 * n * pieces > len(seen)], np.uint64)
+    common = np.array([END, *(w for w, n in Counter(seen).items() if w != END and 4 * n * pieces > len(seen))], np.uint64)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, word, before, _ in _chunks(batches, CHUNK_TOKENS):
@@ -256,7 +263,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     named = [df.select(F.col("doc_id").cast("string"), "text") for df in (training, docs)]
     parts = named[0].mapInPandas(count, PARTS).unionAll(named[1].mapInPandas(ask, PARTS))
-    scored = parts.groupBy("piece").applyInPandas(answer, PARTS).groupBy("chunk").applyInPandas(score_chunk, SCORES)
+    scored = parts.groupBy("piece").applyInPandas(lambda rows: answer(rows, common), PARTS).groupBy("chunk").applyInPandas(score_chunk, SCORES)
     return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
