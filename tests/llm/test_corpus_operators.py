@@ -146,6 +146,15 @@ def test_word_scores_equal_plain_counts(spark, docs, no_docs):
     assert language_model.score_texts(docs, no_docs).count() == docs.count()
 
 
+def test_gpl_file_headers_name_their_version(spark):
+    header = """# {0} is free software: you can redistribute it and/or modify it under the terms of the GNU
+    # {1}General Public License as published by the Free Software Foundation, either version {2} of
+    # the License, or (at your option) any later version."""
+    texts = [header.format("This program", "", 3), header.format("Foo", "", 2), header.format("Foo", "Lesser ", 3)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licences.scan_licences(rows).orderBy("doc_id").collect()] == ["gpl,gpl-3.0", "gpl,gpl-2.0", "gpl"]
+
+
 def test_every_pair_of_words_counts(spark):
     texts = ["one two", "one two", "one three", "four one", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

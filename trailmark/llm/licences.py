@@ -47,6 +47,15 @@ NOTICES = (
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ("hereby granted free of charge",)),
     Template("gpl-3.0", "licensed under the GNU General Public License, version 3", ("gnu general public license", "version 3")),
     Template("gpl-2.0", "licensed under the GNU General Public License, version 2", ("gnu general public license", "version 2")),
+    *(
+        Template(
+            f"gpl-{v}.0",
+            "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+            f"either version {v} of the License, or (at your option) any later version",
+            ("gnu general public license as published", f"version {v} of the license"),
+        )
+        for v in (3, 2)
+    ),
     Template("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc 4 0",)),
     Template("cc-by-4.0", "Licensed under CC BY 4.0", ("cc by 4 0",)),
     Template("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", ("cc by sa 4 0",)),
