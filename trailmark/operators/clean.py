@@ -59,22 +59,35 @@ def clean_geography(geo: DataFrame) -> DataFrame:
     )
 
 
+def account_attributes() -> dict[str, Column]:
+    """The account attributes that reports group by, cleaned."""
+    return {
+        "account_status": lower_clean("account_status"),
+        "segment": lower_clean("segment"),
+        "industry": F.coalesce(clean("industry"), F.lit("Unknown")),
+        "country_code": upper_clean("country_code"),
+        "employee_band": clean("employee_band"),
+        "acquisition_channel": F.lower(clean(F.regexp_replace("acquisition_channel", "-", "_"))),
+    }
+
+
 def clean_accounts(accounts: DataFrame, geo: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Current accounts with normalised text, defaults, quality flags, age and trial length."""
     codes = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_geo_code")).distinct(), bound_by=geo)
+    text = account_attributes()
     a = latest_batch(accounts).select(
         clean("account_id").alias("account_id"),
         clean("account_name").alias("account_name"),
-        upper_clean("country_code").alias("country_code"),
+        text["country_code"].alias("country_code"),
         clean("city").alias("city"),
-        F.coalesce(clean("industry"), F.lit("Unknown")).alias("industry"),
-        clean("employee_band").alias("employee_band"),
-        lower_clean("segment").alias("segment"),
+        text["industry"].alias("industry"),
+        text["employee_band"].alias("employee_band"),
+        text["segment"].alias("segment"),
         "created_at",
         "trial_start_date",
         "trial_end_date",
-        lower_clean("account_status").alias("account_status"),
-        F.lower(clean(F.regexp_replace("acquisition_channel", "-", "_"))).alias("acquisition_channel"),
+        text["account_status"].alias("account_status"),
+        text["acquisition_channel"].alias("acquisition_channel"),
         "batch_id",
         "loaded_at",
         flag(F.col("trial_start_date").isNull()).alias("is_trial_date_missing"),

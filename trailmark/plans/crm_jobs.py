@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from trailmark.functions.dates import DEFAULT_AS_OF
 from trailmark.operators import activation as ac
 from trailmark.operators import approx as apx
 from trailmark.operators import clean as cl
+from trailmark.operators import history as hs
 from trailmark.operators import marts as dm
 from trailmark.operators import metrics as kp
 from trailmark.operators import quality as dq
-from trailmark.plans.publish import append_new_keys, current_version, read_published, replace_table
+from trailmark.plans.publish import append_new_keys, current_version, publish, read_published, replace_table
 from trailmark.session import new_work_dir
 from trailmark.sources.folders import path_exists
 from trailmark.sources.tables import Tables
@@ -478,3 +480,35 @@ def quality_monitor_job(spark: SparkSession, tables_dir: str, monitor_path: str
     t = Tables(spark, tables_dir)
     path = monitor_path or f"{new_work_dir(spark, 'quality-monitor')}/quality_monitor"
     return append_new_keys(dq.quality_monitor(t.product_events, t.event_aliases), path, ["batch_id"], exists=path_exists(spark, path))
+
+
+def account_status_churn_job(spark: SparkSession, tables_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly churn rate from dated status changes, for all accounts or by their attributes."""
+    t = Tables(spark, tables_dir)
+    return hs.account_status_churn(ac.current_accounts(t.accounts), t.account_status_history, by=by)
+
+
+def stage_history_conversion_job(spark: SparkSession, tables_dir: str, stages: Sequence[str] = kp.PIPELINE_STAGES) -> DataFrame:
+    """Conversion from each pipeline stage to the next, from the log of stage changes."""
+    t = Tables(spark, tables_dir)
+    return hs.stage_history_conversion(t.deal_stage_history, t.deals, stages)
+
+
+def account_history_job(spark: SparkSession, tables_dir: str, target: str | None = None, batch_ids: Sequence[int] | None = None) -> DataFrame:
+    """Take the account batches that the history under ``target`` lacks into it, and return it.
+
+    ``batch_ids`` names batches to take in, also ones that were reloaded. Without news nothing is written.
+    """
+    root = target or new_work_dir(spark, "account-history")
+    accounts = Tables(spark, tables_dir).accounts
+    known, history = [], None
+    if current_version(spark, root) is not None:
+        history = read_published(spark, root, "account_history")
+        known = [r.batch_id for r in read_published(spark, root, "account_history_batches").collect()]
+    staged = {r.batch_id for r in accounts.select("batch_id").distinct().collect()}  # one number for each day
+    added = sorted(staged.intersection(batch_ids) if batch_ids is not None else staged.difference(known))
+    if history is None or added:
+        batches = spark.createDataFrame([(b,) for b in sorted({*known, *added})], "batch_id bigint")
+        steps = [("account_history", lambda: hs.add_account_batches(accounts, added, history, known)), ("account_history_batches", lambda: batches)]
+        publish(spark, root, steps)
+    return read_published(spark, root, "account_history")

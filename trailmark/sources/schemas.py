@@ -31,6 +31,8 @@ DDL = {
     "event_timestamp timestamp_ntz, ingested_at timestamp_ntz, event_date timestamp_ntz, platform string, "
     "device_type string, app_version string, country_code string, is_test_event int, source_system string, "
     + LINEAGE,
+    "deal_stage_history": "deal_id string, stage_id string, changed_at timestamp_ntz",
+    "account_status_history": "account_id string, status string, changed_at timestamp_ntz",
     "kyc_users": "user_id string, signup_time string, age int, country string, acquisition_source string, "
     "fraud_risk_score double",
     "kyc_devices": "user_id string, device_type string, os string, device_model string, camera_quality_score int",
