@@ -185,3 +185,17 @@ def test_journey_numbering_spans_partitions(spark):
     want = sorted(rows, key=lambda r: ((r[2] is None), r[2] or "", r[0]))
     assert [g[0] for g in got] == list(range(1, len(rows) + 1))
     assert [g[2] for g in got] == [w[0] for w in want]
+
+
+def test_session_paths_collapse_retries_only(spark):
+    walks = {
+        ("u1", "s1"): [("start_kyc", "success"), ("face_match", "fail"), (" Face_Match", "fail"), ("start_kyc", "abandon")],
+        ("u2", "s1"): [("start_kyc", "success"), ("face_match", "success"), ("start_kyc", "success")],
+        ("u1", "s2"): [("liveness_check", "fail"), ("kyc_approved", "success"), ("kyc_approved", "fail")],
+        ("u3", None): [("start_kyc", "success")],
+        ("u3", "s9"): [("liveness_check", "success")],
+    }
+    rows = [(100 * i + j, *key, *event) for i, (key, walk) in enumerate(walks.items()) for j, event in enumerate(walk)]
+    got = {r.path: tuple(r)[1:] for r in fn.session_paths(events(spark, (rows + rows[:3])[::-1])).collect()}
+    assert got == {"start_kyc > face_match > start_kyc": (2, 2 / 3 * 100, 0, 1), "kyc_approved": (1, 1 / 3 * 100, 1, 0)}
+    assert fn.session_paths(events(spark, [])).count() == 0

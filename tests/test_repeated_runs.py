@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from trailmark.operators import funnel
@@ -63,3 +64,20 @@ def test_both_spellings_of_the_test_flag(spark, tmp_path):
     (tmp_path / "events.csv").write_text("\n".join(lines))
     read = read_source(spark, str(tmp_path / "events.csv"), "product_events", "csv").orderBy("event_id")
     assert [r.is_test_event for r in read.collect()] == [1, 1, 0, 0, None]
+
+
+@pytest.mark.parametrize(
+    "log,job",
+    [
+        ("publish_log", lambda s, d, at: crm_jobs.roll_currency_rates_job(s, d, target=at)),
+        ("publish_log", lambda s, d, at: crm_jobs.account_history_job(s, d, at)),
+        ("publish_log", lambda s, d, at: refresh.refresh_marts_job(s, d, at)),
+        ("clean/publish_log", lambda s, d, at: refresh.nightly_refresh_job(s, d, at)),
+        ("monitor", lambda s, d, at: crm_jobs.quality_monitor_job(s, d, f"{at}/monitor")),
+        ("log", lambda s, d, at: refresh.load_audit_log_job(s, d, f"{at}/log")),
+        ("loads", lambda s, d, at: refresh.incremental_fact_events_job(s, d, target=at)),
+    ],
+)
+def test_an_interrupted_first_write_is_no_obstacle(spark, sf0001, tmp_path, log, job):
+    (tmp_path / log / "_temporary" / "0").mkdir(parents=True)
+    assert job(spark, sf0001, str(tmp_path)).count() > 0

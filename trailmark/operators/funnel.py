@@ -433,3 +433,29 @@ def user_step_matrix(flags: DataFrame, steps: Sequence[str] = KYC_STEPS) -> Data
         cols.append(F.max(F.when(F.col("step") == s, F.col("succeeded"))).alias(f"succeeded_{s}"))
     wide = flags.groupBy("user_id").agg(*cols)
     return wide.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in wide.columns if c != "user_id"])
+
+
+def session_paths(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+    """Every route of steps that sessions took, with how many took it and were approved or abandoned.
+
+    A session is one user's session_id. A step that directly follows itself is a retry and
+    written once; one that returns later is written again. Copies of an event change nothing.
+    """
+    fe = funnel_events(events, steps, unique=False).where(F.col("session_id").isNotNull())
+    per_session = fe.groupBy("user_id", "session_id").agg(
+        F.array_sort(F.collect_set(F.struct("event_id", "step"))).alias("_events"),
+        F.max((F.col("step") == FINAL_STEP) & (F.col("status") == "success")).alias("_approved"),
+        F.max(F.struct("event_id", "status"))["status"].alias("_last_status"),
+    )
+    walked = F.expr("transform(filter(_events, (e, i) -> i = 0 or e.step <> _events[i - 1].step), e -> e.step)")
+    paths = (
+        per_session.select(F.array_join(walked, " > ").alias("path"), "_approved", "_last_status")
+        .groupBy("path")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("_approved").alias("approved_sessions"),
+            F.count_if(F.col("_last_status") == "abandon").alias("abandoned_sessions"),
+        )
+    )
+    total = paths.agg(F.sum("sessions")).scalar()
+    return paths.select("path", "sessions", pct(F.col("sessions"), total).alias("share_pct"), "approved_sessions", "abandoned_sessions")

@@ -379,3 +379,8 @@ def last_step_distribution_by_session_job(spark: SparkSession, tables_dir: str)
     """Where unapproved journeys end when the last event is taken by session start, not event order."""
     t = Tables(spark, tables_dir)
     return fn.last_step_distribution(fn.last_event(t.kyc_events, t.kyc_sessions), t.kyc_users, step_col="session_last_step")
+
+
+def session_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routes that users really take through onboarding."""
+    return fn.session_paths(Tables(spark, tables_dir).kyc_events)

@@ -23,10 +23,18 @@ class RefreshError(RuntimeError):
     """A refresh step failed; the message names it."""
 
 
+LOG_SCHEMA = "version string, published_at timestamp_ntz, tables string"
+
+
 def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/publish_log"
 
 
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    """The log's rows. With its declared schema, a log whose first write was interrupted reads as empty."""
+    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
+
+
 class Publication:
     """One version being written under ``root``; visible to readers only after ``commit``.
 
@@ -79,7 +87,7 @@ class Publication:
     def commit(self) -> str:
         self.spark.createDataFrame(
             [(self.version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(self.names))],
-            "version string, published_at timestamp_ntz, tables string",
+            LOG_SCHEMA,
         ).write.mode("append").parquet(_log_path(self.root))
         return self.version
 
@@ -116,7 +124,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest published version under ``root``, or None before the first publish."""
     if not path_exists(spark, _log_path(root)):
         return None
-    row = spark.read.parquet(_log_path(root)).orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
+    row = _log(spark, root).orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
     return row[0] if row else None
 
 
@@ -130,7 +138,7 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
 
 def published_tables(spark: SparkSession, root: str, version: str) -> list[str]:
     """Names of the tables a version published."""
-    row = spark.read.parquet(_log_path(root)).where(F.col("version") == version).select("tables").first()
+    row = _log(spark, root).where(F.col("version") == version).select("tables").first()
     return row[0].split(",") if row and row[0] else []
 
 
@@ -162,7 +170,7 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str], exists: bool
     Pass ``exists=False`` for a path this run has just chosen.
     """
     spark = df.sparkSession
-    existing = spark.read.parquet(path) if exists else None
+    existing = spark.read.schema(df.schema).parquet(path) if exists else None
     new = df
     if existing is not None:
         cond = None

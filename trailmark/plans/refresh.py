@@ -206,7 +206,7 @@ def load_fact_batches(events: DataFrame, aliases: DataFrame, target: str, batch_
     if batch_ids is None:
         src, named = events, events.select("batch_id")
         if path_exists(spark, log):
-            named = named.unionAll(spark.read.parquet(log).select("batch_id"))
+            named = named.unionAll(spark.read.schema("batch_id bigint, load string").parquet(log).select("batch_id"))
     else:
         src = events.where(F.col("batch_id").isin(list(batch_ids)))
         named = spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint")

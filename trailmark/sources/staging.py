@@ -93,7 +93,7 @@ def append_load_log(spark: SparkSession, staged: Mapping[str, DataFrame], log_pa
     """
     rows = load_log_rows(staged)
     if exists:
-        logged = spark.read.parquet(log_path).select("table_name", "batch_id", "source_file")
+        logged = spark.read.schema(rows.schema).parquet(log_path).select("table_name", "batch_id", "source_file")
         cond = (
             (rows.table_name == logged.table_name)
             & (rows.batch_id == logged.batch_id)
