@@ -39,13 +39,18 @@ def months_frame(spark: SparkSession, starts: Sequence[dt.datetime]) -> DataFram
     )
 
 
+def is_churn(status: str) -> Column:
+    """Whether a status in any spelling means that the account has left; null for none."""
+    return lower_clean(status).isin(*CHURNED)
+
+
 def churned_at(changes: DataFrame, moments: Sequence[dt.datetime]) -> DataFrame:
     """(account_id, churned): for each moment whether the account had churned, null before its first change.
 
     Of changes with the same time a churn wins.
     """
     known = changes.select(
-        clean("account_id").alias("account_id"), "changed_at", lower_clean("status").isin(*CHURNED).alias("churned")
+        clean("account_id").alias("account_id"), "changed_at", is_churn("status").alias("churned")
     ).where("account_id is not null and churned is not null")
 
     def state(moment: dt.datetime) -> Column:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from trailmark.functions.dates import DEFAULT_AS_OF
 from trailmark.operators import activation as ac
 from trailmark.operators import approx as apx
+from trailmark.operators import churn_signals as cs
 from trailmark.operators import clean as cl
 from trailmark.operators import history as hs
 from trailmark.operators import marts as dm
 from trailmark.operators import metrics as kp
 from trailmark.operators import quality as dq
-from trailmark.plans.publish import append_new_keys, current_version, publish, read_published, replace_table
+from trailmark.plans.publish import Publication, append_new_keys, current_version, publish, read_published, replace_table
 from trailmark.session import new_work_dir
 from trailmark.sources.folders import path_exists
 from trailmark.sources.tables import Tables
@@ -512,3 +513,39 @@ def account_history_job(spark: SparkSession, tables_dir: str, target: str | None
         steps = [("account_history", lambda: hs.add_account_batches(accounts, added, history, known)), ("account_history_batches", lambda: batches)]
         publish(spark, root, steps)
     return read_published(spark, root, "account_history")
+
+
+def churn_signal_strength_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each part of the engagement score went with churn in the past months."""
+    t = Tables(spark, tables_dir)
+    events = ac.account_events(t.product_events, t.event_aliases)
+    return cs.churn_signal_strength(ac.current_accounts(t.accounts), t.account_status_history, events, t.deals)
+
+
+TEST_MONTHS = 3
+
+
+def churn_risk_model_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Probability of churning within the month, for every past month and account active at its start and for now.
+
+    Under ``target`` it publishes the probabilities (``churn_risk``) and, from a model fitted on earlier
+    months, the log loss of the last three known ones (``churn_risk_test``). The fitted models are stored
+    beside them, in ``models`` under the published version.
+    """
+    root = target or new_work_dir(spark, "churn-risk")
+    t = Tables(spark, tables_dir)
+    events = ac.account_events(t.product_events, t.event_aliases)
+    pub = Publication(spark, root)
+    pub.write("churn_inputs", lambda: cs.churn_inputs(ac.current_accounts(t.accounts), t.account_status_history, events, t.deals))
+    inputs = pub.read("churn_inputs")
+    last = inputs.where("churned is not null").agg(F.max("month")).first()[0]
+    if last is None:  # nothing to learn from
+        pub.write("churn_risk", lambda: inputs.select("year_month", "account_id", "churned", F.lit(0.5).alias("churn_probability")))
+    else:
+        model = cs.fit_churn_model(inputs, f"{root}/models/{pub.version}/all_months")
+        pub.write("churn_risk", lambda: cs.churn_probability(model, inputs).drop("month"))
+        earlier, tested = inputs.where(F.col("month") <= last - TEST_MONTHS), inputs.where(F.col("month") > last - TEST_MONTHS)
+        if earlier.where("churned is not null").limit(1).count():
+            pub.write("churn_risk_test", lambda: cs.log_loss(cs.churn_probability(cs.fit_churn_model(earlier, f"{root}/models/{pub.version}/earlier_months"), tested)))
+    pub.commit()
+    return pub.read("churn_risk")
