@@ -73,6 +73,28 @@ def event_milestones(acct_events: DataFrame) -> DataFrame:
     )
 
 
+def event_rollup(clean_evts: DataFrame) -> DataFrame:
+    """Account events of a batch with the same user, day and name as one row. The rollups of all batches serve for the whole log."""
+    ts = F.col("event_timestamp")
+    keys = ["batch_id", "account_id", "user_id", F.col("event_date").alias("event_day"), "event_name_canonical", "is_core_event"]
+    rows = clean_evts.where(F.col("account_id").isNotNull())
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"), F.min(ts).alias("first_at"), F.max(ts).alias("last_at"))
+
+
+def milestones_from_rollup(rollup: DataFrame) -> DataFrame:
+    """As ``event_milestones``, from rollups of the events."""
+    name, core = F.col("event_name_canonical"), F.col("is_core_event") == 1
+    return rollup.groupBy("account_id").agg(
+        F.min(F.when(name == "login", F.col("first_at"))).alias("first_login_at"),
+        F.min(F.when(core, F.col("first_at"))).alias("first_core_event_at"),
+        F.max(F.when(core, F.col("last_at"))).alias("last_core_event_at"),
+        F.max("last_at").alias("last_event_at"),
+        F.sum("events").alias("event_count"),
+        *[F.max(flag(name == n)).cast("int").alias(a) for a, n in FEATURE_FLAGS],
+        F.countDistinct(F.when(name != "login", name)).alias("distinct_features"),
+    )
+
+
 def first_core_event(acct_events: DataFrame) -> DataFrame:
     """Name of the first core event, by the warehouse rule and ranking core events only.
 

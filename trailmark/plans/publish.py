@@ -128,6 +128,11 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def published_versions(spark: SparkSession, root: str) -> dict[str, dt.datetime]:
+    """When each version under ``root`` was published."""
+    return {r.version: r.published_at for r in _log(spark, root).collect()} if path_exists(spark, _log_path(root)) else {}
+
+
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
     """One table of a published version (the current one by default)."""
     version = version or current_version(spark, root)

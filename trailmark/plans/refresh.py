@@ -98,8 +98,18 @@ def clean_inputs_from_published(spark: SparkSession, clean_root: str) -> dict[st
     return {name: reader(name) for name in CLEAN_TABLES}
 
 
-def mart_steps(clean: Mapping[str, Callable[[], DataFrame]], as_of: dt.datetime = DEFAULT_AS_OF):
-    """Dimensions and facts built from the clean layer."""
+def mart_steps(
+    clean: Mapping[str, Callable[[], DataFrame]], as_of: dt.datetime = DEFAULT_AS_OF, usage: Callable[[], tuple[DataFrame, DataFrame]] | None = None
+):
+    """Dimensions and facts built from the clean layer.
+
+    ``usage`` gives the accounts' event milestones and active users where they are known already.
+    """
+
+    def usage_from_events() -> tuple[DataFrame, DataFrame]:
+        ce = clean["clean_events"]()
+        milestones = ac.event_milestones(ac.account_events_from_clean(ce))
+        return milestones, ac.active_users_in(ce.select("account_id", "user_id", F.col("event_date").alias("event_day")), as_of)
 
     def geo_lookup() -> DataFrame:
         g = clean["clean_geography"]()
@@ -113,9 +123,7 @@ def mart_steps(clean: Mapping[str, Callable[[], DataFrame]], as_of: dt.datetime
         return dm.dim_user_from_clean(clean["clean_users"](), a, as_of)
 
     def activation() -> DataFrame:
-        ce = clean["clean_events"]()
-        milestones = ac.event_milestones(ac.account_events_from_clean(ce))
-        active = ac.active_users_in(ce.select("account_id", "user_id", F.col("event_date").alias("event_day")), as_of)
+        milestones, active = (usage or usage_from_events)()
         deals = ac.deal_activity_from_clean(clean["clean_deals"]())
         seats = ac.seat_utilisation_in(clean["clean_users"]().select("account_id", "user_status", "is_admin"), active)
         accts = ac.current_accounts_from_clean(clean["clean_accounts"]())
