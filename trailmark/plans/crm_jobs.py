@@ -20,6 +20,7 @@ from trailmark.operators import history as hs
 from trailmark.operators import marts as dm
 from trailmark.operators import metrics as kp
 from trailmark.operators import quality as dq
+from trailmark.operators import scorecard as sc
 from trailmark.plans.publish import Publication, append_new_keys, current_version, publish, read_published, replace_table
 from trailmark.session import new_work_dir
 from trailmark.sources.folders import path_exists
@@ -549,3 +550,17 @@ def churn_risk_model_job(spark: SparkSession, tables_dir: str, target: str | Non
             pub.write("churn_risk_test", lambda: cs.log_loss(cs.churn_probability(cs.fit_churn_model(earlier, f"{root}/models/{pub.version}/earlier_months"), tested)))
     pub.commit()
     return pub.read("churn_risk")
+
+
+def kpi_scorecard_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Compute the executive scorecard and replace the published one."""
+    x = AccountInputs(spark, tables_dir, as_of)
+    deals = sc.deal_parts(x.t.deals, x.t.currency_rates)
+    out = sc.kpi_scorecard(x.t.accounts, x.timing, x.milestones, x.seats, kp.current_users(x.t.crm_users), deals, as_of)
+    return replace_table(out, target or new_work_dir(spark, "scorecard"), "kpi_scorecard")
+
+
+def activation_definition_check_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Trial conversion under sixteen definitions of an activated account."""
+    x = AccountInputs(spark, tables_dir, as_of)
+    return sc.activation_definition_check(x.accounts, x.events, as_of=as_of)
