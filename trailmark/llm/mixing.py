@@ -36,6 +36,15 @@ def text_form(text: str = "text", long_chars: int = 5000) -> Column:
     return F.when(F.coalesce(F.length(text), F.lit(0)) >= long_chars, "long").otherwise("short")
 
 
+def _weight(path: Sequence[str], weights: Mapping[str, float]) -> Column:
+    """The weight of the branch that the columns ``path`` lead to."""
+    weight, name = F.lit(1.0), F.concat_ws("/", *path)
+    for branch, value in weights.items():
+        if branch.count("/") + 1 == len(path):
+            weight = F.when(name == branch, float(value)).otherwise(weight)
+    return weight
+
+
 def _share(nodes: DataFrame, parents: list[str], node: str, weights: Mapping[str, float]) -> DataFrame:
     """Divide ``budget`` of each parent among its ``node`` branches, none above its ``most``.
 
@@ -43,18 +52,12 @@ def _share(nodes: DataFrame, parents: list[str], node: str, weights: Mapping[str
     use the share that falls to them get all they can; the others divide the
     rest by weight.
     """
-    path = F.concat_ws("/", *parents, node)
-    depth = len(parents) + 1
-    listed = {k: float(v) for k, v in weights.items() if k.count("/") + 1 == depth}
-    weight = F.lit(1.0)
-    for name, value in listed.items():
-        weight = F.when(path == name, value).otherwise(weight)
     family = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
     by_need = family.orderBy(F.col("most") / F.col("weight"), node)
     ahead = by_need.rowsBetween(Window.unboundedPreceding, -1)
     onward = by_need.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     level = (F.col("budget") - F.coalesce(F.sum("most").over(ahead), F.lit(0))) / F.sum("weight").over(onward)
-    shared = nodes.withColumn("weight", weight).filter("weight > 0").withColumn("level", level)
+    shared = nodes.withColumn("weight", _weight([*parents, node], weights)).withColumn("level", level)
     full = F.col("most") <= F.col("level") * F.col("weight")
     # The first branch that does not fill up has the highest level of those, and it holds for all of them.
     rest = F.max(F.when(~full, F.col("level"))).over(family)
@@ -62,8 +65,10 @@ def _share(nodes: DataFrame, parents: list[str], node: str, weights: Mapping[str
 
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, float], budget: float, max_epochs: int) -> DataFrame:
-    """``leaves`` (the level columns and ``tokens``) with the ``budget`` of each."""
+    """``leaves`` (the level columns and ``tokens``) with the ``budget`` of each. Those below a branch of weight 0 are left out."""
     given = None
+    for depth in range(1, len(levels) + 1):  # first of all, or the branches above would count on what these can use
+        leaves = leaves.filter(_weight(levels[:depth], weights) > 0)
     for i, node in enumerate(levels):
         parents = list(levels[:i])
         nodes = leaves.groupBy(*parents, node).agg((F.sum("tokens") * max_epochs).alias("most"))
