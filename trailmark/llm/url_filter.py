@@ -45,9 +45,14 @@ def url_path(url: str = "url") -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_query(url: str = "url") -> Column:
+    """The query with its question mark; empty if there is none."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1), F.lit(""))
+
+
 def canonical_url(url: str = "url") -> Column:
-    """Host without ``www.`` or ``m.``, path without a final slash or ``.html``, and no scheme, query or fragment."""
-    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), F.regexp_replace(url_path(url), r"(/|\.html)$", ""))
+    """Host without ``www.`` or ``m.``, path without a final slash or ``.html``, and the query; no scheme or fragment."""
+    return F.concat(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), F.regexp_replace(url_path(url), r"(/|\.html)$", ""), url_query(url))
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULES) -> Column:
@@ -87,11 +92,12 @@ def on_list(pages: DataFrame, listed: DataFrame, into: str = "listed") -> DataFr
     possible = F.lit(True)
     for bits, name in zip(_bits(key), names, strict=True):
         possible &= F.coalesce(F.col(name), F.lit(0)).bitwiseAND(bits) == bits
-    keyed = keyed.withColumn(hit, possible).select(*pages.columns, key, hit)
-    # Pages that the filter stops have no key to join on, so they are not looked up.
-    wanted = wanted.withColumnRenamed(key, block).withColumn(into, F.lit(True))
-    joined = keyed.join(wanted, F.when(F.col(hit), F.col(key)) == F.col(block), "left")
-    return joined.select(*pages.columns, F.coalesce(F.col(into), F.lit(False)).alias(into))
+    others = [c for c in pages.columns if c.lower() != into.lower()]
+    keyed = keyed.withColumn(hit, possible).select(*others, key, hit)
+    # Only pages that the filter passes are looked up, so the others are not shuffled.
+    found = keyed.filter(hit).join(wanted.withColumn(into, F.lit(True)), key, "left")
+    passed = found.select(*others, F.coalesce(F.col(into), F.lit(False)).alias(into))
+    return passed.unionAll(keyed.filter(~F.col(hit)).select(*others, F.lit(False).alias(into)))
 
 
 def judge_urls(pages: DataFrame, blocked: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
