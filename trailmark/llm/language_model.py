@@ -15,7 +15,8 @@ very common words are spread over all pieces.
 
 The probability of a word after another is a weighted mean of how often it came
 there and how frequent it is at all; words that were never seen share a half
-count. Null and empty texts consist of the end mark only.
+count. After an unseen word only the frequency counts, so the probabilities of all
+words add up to one after any word. Null and empty texts consist of the end mark only.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from trailmark.llm.texts import read_table
 
 START, END = xxh3_64_intdigest(b" "), xxh3_64_intdigest(b"")  # no word is hashed to these
 PAIR_WEIGHT = 0.6
+# Counts of pairs are exact up to the first number, and beyond it within half a step of their logarithm.
+EXACT, STEP = 96, 0.12
 PIECE_CHARS = 16 << 20
 CHUNK_TOKENS = 2_000_000
 TEXTS_AT_ONCE = 500
@@ -142,6 +145,17 @@ def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[list,
         yield ids, *map(np.concatenate, zip(*parts, strict=True))
 
 
+def quantised(n: np.ndarray) -> np.ndarray:
+    """Counts as one byte each: the count itself up to ``EXACT``, then even steps of its logarithm. 0 is never."""
+    steps = EXACT + np.round(np.log(np.maximum(n, EXACT) / EXACT) / STEP)
+    return np.where(n <= EXACT, n, np.minimum(steps, 255)).astype(np.uint8)
+
+
+def restored(codes: np.ndarray) -> np.ndarray:
+    """The counts that the bytes stand for."""
+    return np.where(codes <= EXACT, codes, EXACT * np.exp((codes.astype(float) - EXACT) * STEP))
+
+
 class Trie:
     """The words and pairs of one piece, from the counts of all chunks."""
 
@@ -151,9 +165,7 @@ class Trie:
         of = np.repeat(at, _joined(rows["children"], np.uint32)).astype(np.uint64)
         pairs, same = np.unique(of << np.uint64(32) | _joined(rows["before"], np.uint32), return_inverse=True)
         n = np.bincount(same, _joined(rows["pairs"], np.uint32), len(pairs))
-        # One byte holds how often a pair occurs: 255 even steps of its logarithm. 0 is never.
-        self.largest = int(n.max(initial=2))
-        self.codes = (1 + np.round(np.log(n) / np.log(self.largest) * 254)).astype(np.uint8)
+        self.codes = quantised(n)
         self.bits = min(len(words).bit_length(), 32)
         self.word_low, self.pair_low = self.low(words), pairs.astype(np.uint32)
         self.word_pointers = child_pointers(np.bincount(self.bucket(words), minlength=1 << self.bits))
@@ -198,7 +210,7 @@ def answer(rows: pd.DataFrame, common: np.ndarray) -> pd.DataFrame:
     words, children, before = (_joined(asking[c], kind) for c, kind in (("words", np.uint64), ("children", np.uint32), ("before", np.uint32)))
     counts, codes = trie.look_up(words, children, before)
     names = np.where(np.isin(words, common), words, np.uint64(0))
-    totals = _packed(np.array([trie.largest, np.count_nonzero(trie.counts), trie.counts.sum()]), np.int64)
+    totals = _packed(np.array([np.count_nonzero(trie.counts), trie.counts.sum()]), np.int64)
     out, word, pair = [], 0, 0
     for r in asking.itertuples():
         next_word, next_pair = word + len(r.words) // 8, pair + len(r.before) // 4
@@ -213,14 +225,13 @@ SCORES = "doc_id string, n_tokens long, n_known long, train_tokens long, base_sc
 def score_chunk(rows: pd.DataFrame) -> pd.DataFrame:
     """Scores of a chunk's texts from the answers of all pieces."""
     texts, answers = rows[rows["piece"] < 0], rows[rows["piece"] >= 0].sort_values("piece")
-    largest, distinct, total = _joined(answers["totals"], np.int64).reshape(-1, 3).T
+    distinct, total = _joined(answers["totals"], np.int64).reshape(-1, 2).T
     # A common word is in many pieces, and its count in one of them.
     names, counts = _joined(answers["words"], np.uint64), _joined(answers["counts"], np.int64).copy()
     common, at = np.unique(names[names > 0], return_inverse=True)
     sums = np.bincount(at, counts[names > 0]).astype(np.int64)
     counts[names > 0] = sums[at]
-    codes = _joined(answers["pairs"], np.uint8)
-    n = np.where(codes > 0, np.repeat(largest.astype(float), answers["pairs"].map(len)) ** ((codes - 1.0) / 254), 0)
+    n = restored(_joined(answers["pairs"], np.uint8))
     number = _joined(texts["tokens"], np.uint32)
     lengths = texts["tokens"].map(len).to_numpy() // 4
     begins = np.cumsum(lengths) - lengths
@@ -228,7 +239,9 @@ def score_chunk(rows: pd.DataFrame) -> pd.DataFrame:
     before = np.roll(count, 1)
     before[begins] = sums[np.searchsorted(common, np.uint64(END))]  # every text has one end mark, so this is how often a text begins
     alone = (count + 0.5) / (total.sum() + 0.5 * (distinct.sum() + 1))
-    after = PAIR_WEIGHT * n[number] / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone
+    # After a word that was never seen nothing is known but how frequent words are.
+    weight = np.where(before > 0, PAIR_WEIGHT, 0)
+    after = weight * n[number] / np.maximum(before, 1) + (1 - weight) * alone
     return pd.DataFrame({
         "doc_id": texts["doc_id"].to_numpy(),
         "n_tokens": lengths,
