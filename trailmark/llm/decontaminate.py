@@ -52,26 +52,34 @@ def tile(text: Sequence[int], item: Sequence[int], min_match: int = MIN_MATCH) -
     """
     free_text, free_item, tiles = [t > 0 for t in text], [t > 0 for t in item], []
 
-    def common(length: int) -> list[tuple[int, int]]:
-        places = defaultdict(list)
-        for value, i in _runs(item, free_item, length):
-            places[value].append(i)
-        return [(t, i) for value, t in _runs(text, free_text, length) for i in places.get(value, ()) if text[t : t + length] == item[i : i + length]]
+    def common(length: int) -> bool:
+        """Whether some unmarked run of the text is one of the item."""
+        runs = {value for value, _ in _runs(item, free_item, length)}
+        return any(value in runs for value, _ in _runs(text, free_text, length))
 
     longest = min(len(text), len(item))
     while longest >= min_match:
-        low, high, found = min_match, longest, []
+        low, high = min_match, longest
         while low <= high:  # a common run has common runs of every smaller length
             middle = (low + high) // 2
-            if at := common(middle):
-                found, low = at, middle + 1
+            if common(middle):
+                low = middle + 1
             else:
                 high = middle - 1
         longest = high
-        for t, i in found:
-            if all(free_text[t : t + longest]) and all(free_item[i : i + longest]):
-                tiles.append((t, i, longest))
-                free_text[t : t + longest] = free_item[i : i + longest] = [False] * longest
+        if longest < min_match:
+            break
+        places = defaultdict(list)
+        for value, i in reversed([*_runs(item, free_item, longest)]):
+            places[value].append(i)
+        for value, t in [*_runs(text, free_text, longest)]:
+            # All marked runs are at least as long, so one that overlaps covers the first or last token.
+            while (at := places.get(value)) and free_text[t] and free_text[t + longest - 1]:
+                i = at.pop()  # a run that is partly marked will never be free again
+                if free_item[i] and free_item[i + longest - 1] and text[t : t + longest] == item[i : i + longest]:
+                    tiles.append((t, i, longest))
+                    free_text[t : t + longest] = free_item[i : i + longest] = [False] * longest
+        longest -= 1
     return tiles
 
 
