@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -243,3 +244,115 @@ def test_urls_are_judged_by_rule_then_list(spark):
         ("c.org", "", None, "allow"),
     ]
     assert url_filter.on_list(pages, listed).columns == [*pages.columns, "listed"]
+
+
+def _plain_budgets(tree: dict, weights: dict, budget: float, epochs: int, path: tuple = ()) -> dict:
+    """Budgets by filling all branches alike, little by little: a full one leaves the rest to its siblings."""
+
+    def most(node, at) -> float:
+        if weights.get("/".join(at), 1.0) == 0:
+            return 0.0
+        return node * epochs if isinstance(node, int) else sum(most(child, (*at, name)) for name, child in node.items())
+
+    room = {name: most(child, (*path, name)) for name, child in tree.items()}
+    share = dict.fromkeys(tree, 0.0)
+    left = budget
+    while left > 1e-9 and (hungry := [n for n in tree if room[n] - share[n] > 1e-9]):
+        total = sum(weights.get("/".join((*path, n)), 1.0) for n in hungry)
+        part = {n: weights.get("/".join((*path, n)), 1.0) / total for n in hungry}
+        given = min(left, *((room[n] - share[n]) / part[n] for n in hungry))
+        for n in hungry:
+            share[n] += given * part[n]
+        left -= given
+    out = {}
+    for name, child in tree.items():
+        if weights.get("/".join((*path, name)), 1.0) > 0:
+            out |= {(*path, name): share[name]} if isinstance(child, int) else _plain_budgets(child, weights, share[name], epochs, (*path, name))
+    return out
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_budgets_equal_a_plain_division(spark, seed):
+    rng = np.random.default_rng(seed)
+    tree = {d: {s: int(rng.integers(1, 200)) for s in "xyz"[: rng.integers(1, 4)]} for d in "abcd"}
+    paths = [d for d in tree] + [f"{d}/{s}" for d in tree for s in tree[d]]
+    weights = {p: float(rng.choice([0, 1, 2, 5])) for p in paths if rng.random() < 0.7}
+    budget = float(rng.integers(10, 1500))
+    leaves = spark.createDataFrame([(d, s, n) for d, of in tree.items() for s, n in of.items()], "d string, s string, tokens long")
+    got = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(leaves, ["d", "s"], weights, budget, 2).collect()}
+    want = {path: b for path, b in _plain_budgets(tree, weights, budget, 2).items() if weights.get(path[0], 1.0) > 0}
+    assert got == pytest.approx(want, abs=1e-6)
+
+
+def _plain_tiles(text: list[int], item: list[int], least: int) -> int:
+    """Tokens covered when the longest free common run is marked again and again, found by trying all pairs of places."""
+    text, item, covered = list(text), list(item), 0
+    while True:
+        best = (0, 0, 0)
+        for t in range(len(text)):
+            for i in range(len(item)):
+                n = 0
+                while t + n < len(text) and i + n < len(item) and text[t + n] == item[i + n] > 0:
+                    n += 1
+                best = max(best, (n, -t, -i))
+        n, t, i = best[0], -best[1], -best[2]
+        if n < least:
+            return covered
+        text[t : t + n], item[i : i + n], covered = [-1] * n, [-2] * n, covered + n
+
+
+def test_tiles_equal_brute_force():
+    rng = np.random.default_rng(1)
+    for _ in range(150):
+        text, item = (rng.integers(0, 4, rng.integers(1, 30)).tolist() for _ in range(2))
+        tiles = decontaminate.tile(text, item, 3)
+        assert sum(n for _, _, n in tiles) == _plain_tiles(text, item, 3)
+        assert all(text[t : t + n] == item[i : i + n] for t, i, n in tiles)
+
+
+def test_a_word_repeated_without_end_is_tiled_at_once():
+    started = time.perf_counter()
+    assert decontaminate.tile([7] * 10_000, [7] * 1_000) == [(0, 0, 1_000)]
+    assert time.perf_counter() - started < 2
+
+
+def test_probabilities_after_any_word_add_up_to_one(spark):
+    # Each text asks for one word after "a", "b" or a word that training never saw.
+    training = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a", "b b", "a c", "c"] * 3)], "doc_id long, text string")
+    words = ["a", "b", "c", "new"]
+    for first in ("a", "c", "unseen"):
+        asked = [(w, f"{first} {w}") for w in words] + [("", first)]
+        got = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(asked, "doc_id string, text string"), training).collect()}
+        begin = language_model.score_texts(spark.createDataFrame([("x", first)], "doc_id string, text string"), training).first()
+        alone = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame([(w, w) for w in words], "doc_id string, text string"), training).collect()}
+        # What follows the second word is the same in both texts but for what came before it.
+        ends = {w: _end_after(alone[w], w, training) for w in words}
+        start = got[""] - _end_after(begin, first, training)
+        total = sum(10 ** (got[w] - start - ends[w]) for w in words) + 10 ** (got[""] - start)
+        assert total == pytest.approx(1)
+
+
+def _end_after(row, word: str, training) -> float:
+    """log10 of the probability that a text ends after ``word``, from the counts of the training texts."""
+    pairs, counts = Counter(), Counter()
+    for r in training.collect():
+        seen = [*r.text.split(), ""]
+        counts.update(seen)
+        pairs.update(zip(seen, seen[1:]))
+    alone = (counts[""] + 0.5) / (row.train_tokens + 0.5 * (len(counts) + 1))
+    weight = language_model.PAIR_WEIGHT if counts[word] else 0
+    return math.log10(weight * pairs[word, ""] / max(counts[word], 1) + (1 - weight) * alone)
+
+
+def test_counts_of_pairs_in_one_byte():
+    n = np.array([*range(1, language_model.EXACT + 1), 1000, 10**6, 10**9])
+    back = language_model.restored(language_model.quantised(n))
+    assert (back[: language_model.EXACT] == n[: language_model.EXACT]).all() and np.allclose(back, n, rtol=0.07)
+
+
+def test_listed_urls_differ_by_their_query(spark):
+    pages = spark.createDataFrame([(i, f"http://www.v.net/watch?v={i}#t", None) for i in range(3)] * 2, "page_id long, url string, listed string")
+    listed = spark.createDataFrame([("https://v.net/watch?v=1",)], "url string")
+    got = url_filter.on_list(pages, listed)
+    assert sorted((r.page_id, r.listed) for r in got.collect()) == [(0, False), (0, False), (1, True), (1, True), (2, False), (2, False)]
+    assert url_filter.judge_urls(pages.limit(0), listed).count() == 0
