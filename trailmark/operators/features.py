@@ -20,6 +20,7 @@ from trailmark.functions.bands import (
     UPLOAD_BANDS,
     preset,
 )
+from trailmark.functions.quantiles import exact_quantiles
 from trailmark.sources.kyc_times import parse_time
 
 # The ten onboarding steps in funnel order.
@@ -133,9 +134,9 @@ def quantile_buckets(network: DataFrame) -> DataFrame:
         .where(F.col("_v").isNotNull())
         .distinct()
     )
-    edges = pairs.groupBy("_m").agg(F.percentile("_v", qs).alias("_q"))
-    lat_q = edges.where(F.col("_m") == "lat").select("_q").scalar()
-    up_q = edges.where(F.col("_m") == "up").select("_q").scalar()
+    edges = exact_quantiles(pairs, ["_m"], "_v", qs)
+    both = edges.agg(F.map_from_entries(F.collect_list(F.struct("_m", "quantiles")))).scalar()
+    lat_q, up_q = F.try_element_at(both, F.lit("lat")), F.try_element_at(both, F.lit("up"))
     return (
         network.select(
             "user_id",
