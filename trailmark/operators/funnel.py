@@ -220,10 +220,11 @@ def user_journeys(
     )
 
 
-def last_event(events: DataFrame, sessions: DataFrame | None = None, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+def last_event(events: DataFrame, sessions: DataFrame | None = None, steps: Sequence[str] = KYC_STEPS, require_success: bool = False) -> DataFrame:
     """Each user's last funnel event by event id, and (with sessions) by (session start, event id).
 
-    ``approved`` is 1 when the last step is the final step, whatever its status.
+    ``approved`` is 1 when the last step is the final step, whatever its status;
+    with ``require_success`` only when that event is a success.
     The per-user maximum is an aggregate with a partial phase, so a user with a
     huge history never has to be sorted. Copies of an event are identical, so
     the maximum needs no de-duplication first.
@@ -250,7 +251,10 @@ def last_event(events: DataFrame, sessions: DataFrame | None = None, steps: Sequ
                 ),
             )
         )
-    approved = (F.col("_by_id.step") == FINAL_STEP).cast("int")
+    final = F.col("_by_id.step") == FINAL_STEP
+    if require_success:
+        final &= F.coalesce(F.col("_by_id.status") == "success", F.lit(False))
+    approved = final.cast("int")
     cols = [
         "user_id",
         F.col("_by_id.event_id").alias("last_event_id"),
@@ -459,3 +463,40 @@ def session_paths(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFr
     )
     total = paths.agg(F.sum("sessions")).scalar()
     return paths.select("path", "sessions", pct(F.col("sessions"), total).alias("share_pct"), "approved_sessions", "abandoned_sessions")
+
+
+def improvement_priorities(events: DataFrame, steps: Sequence[str] = KYC_STEPS) -> DataFrame:
+    """The steps before the last in the order in which mending them would bring the most approved users.
+
+    Users lost at a step are expected to fare as those did who got past it. Copies of an event change
+    nothing, since each user is reduced to the last event and the furthest step.
+    """
+    last = F.max(F.struct("event_id", "step_order", "status", "error_code"))
+    users = funnel_events(events, steps, unique=False).groupBy("user_id").agg(last.alias("_last"), F.max("step_order").alias("_furthest"))
+    # A few rows: one for each way in which users ended.
+    ways = users.groupBy("_last.step_order", "_last.status", "_last.error_code", "_furthest").agg(F.count("*").alias("_users"))
+    approved = F.col("step_order") == len(steps)
+    past = ways.select(F.explode(F.sequence(F.lit(0), F.col("_furthest") - 1)).alias("step_order"), "_users", F.when(approved, F.col("_users")).alias("_approved"))
+    past = past.groupBy("step_order").agg(F.sum("_users").alias("_past"), F.sum("_approved").alias("_approved"))
+
+    def lost(status: str) -> Column:
+        return F.sum(F.when(F.col("status") == status, F.col("_users")))
+
+    ends = ways.groupBy("step_order").agg(F.sum("_users").alias("_lost"), lost("fail").alias("_fail"), lost("abandon").alias("_abandon"))
+    codes = ways.where("status = 'fail' and error_code is not null").groupBy("step_order", "error_code").agg(F.sum("_users").alias("_n"))
+    top = codes.groupBy("step_order").agg(F.min(F.struct(-F.col("_n"), "error_code"))["error_code"].alias("top_error_code"))
+    j = _steps(events, steps[:-1])
+    for part in (ends, top, past):
+        j = j.join(part, "step_order", "left")
+    counted = j.select(
+        "step",
+        "step_order",
+        zero_filled("_lost").alias("lost_users"),
+        zero_filled("_fail").alias("lost_after_fail"),
+        zero_filled("_abandon").alias("lost_after_abandon"),
+        "top_error_code",
+        zero_filled("_past").alias("users_past"),
+        zero_filled("_approved").alias("approved_past"),
+    ).withColumn("expected_gain", ratio(F.col("lost_users") * F.col("approved_past"), F.col("users_past")))
+    order = Window.orderBy(F.round("expected_gain", 6).desc_nulls_last(), "step_order")
+    return counted.withColumn("priority", F.row_number().over(order))

@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmark.functions.dates import ts_lit
+from trailmark.functions.dates import DEFAULT_AS_OF, days_between, ts_lit
 from trailmark.functions.numeric import pct, zero_filled
+from trailmark.functions.quantiles import exact_quantiles
 from trailmark.functions.text import clean, lower_clean
 from trailmark.operators.clean import account_attributes, latest_batch
 
@@ -127,6 +128,60 @@ def stage_history_conversion(changes: DataFrame, deals: DataFrame, stages: Seque
     return counted.select(F.inline("stages")).withColumn("conversion_pct", pct(F.col("advanced"), F.col("entered")))
 
 
+def stage_durations(changes: DataFrame, deals: DataFrame, stages: Sequence[str], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How long deals stay at each of ``stages``, and how many open ones are waiting there, with median days.
+
+    Successive entries at one stage are one stay. A decided deal's last stay ends when it closes, and
+    an open deal's is measured up to ``as_of``. ``deals`` are current ones, with cleaned ids and status.
+    """
+    order = F.array_position(F.array(*map(F.lit, stages)), F.trim("stage_id"))
+    w = Window.partitionBy("deal_id").orderBy("changed_at", "stage_order")
+    entered = (
+        changes.select(clean("deal_id").alias("deal_id"), "changed_at", order.cast("int").alias("stage_order"))
+        .where("stage_order > 0 and changed_at is not null")
+        .withColumn("_earlier", F.lag("stage_order").over(w))
+        .where("_earlier is null or _earlier != stage_order")
+        .withColumn("_next", F.lead("changed_at").over(w))
+    )
+    start, closed, status = F.col("changed_at"), F.col("closed_at"), F.col("status")
+    end = F.coalesce("_next", F.when(status.isin("won", "lost") & (closed >= start), closed))
+    waits = F.col("_next").isNull() & (status == "open") & (start < ts_lit(as_of))
+    stays = entered.join(deals.select("deal_id", "status", "closed_at"), "deal_id").select(
+        "stage_order",
+        F.when(waits, "waiting").when(end.isNotNull(), "ended").alias("_kind"),
+        days_between(start, F.when(waits, ts_lit(as_of)).otherwise(end)).alias("_days"),
+    ).where("_kind is not null")
+    counts = stays.groupBy("stage_order").pivot("_kind", ["ended", "waiting"]).agg(F.count("_days"))
+    medians = exact_quantiles(stays, ["stage_order", "_kind"], "_days", [0.5]).groupBy("stage_order").pivot("_kind", ["ended", "waiting"]).agg(F.first(F.col("quantiles")[0]))
+    listed = changes.sparkSession.createDataFrame([(s, i + 1) for i, s in enumerate(stages)], "stage_id string, stage_order int")
+    counts, medians = counts.toDF("stage_order", "_ended", "_waiting"), medians.toDF("stage_order", "median_days", "median_waiting_days")
+    return listed.join(counts, "stage_order", "left").join(medians, "stage_order", "left").select(
+        "stage_id", "stage_order", zero_filled("_ended").alias("ended_stays"), "median_days", zero_filled("_waiting").alias("waiting_deals"), "median_waiting_days"
+    )
+
+
+def account_survival(accts: DataFrame, changes: DataFrame, by: Sequence[str], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Kaplan-Meier survival curve of each group of ``accts``: a row for every lifetime at which an account left.
+
+    A life runs from an account's first change to its first churn; accounts that have not churned by
+    ``as_of`` are at risk up to then. Returns after a churn are ignored.
+    """
+    known = changes.where(F.col("changed_at") < ts_lit(as_of)).select(
+        clean("account_id").alias("account_id"), "changed_at", is_churn("status").alias("_churn")
+    ).where("_churn is not null")
+    lives = known.groupBy("account_id").agg(F.min("changed_at").alias("_start"), F.min(F.when(F.col("_churn"), F.col("changed_at"))).alias("_end"))
+    days = F.timestamp_diff("DAY", F.col("_start"), F.coalesce("_end", ts_lit(as_of))).cast("int")
+    per_day = (
+        accts.join(lives, "account_id")
+        .groupBy(*by, days.alias("lifetime_days"))
+        .agg(F.count("*").alias("_lives"), F.count("_end").alias("churned"))
+    )
+    group = Window.partitionBy(*by).orderBy("lifetime_days")
+    onwards = group.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = per_day.withColumn("at_risk", F.sum("_lives").over(onwards)).where("churned > 0")
+    return at_risk.select(*by, "lifetime_days", "at_risk", "churned", (100 * F.product(1 - F.col("churned") / F.col("at_risk")).over(group)).alias("survival_pct"))
+
+
 VERSION_COLUMNS = ("account_status", "segment", "industry", "country_code", "employee_band", "acquisition_channel")
 OPEN = 2**63 - 1  # the end of a version that still holds, within this module
 

@@ -11,7 +11,7 @@ made is stated in the docstring.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,12 +82,13 @@ def activation_funnel(accts: DataFrame, milestones: DataFrame) -> DataFrame:
     )
 
 
-def non_login_user_events(events: DataFrame) -> DataFrame:
-    """Non-test events with trimmed account, user, event day and ISO week; logins removed."""
+def non_login_user_events(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Non-test events with trimmed account, user, event day, ISO week and the raw columns ``by``; logins removed."""
     day = event_day(F.col("event_date"), F.col("event_timestamp"))
     e = drop_test_events(events).where(F.col("account_id").isNotNull() & F.col("user_id").isNotNull()).select(
         clean("account_id").alias("account_id"),
         clean("user_id").alias("user_id"),
+        *by,
         day.alias("event_day"),
         F.coalesce(F.lower(F.trim("event_name")).isin(*AUTH_NAMES), F.lit(False)).alias("_login"),
     )
@@ -98,38 +99,29 @@ def non_login_user_events(events: DataFrame) -> DataFrame:
     )
 
 
-def weekly_active_users(events: DataFrame) -> DataFrame:
-    """Distinct users with a non-login event per account and ISO week."""
+def weekly_active_users(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct users with a non-login event per account and ISO week (and raw event columns)."""
     return (
-        non_login_user_events(events)
-        .groupBy("account_id", "iso_week")
+        non_login_user_events(events, by)
+        .groupBy("account_id", "iso_week", *by)
         .agg(F.countDistinct("user_id").alias("weekly_active_users"))
     )
 
 
-def _feature_frame(spark, names: Sequence[str], col: str = "feature") -> DataFrame:
-    return spark.createDataFrame([(n,) for n in names], f"{col} string")
+def _counted(df: DataFrame, by: Sequence[str], kind: str, kinds: Sequence[str], holds: Callable[[str], Column], total: str, count: str) -> DataFrame:
+    """For each group and each of ``kinds``: all rows of the group (``total``), and those for which the kind ``holds``."""
+    g = df.groupBy(*by).agg(F.count("*").alias(total), F.array(*(F.struct(F.lit(k).alias(kind), F.count_if(holds(k)).alias(count)) for k in kinds)).alias("_kinds"))
+    return g.select(*by, total, F.inline("_kinds"))
 
 
-def feature_adoption(accts: DataFrame, acct_events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Active-status accounts using each feature in the last 30 days over all active-status accounts."""
-    active = accts.where(F.col("account_status") == "active").select("account_id")
+def feature_adoption(accts: DataFrame, acct_events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, by: Sequence[str] = ()) -> DataFrame:
+    """Active-status accounts using each feature in the last 30 days over all active-status accounts, per group of account columns."""
     since = F.to_date(ts_lit(as_of) - F.expr("interval 30 days"))
-    used = (
-        acct_events.where((F.col("event_day") >= since) & F.col("event_name_canonical").isin(*FEATURES))
-        .select("account_id", F.col("event_name_canonical").alias("feature"))
-        .distinct()
-        .join(active, "account_id", "left_semi")
-        .groupBy("feature")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    f = _feature_frame(accts.sparkSession, FEATURES).withColumn("active_accounts", active.agg(F.count(F.lit(1))).scalar())
-    return f.join(used, "feature", "left").select(
-        "feature",
-        zero_filled("_n").alias("adopting_accounts"),
-        F.col("active_accounts").cast("bigint"),
-        pct(zero_filled("_n"), F.col("active_accounts")).alias("adoption_pct"),
-    )
+    recent = acct_events.where((F.col("event_day") >= since) & F.col("event_name_canonical").isin(*FEATURES))
+    used = recent.groupBy("account_id").agg(F.collect_set("event_name_canonical").alias("_used"))  # six names at most
+    active = accts.where(F.col("account_status") == "active").select("account_id", *by).join(used, "account_id", "left")
+    counts = _counted(active, by, "feature", FEATURES, lambda f: F.array_contains("_used", f), "active_accounts", "adopting_accounts")
+    return counts.select(*by, "feature", "adopting_accounts", "active_accounts", pct(F.col("adopting_accounts"), F.col("active_accounts")).alias("adoption_pct"))
 
 
 def health_distribution(health: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -164,11 +156,13 @@ def trial_conversion(accts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, by: S
     return g.select(*by, "ended_trials", "converted", pct(F.col("converted"), F.col("ended_trials")).alias("conversion_pct"))
 
 
-def _month_spine(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Months from month index ``lo`` to ``hi`` (year * 12 + month - 1) of a one-row frame."""
-    return bounds.select(F.explode(F.sequence(F.col(lo), F.col(hi))).alias("_m")).select(
-        "_m",
-        F.format_string("%04d-%02d", (F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int")).alias("year_month"),
+def _every_month(counts: DataFrame, by: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """``counts`` per group and month index (year * 12 + month - 1), with zeros for the months from ``first`` to ``last`` that a group lacks."""
+    numbers = [c for c in counts.columns if c not in ("_m", *by)]
+    months = counts.groupBy(*by).agg(F.count("*").alias("_n")).select(*by, F.explode(F.sequence(first, last)).alias("_m"))
+    filled = counts.unionByName(months, allowMissingColumns=True).groupBy(*by, "_m").agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in numbers))
+    return filled.where(F.col("_m") <= last).withColumn(
+        "year_month", F.format_string("%04d-%02d", (F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"))
     )
 
 
@@ -176,28 +170,27 @@ def _month_index(c: Column) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def account_growth(accts: DataFrame) -> DataFrame:
-    """New accounts per creation month over a gap-free month list, with change on the month before."""
-    a = accts.where(F.col("created_at").isNotNull()).select(_month_index(F.col("created_at")).alias("_m"))
-    counts = a.groupBy("_m").agg(F.count(F.lit(1)).alias("_n"))
-    spine = _month_spine(counts.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi")), "lo", "hi")
-    j = spine.join(counts, "_m", "left").select("_m", "year_month", zero_filled("_n").alias("new_accounts"))
-    prev = F.lag("new_accounts").over(Window.orderBy("_m"))
-    return j.select(
-        "year_month",
-        "new_accounts",
-        prev.alias("prev_accounts"),
-        pct(F.col("new_accounts") - prev, prev).alias("pct_change"),
-    )
+def account_growth(accts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """New accounts per creation month over a gap-free month list, with change on the month before (within each group)."""
+    a = accts.where(F.col("created_at").isNotNull()).select(*by, _month_index(F.col("created_at")).alias("_m"))
+    counts = a.groupBy(*by, "_m").agg(F.count("*").alias("new_accounts"))
+    months = _every_month(counts, by, a.agg(F.min("_m")).scalar(), a.agg(F.max("_m")).scalar())
+    prev = F.lag("new_accounts").over(Window.partitionBy(*by).orderBy("_m"))
+    return months.select(*by, "year_month", "new_accounts", prev.alias("prev_accounts"), pct(F.col("new_accounts") - prev, prev).alias("pct_change"))
 
 
 def monthly_churn(
-    accts: DataFrame, events: DataFrame, first_month: dt.date = dt.date(2025, 7, 1), last_month: dt.date = dt.date(2026, 6, 1)
+    accts: DataFrame,
+    events: DataFrame,
+    first_month: dt.date = dt.date(2025, 7, 1),
+    last_month: dt.date = dt.date(2026, 6, 1),
+    churned_at: str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Accounts churned in a month over accounts active at its start.
+    """Accounts churned in a month over accounts active at its start, per group of account columns.
 
-    The source has no churn date. Choice: a churned account's churn time is
-    its last non-test event, else its creation. Per-account month indexes are
+    A churned account's churn time is that in the column ``churned_at`` of ``accts``, if named
+    and filled, else the account's last non-test event, else its creation. Per-account month indexes are
     reduced to monthly add / remove / churn counts, and running sums over a
     month list give the active base, so no account is paired with every month.
     """
@@ -208,11 +201,13 @@ def monthly_churn(
         .groupBy("account_id")
         .agg(F.max("event_timestamp").alias("_last"))
     )
-    a = accts.select("account_id", "created_at", F.col("account_status").isin("churned", "cancelled").alias("_churned")).join(
+    given = F.col(churned_at) if churned_at else F.lit(None).cast("timestamp_ntz")
+    a = accts.select("account_id", *by, "created_at", given.alias("_given"), F.col("account_status").isin("churned", "cancelled").alias("_churned")).join(
         last, "account_id", "left"
     )
-    churn_at = F.when(F.col("_churned"), F.coalesce("_last", "created_at"))
+    churn_at = F.when(F.col("_churned"), F.coalesce("_given", "_last", "created_at"))
     per = a.select(
+        *by,
         _month_index(F.col("created_at")).alias("_add"),
         F.when(F.col("created_at").isNotNull() & churn_at.isNotNull(), F.greatest(_month_index(F.col("created_at")), _month_index(churn_at))).alias(
             "_remove"
@@ -220,6 +215,7 @@ def monthly_churn(
         _month_index(churn_at).alias("_churn"),
     )
     moves = per.select(
+        *by,
         F.explode(
             F.array(
                 F.struct(F.col("_add").alias("_m"), F.lit("add").alias("_kind")),
@@ -227,18 +223,18 @@ def monthly_churn(
                 F.struct(F.col("_churn").alias("_m"), F.lit("churn").alias("_kind")),
             )
         ).alias("x")
-    ).select("x.*").where(F.col("_m").isNotNull())
-    monthly = moves.groupBy("_m").agg(
+    ).select(*by, "x.*").where(F.col("_m").isNotNull())
+    monthly = moves.groupBy(*by, "_m").agg(
         F.count_if(F.col("_kind") == "add").alias("_adds"),
         F.count_if(F.col("_kind") == "remove").alias("_removes"),
         F.count_if(F.col("_kind") == "churn").alias("_churns"),
     )
     m0 = first_month.year * 12 + first_month.month - 1
     m1 = last_month.year * 12 + last_month.month - 1
-    bounds = monthly.agg(F.least(F.min("_m"), F.lit(m0)).alias("lo"), F.lit(m1).alias("hi"))
-    spine = _month_spine(bounds, "lo", "hi").join(monthly, "_m", "left")
-    before = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-    run = spine.select(
+    months = _every_month(monthly, by, F.coalesce(F.least(moves.agg(F.min("_m")).scalar(), F.lit(m0)), F.lit(m0)), F.lit(m1))
+    before = Window.partitionBy(*by).orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    run = months.select(
+        *by,
         "_m",
         "year_month",
         (F.coalesce(F.sum("_adds").over(before), F.lit(0)) - F.coalesce(F.sum("_removes").over(before), F.lit(0))).cast("bigint").alias(
@@ -247,7 +243,7 @@ def monthly_churn(
         zero_filled("_churns").alias("churned_in_month"),
     )
     return run.where(F.col("_m") >= m0).select(
-        "year_month", "active_at_start", "churned_in_month", pct(F.col("churned_in_month"), F.col("active_at_start")).alias("churn_rate_pct")
+        *by, "year_month", "active_at_start", "churned_in_month", pct(F.col("churned_in_month"), F.col("active_at_start")).alias("churn_rate_pct")
     )
 
 
@@ -255,6 +251,7 @@ def current_deals(deals: DataFrame, rates: DataFrame | None = None) -> DataFrame
     """Current deals with trimmed keys, cleaned status, source and stage; EUR amounts when rates are given."""
     d = latest_batch(deals).select(
         clean("deal_id").alias("deal_id"),
+        clean("owner_user_id").alias("owner_user_id"),
         clean("pipeline_id").alias("pipeline_id"),
         clean("current_stage_id").alias("current_stage_id"),
         lower_clean("status").alias("status"),
@@ -365,23 +362,14 @@ def platform_split(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return g.select(*by, "platform", "events", "users", pct(F.col("events"), F.sum("events").over(Window.partitionBy(*by))).alias("event_share_pct"))
 
 
-def admin_engagement(cur_users: DataFrame, events: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Share of admins with any event in the pipeline and automation categories."""
+def admin_engagement(cur_users: DataFrame, events: DataFrame, aliases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Share of admins with any event in the pipeline and automation categories, per group of user columns."""
     cats = ("Pipeline Management", "Workflow Automation")
-    admins = cur_users.where(F.col("is_admin") == 1).select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    admins = cur_users.where((F.col("is_admin") == 1) & F.col("user_id").isNotNull()).select("user_id", *by).distinct()
     ev = canonical_names(drop_test_events(events).select(clean("user_id").alias("user_id"), "event_name"), aliases)
-    used = (
-        ev.where(F.col("feature_category").isin(*cats) & F.col("user_id").isNotNull())
-        .select("user_id", "feature_category")
-        .distinct()
-        .join(admins, "user_id", "left_semi")
-        .groupBy("feature_category")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    f = _feature_frame(events.sparkSession, cats, "feature_category").withColumn("admins", admins.agg(F.count(F.lit(1))).scalar())
-    return f.join(used, "feature_category", "left").select(
-        "feature_category", F.col("admins").cast("bigint"), zero_filled("_n").alias("engaged_admins"), pct(zero_filled("_n"), F.col("admins")).alias("engaged_pct")
-    )
+    used = ev.where(F.col("feature_category").isin(*cats)).groupBy("user_id").agg(F.collect_set("feature_category").alias("_used"))
+    counts = _counted(admins.join(used, "user_id", "left"), by, "feature_category", cats, lambda c: F.array_contains("_used", c), "admins", "engaged_admins")
+    return counts.select(*by, "feature_category", "admins", "engaged_admins", pct(F.col("engaged_admins"), F.col("admins")).alias("engaged_pct"))
 
 
 def cohort_retention(accts: DataFrame, events: DataFrame) -> DataFrame:
@@ -411,9 +399,9 @@ def cohort_retention(accts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def revenue_by_region(deals: DataFrame, geo: DataFrame) -> DataFrame:
-    """Deals and EUR value by sales region (unknown codes as Unknown) and status."""
+    """Deals and EUR value by sales region and status. Unknown countries count as Unknown, known ones without a region as null."""
     g = bounded_broadcast(clean_geography(geo).select(F.col("country_code").alias("_gc"), "sales_region"), bound_by=geo)
-    j = deals.join(g, F.col("country_code") == F.col("_gc"), "left").withColumn("sales_region", F.coalesce("sales_region", F.lit("Unknown")))
+    j = deals.join(g, F.col("country_code") == F.col("_gc"), "left").withColumn("sales_region", F.when(F.col("_gc").isNull(), "Unknown").otherwise(F.col("sales_region")))
     return j.groupBy("sales_region", "status").agg(
         F.count(F.lit(1)).alias("deals"), F.sum("amount_eur").cast("decimal(28,2)").alias("value_eur")
     )
@@ -434,17 +422,11 @@ def deal_source_attribution(deals: DataFrame, by: Sequence[str] = ("source_syste
     )
 
 
-def recency_distribution(cur_users: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Users and share in each of the five recency bands, zero-filled."""
-    b = cur_users.select(recency_band(days_between(F.col("last_seen_at"), ts_lit(as_of))).alias("recency_band"))
-    g = b.groupBy("recency_band").agg(F.count(F.lit(1)).alias("_n"))
-
-    bands = cur_users.sparkSession.createDataFrame([(x, i) for i, x in enumerate(RECENCY_BANDS)], "recency_band string, _o int")
-    return (
-        bands.withColumn("_total", cur_users.agg(F.count(F.lit(1))).scalar())
-        .join(g, "recency_band", "left")
-        .select("recency_band", zero_filled("_n").alias("users"), pct(zero_filled("_n"), F.col("_total")).alias("share_pct"))
-    )
+def recency_distribution(cur_users: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, by: Sequence[str] = ()) -> DataFrame:
+    """Users and share in each of the five recency bands, zero-filled, per group of user columns."""
+    band = recency_band(days_between(F.col("last_seen_at"), ts_lit(as_of)))
+    counts = _counted(cur_users, by, "recency_band", RECENCY_BANDS, lambda b: band == b, "_total", "users")
+    return counts.select(*by, "recency_band", "users", pct(F.col("users"), F.col("_total")).alias("share_pct"))
 
 
 def usage_events(events: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from trailmark.operators import history as hs
 from trailmark.operators import marts as dm
 from trailmark.operators import metrics as kp
 from trailmark.operators import quality as dq
+from trailmark.operators import revenue as rv
 from trailmark.operators import scorecard as sc
 from trailmark.plans.publish import Publication, append_new_keys, current_version, publish, read_published, replace_table
 from trailmark.session import new_work_dir
@@ -564,3 +565,34 @@ def activation_definition_check_job(spark: SparkSession, tables_dir: str, as_of:
     """Trial conversion under sixteen definitions of an activated account."""
     x = AccountInputs(spark, tables_dir, as_of)
     return sc.activation_definition_check(x.accounts, x.events, as_of=as_of)
+
+
+def deal_owner_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate, deal value and velocity per deal owner."""
+    t = Tables(spark, tables_dir)
+    return rv.deal_owner_performance(kp.current_deals(t.deals, t.currency_rates), cl.clean_users(t.crm_users, t.accounts))
+
+
+def pipeline_forecast_job(spark: SparkSession, tables_dir: str, stages: Sequence[str] = kp.PIPELINE_STAGES) -> DataFrame:
+    """Revenue to expect from open deals, per pipeline and stage."""
+    t = Tables(spark, tables_dir)
+    return rv.pipeline_forecast(kp.current_deals(t.deals, t.currency_rates), t.deal_stage_history, stages)
+
+
+def currency_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Won revenue at the exchange rates in force when deals closed, against today's."""
+    t = Tables(spark, tables_dir)
+    return rv.currency_effect(kp.current_deals(t.deals, t.currency_rates), t.currency_rates)
+
+
+def stage_durations_job(spark: SparkSession, tables_dir: str, stages: Sequence[str] = kp.PIPELINE_STAGES, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How long deals stay in each pipeline stage, and how many are waiting there."""
+    t = Tables(spark, tables_dir)
+    return hs.stage_durations(t.deal_stage_history, kp.current_deals(t.deals), stages, as_of)
+
+
+def account_survival_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Survival curves of accounts per segment and activation in the first week."""
+    x = AccountInputs(spark, tables_dir, as_of)
+    groups = x.accounts.select("account_id", "segment").join(x.timing.select("account_id", "is_activated_7d"), "account_id")
+    return hs.account_survival(groups, x.t.account_status_history, ["segment", "is_activated_7d"], as_of)

@@ -384,3 +384,8 @@ def last_step_distribution_by_session_job(spark: SparkSession, tables_dir: str)
 def session_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The routes that users really take through onboarding."""
     return fn.session_paths(Tables(spark, tables_dir).kyc_events)
+
+
+def improvement_priorities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which onboarding step to improve first, by the approvals it would bring."""
+    return fn.improvement_priorities(Tables(spark, tables_dir).kyc_events)
