@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
+from trailmark.operators.quality import column_profile
 from trailmark.plans import crm_jobs, kyc_jobs
 
 PYTHON_ALLOWED = {"segment_significance"}
@@ -24,3 +26,12 @@ def test_plan_has_no_cross_join_or_python(spark, sf0001, name, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_profile_counts_distinct_values_one_column_at_a_time(spark):
+    df = spark.createDataFrame([(1, "a", None), (1, "b", None), (2, None, None)], "n int, t string, e double")
+    profile = column_profile(df)
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", profile._jdf.queryExecution().optimizedPlan().toString())
+    assert grouped and all(keys.count("#") <= 1 for keys in grouped)
+    rows = [(r.column_name, r.missing_pct, r.distinct_count, r.data_type) for r in profile.orderBy("profile_rank").collect()]
+    assert rows == [("e", 100.0, 0, "double"), ("t", 33.33, 2, "string"), ("n", 0.0, 2, "int")]
