@@ -54,6 +54,26 @@ def test_append_equals_batch_read(spark):
     assert store.exceptAll(full).count() == 0 and full.exceptAll(store).count() == 0
 
 
+def test_a_large_batch_is_stored_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="trailmark-stream-")
+    start = dt.datetime(2026, 1, 5)
+    rows = [{"event_id": f"E{i}", "user_id": f"u{i % 50}", "event_timestamp": start + dt.timedelta(seconds=i), "batch_id": 1} for i in range(2000)]
+    full = frame(spark, "product_events", rows)
+    full.coalesce(1).write.parquet(f"{root}/landing")
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name in sizes:
+            spark.conf.set(name, "4k")
+        st.append_events(spark, f"{root}/landing", f"{root}/store", f"{root}/ckpt")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    store = st.read_event_store(spark, f"{root}/store")
+    assert len(store.inputFiles()) > 1
+    assert store.count() == 2000 and store.exceptAll(full).count() == 0
+
+
 def test_clean_stream_equals_clean_events(spark):
     lk = aliases(spark)
     root, full = run(spark, lambda landing, r: st.stream_clean_events(spark, landing, lk, f"{r}/clean", f"{r}/ckpt"))

@@ -33,6 +33,9 @@ CLEAN_STREAM_COLUMNS = (
     "batch_id",
 )
 
+# Parts in which the rows of one load batch are dealt out to the tasks that store them.
+BATCH_SHARES = 4
+
 
 def event_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
@@ -69,8 +72,14 @@ def append_events(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Append every newly arrived event row, unchanged, to the event store partitioned by batch."""
-    s = event_stream(spark, landing_dir, max_files_per_trigger, fmt)
+    """Append every newly arrived event row, unchanged, to the event store partitioned by batch.
+
+    A task holds and sorts all its rows before it writes them by batch, so rows are first dealt out to tasks
+    of bounded size. Rows of one batch go by shares, since a large file may hold nothing else.
+    """
+    share = F.pmod(F.hash("event_timestamp", "user_id"), F.lit(BATCH_SHARES))
+    s = event_stream(spark, landing_dir, max_files_per_trigger, fmt).withColumn("_share", share)
+    s = s.hint("rebalance", F.col("batch_id"), F.col("_share")).drop("_share")
     _run(s.writeStream.format("parquet").partitionBy("batch_id").outputMode("append"), checkpoint_dir, store_dir)
 
 
