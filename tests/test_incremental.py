@@ -50,10 +50,13 @@ def differing(spark, root: str, full: str) -> list[str]:
 
 def test_nights_add_up_to_a_full_rebuild(spark, sf0001, tmp_path):
     events = Tables(spark, sf0001).product_events
-    low, high = events.agg(F.min("batch_id"), F.max("batch_id")).first()
+    high = events.agg(F.max("batch_id")).first()[0]
+    half = F.pmod(F.xxhash64("event_timestamp"), F.lit(2)) == 0
+    halved = events.where(F.col("batch_id") < high).groupBy("batch_id").agg(F.count_if(half).alias("n"), F.count_if(~half).alias("rest"))
+    low = halved.where("n > 0 and rest > 0").agg(F.min("batch_id")).first()[0]
     root = str(tmp_path / "nightly")
-    # The newest batch comes first, one batch comes with half of its rows, and the rates change in the end.
-    part = events.where((F.col("batch_id") == high) | (F.col("batch_id") == low) & (F.pmod(F.xxhash64("event_timestamp"), F.lit(2)) == 0))
+    # The newest batch comes first, one batch comes with a part of its rows, and the rates change in the end.
+    part = events.where((F.col("batch_id") == high) | (F.col("batch_id") == low) & half)
     refresh_changes(spark, Staged(spark, sf0001, product_events=part), root)
     refresh_changes(spark, Staged(spark, sf0001), root)
     rates = Tables(spark, sf0001).currency_rates.withColumn("rate_to_eur", F.expr("cast(rate_to_eur * 2 as decimal(12,6))"))
